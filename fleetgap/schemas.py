@@ -131,3 +131,12 @@ SNAPSHOT_JSON_SCHEMA = T.StructType(
     [T.StructField(src, typ, True) for src, _, typ in SNAPSHOT_FIELDS]
     + [T.StructField("date", T.StringType(), True)]
 )
+
+# A stored sightings table: feed fields, wall-clock UTC pos_time, feed day.
+SIGHTING_TABLE_SCHEMA = T.StructType(
+    [
+        T.StructField(name, T.TimestampNTZType() if name == "pos_time" else typ, True)
+        for _, name, typ in SIGHTING_FIELDS
+    ]
+    + [T.StructField("date", T.StringType(), True)]
+)
