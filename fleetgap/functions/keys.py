@@ -44,8 +44,12 @@ def code_prefix(c: str | Column = "mfr_mdl_code", length: int = 5) -> Column:
 
 
 def is_good_report(c: str | Column = "bad") -> Column:
-    """True only for reports the feed did not flag; a NULL flag is not good."""
-    return F.coalesce(_col(c) == F.lit(False), F.lit(False))
+    """Filter condition for reports the feed did not flag; a NULL flag is not good.
+
+    A plain equality, so the Parquet scan can skip row groups by their
+    statistics; a NULL flag yields NULL, which a filter drops.
+    """
+    return _col(c) == F.lit(False)
 
 
 def is_valid_icao(c: str | Column = "icao") -> Column:
