@@ -49,6 +49,14 @@ def mid_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small copy of the tables with NULLs, repeated rows and repeated keys."""
+    root = data_root().rstrip("/")
+    inside = os.path.join(root, "odd")
+    return inside if os.path.isdir(inside) else os.path.join(os.path.dirname(root), "odd")
+
+
 @pytest.fixture
 def scratch(tmp_path) -> str:
     return str(tmp_path)

@@ -68,14 +68,6 @@ def test_job_matches_sql(spark, mid_dir, name):
     assert_same_rows(JOBS[name](spark, mid_dir), mid_dir, query_sql(name))
 
 
-@pytest.mark.parametrize("name", ["count_by_model", "unseen_airline_fleet", "feed_quality_by_day",
-                                  "flight_quality_profile", "identify_addresses", "snapshot_consistency",
-                                  "registry_quality_profile", "daily_coverage"])
-def test_job_matches_sql_on_odd_rows(spark, name):
-    import os
-
-    from conftest import data_root
-
-    odd = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
-    assert_same_rows(JOBS[name](spark, odd), odd, query_sql(name))
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
+    assert_same_rows(JOBS[name](spark, odd_dir), odd_dir, query_sql(name))
