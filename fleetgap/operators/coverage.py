@@ -32,14 +32,25 @@ def _sighted(sightings: DataFrame) -> DataFrame:
     return distinct_addresses(sightings, "icao").filter(F.col("icao").isNotNull())
 
 
+def _split_on_address(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows with an address, and rows without one.
+
+    Rows without an address can never match, so they bypass the join: a
+    NULL key would otherwise send every such row to one shuffle partition.
+    """
+    has = F.col("mode_s_code_hex").isNotNull()
+    return keys.filter(has), keys.filter(~has)
+
+
 def unseen_aircraft(registry: DataFrame, sightings: DataFrame) -> DataFrame:
     """Registry rows whose trimmed address equals no report's icao.
 
     Rows without an address are unseen too: a NULL key never matches.
     """
-    keys = registry_keys(registry)
+    with_address, without = _split_on_address(registry_keys(registry))
     seen = _sighted(sightings)
-    return keys.join(seen, keys["mode_s_code_hex"] == seen["icao"], "left_anti")
+    never = with_address.join(seen, with_address["mode_s_code_hex"] == seen["icao"], "left_anti")
+    return never.unionByName(without)
 
 
 def seen_aircraft(registry: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -51,11 +62,12 @@ def seen_aircraft(registry: DataFrame, sightings: DataFrame) -> DataFrame:
 
 def registry_coverage(registry: DataFrame, sightings: DataFrame) -> DataFrame:
     """Every registry row once, with its sighted address or NULL."""
-    keys = registry_keys(registry)
+    with_address, without = _split_on_address(registry_keys(registry))
     seen = _sighted(sightings)
-    return keys.join(seen, keys["mode_s_code_hex"] == seen["icao"], "left").select(
-        *[keys[c] for c in REGISTRY_KEY_COLUMNS], seen["icao"]
+    matched = with_address.join(seen, with_address["mode_s_code_hex"] == seen["icao"], "left").select(
+        *[with_address[c] for c in REGISTRY_KEY_COLUMNS], seen["icao"]
     )
+    return matched.unionByName(without.withColumn("icao", F.lit(None).cast("string")))
 
 
 def filter_matched(df: DataFrame, key: str, matched: bool) -> DataFrame:
@@ -183,3 +195,32 @@ def deregistered_addresses_seen(
     return unknown.join(cancelled, unknown["icao"] == cancelled["address"], "inner").select(
         "icao", "cancellations", "reports"
     )
+
+
+def registration_mismatches(sightings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Registered addresses whose reports carry a registration of another aircraft.
+
+    A report's ``reg`` should equal 'N' + the number of a registration
+    holding its address. Pairs (address, reg) that match none of the
+    holders point at stale registry addresses, which make aircraft look
+    unseen. Reports are counted per pair before the joins; ``holders`` is
+    the number of registry rows holding the address.
+    """
+    pairs = (
+        sightings.filter(F.col("icao").isNotNull() & F.col("reg").isNotNull())
+        .groupBy("icao", "reg")
+        .agg(F.count(F.lit(1)).alias("reports"))
+    )
+    held = registry.select(
+        clean_address("mode_s_code_hex").alias("address"),
+        F.concat(F.lit("N"), F.trim("n_number")).alias("tail"),
+    ).filter(F.col("address").isNotNull())
+    holders = held.groupBy(F.col("address").alias("_held_address")).agg(
+        F.count(F.lit(1)).alias("holders")
+    )
+    registered = pairs.join(holders, pairs["icao"] == holders["_held_address"], "inner")
+    return registered.join(
+        held,
+        (registered["icao"] == held["address"]) & (registered["reg"] == held["tail"]),
+        "left_anti",
+    ).select("icao", "reg", "reports", "holders")

@@ -14,8 +14,8 @@ DataFrames:
 
 Labels only decrease and always name a number of the same component, so at
 the fixpoint every number carries the smallest number of its component.
-Each round's labels are checkpointed to the shared folder, cutting lineage so
-a lost executor recomputes one round, not the whole history.
+Each round's labels are written to the shared folder and read back, cutting
+lineage so a lost executor recomputes one round, not the whole history.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgap.functions.keys import clean_address
-from fleetgap.sources.storage import shared_dir
+from fleetgap.sources.storage import fresh_dir, store_parquet
 
 
 def registration_edges(*tables: DataFrame) -> DataFrame:
@@ -47,13 +47,22 @@ def registration_numbers(*tables: DataFrame) -> DataFrame:
     return numbers.filter(F.col("number").isNotNull()).distinct()
 
 
-def connected_numbers(numbers: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(number, group_id): the smallest number of each connected group."""
+def connected_numbers(
+    numbers: DataFrame, edges: DataFrame, max_rounds: int = 64, work_dir: str | None = None
+) -> DataFrame:
+    """(number, group_id): the smallest number of each connected group.
+
+    Each round's labels are written once to ``work_dir`` (by default a new
+    folder under the shared checkpoint folder) with a flag telling whether
+    the label moved; the loop stops when no label moved.
+    """
     spark = numbers.sparkSession
-    shared_dir(spark)
-    labels = numbers.select("number", F.col("number").alias("label")).checkpoint()
-    edges = edges.checkpoint()
-    for _ in range(max_rounds):
+    work_dir = work_dir or fresh_dir(spark, "identity-groups")
+    edges = store_parquet(edges.select("number", "address"), f"{work_dir}/edges")
+    labels = store_parquet(
+        numbers.select("number", F.col("number").alias("label")), f"{work_dir}/round-0"
+    )
+    for round_no in range(1, max_rounds + 1):
         by_address = (
             edges.join(labels, "number")
             .groupBy("address")
@@ -66,22 +75,21 @@ def connected_numbers(numbers: DataFrame, edges: DataFrame, max_rounds: int = 64
         )
         stepped = labels.join(from_addresses, "number", "left").select(
             "number",
+            F.col("label").alias("_old"),
             F.least(F.col("label"), F.coalesce(F.col("candidate"), F.col("label"))).alias("label"),
         )
-        parents = stepped.select(F.col("number").alias("_p"), F.col("label").alias("_pl"))
+        parents = labels.select(F.col("number").alias("_p"), F.col("label").alias("_pl"))
         jumped = stepped.join(parents, stepped["label"] == parents["_p"], "left").select(
-            "number", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
+            "number",
+            F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"),
+            "_old",
         )
-        new_labels = jumped.checkpoint()
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "number")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        stored = store_parquet(
+            jumped.select("number", "label", (F.col("label") < F.col("_old")).alias("moved")),
+            f"{work_dir}/round-{round_no}",
         )
-        labels = new_labels
-        if changed == 0:
+        labels = stored.select("number", "label")
+        if stored.filter(F.col("moved")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")

@@ -55,6 +55,20 @@ def count_by_model_airline(fleet: DataFrame, models: list[str] | DataFrame) -> D
     return order_by_count(counts, ["model", "unique_carrier_name"])
 
 
+def count_by_top_model_airline(fleet: DataFrame, top: int = 3) -> DataFrame:
+    """Rows per (family, airline name) for the ``top`` largest families.
+
+    The fleet is aggregated once, to one row per (family, airline); family
+    totals and the choice of the largest families come from those pair
+    counts, so the fleet plan is not evaluated a second time.
+    """
+    pairs = count_rows_by(fleet, ["model", "unique_carrier_name"])
+    totals = pairs.groupBy("model").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    chosen = F.broadcast(top_models(totals, top).select("model"))
+    kept = pairs.join(chosen, "model", "left_semi").select("model", "unique_carrier_name", "cnt")
+    return order_by_count(kept, ["model", "unique_carrier_name"])
+
+
 def count_by_aircraft_type(stage3: DataFrame) -> DataFrame:
     """Stage 3 rows per registry aircraft type code."""
     return order_by_count(count_rows_by(stage3, ["type_aircraft"]), ["type_aircraft"])

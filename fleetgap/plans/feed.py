@@ -163,6 +163,12 @@ def approx_match_rate(spark: SparkSession, folder: str) -> DataFrame:
     return AP.approx_match_rate(S.good_sightings(t.sightings), t.registry)
 
 
+def registration_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered addresses reliably reported with another aircraft's registration."""
+    t = FleetTables(spark, folder)
+    return V.registration_mismatches(S.good_sightings(t.sightings), t.registry)
+
+
 def airframe_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Registration numbers grouped by shared transponder addresses."""
     t = FleetTables(spark, folder)

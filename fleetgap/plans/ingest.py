@@ -261,7 +261,7 @@ def unseen_fleet_reports(spark: SparkSession, folder: str, dst: str | None = Non
         "by_type": R.count_by_aircraft_type(stage3),
         "by_prefix": R.count_by_code_prefix(stage3),
         "by_model": model_counts,
-        "by_model_airline": R.count_by_model_airline(stage4, R.top_models(model_counts)),
+        "by_model_airline": R.count_by_top_model_airline(stage4),
     }
     summary = None
     for name, df in reports.items():

@@ -84,9 +84,7 @@ def count_by_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_by_model_airline(spark: SparkSession, folder: str, top: int = 3) -> DataFrame:
     """The largest unseen families broken down by airline name."""
-    fleet = unseen_airline_fleet(spark, folder)
-    chosen = R.top_models(R.count_rows_by(fleet, ["model"]), top)
-    return R.count_by_model_airline(fleet, chosen)
+    return R.count_by_top_model_airline(unseen_airline_fleet(spark, folder), top)
 
 
 def count_by_aircraft_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,6 +168,11 @@ def coverage_by_model_family(spark: SparkSession, folder: str) -> DataFrame:
     return R.coverage_by(covered, "model")
 
 
+def coverage_by_aircraft_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registry aircraft type: airline aircraft, reliably seen ones and the seen share."""
+    return R.coverage_by(airline_fleet_coverage(spark, folder), "type_aircraft")
+
+
 def catalog_group_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Fixed-wing variants of the top unseen prefixes, with manufacturer and group."""
     t = FleetTables(spark, folder)

@@ -100,3 +100,28 @@ def test_match_rates_directions(spark):
     assert rows["feed_to_registry"] == (7, 4)
     # registry rows whose address was reported, flags ignored: 1, 4, 5, 6, 7
     assert rows["registry_to_feed"] == (7, 5)
+
+
+def test_registration_mismatches(spark):
+    # Made-up registrations and reports: one address reported with the right
+    # registration, one with another aircraft's, one shared by two holders.
+    reg = spark.createDataFrame(
+        [
+            ("100  ", "A00001    "),
+            ("200  ", "A00002    "),
+            ("301  ", "A00003    "),
+            ("302  ", "A00003    "),
+        ],
+        "n_number string, mode_s_code_hex string",
+    )
+    reports = spark.createDataFrame(
+        [
+            ("A00001", "N100"), ("A00001", "N100"),
+            ("A00002", "N999"), ("A00002", "N999"), ("A00002", None),
+            ("A00003", "N302"), ("A00003", "N303"),
+            ("B00000", "N1"),
+        ],
+        "icao string, reg string",
+    )
+    rows = sorted(map(tuple, V.registration_mismatches(reports, reg).collect()))
+    assert rows == [("A00002", "N999", 2, 1), ("A00003", "N303", 1, 2)]

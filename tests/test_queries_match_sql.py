@@ -34,6 +34,7 @@ JOBS = {
     "airline_fleet_coverage": unseen.airline_fleet_coverage,
     "coverage_by_airline": unseen.coverage_by_airline,
     "coverage_by_model_family": unseen.coverage_by_model_family,
+    "coverage_by_aircraft_type": unseen.coverage_by_aircraft_type,
     "count_by_model_group": unseen.count_by_model_group,
     "top_model_groups": unseen.top_model_groups,
     "catalog_group_report": unseen.catalog_group_report,
@@ -60,6 +61,7 @@ JOBS = {
     "deregistered_addresses_seen": feed.deregistered_addresses_seen,
     "registry_quality_profile": feed.registry_quality_profile,
     "flight_quality_profile": feed.flight_quality_profile,
+    "registration_mismatches": feed.registration_mismatches,
 }
 
 
@@ -71,3 +73,11 @@ def test_job_matches_sql(spark, mid_dir, name):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(JOBS[name](spark, odd_dir), odd_dir, query_sql(name))
+
+
+def test_flattened_feed_matches_sql(spark, mid_dir, odd_dir, scratch):
+    from fleetgap.plans import ingest
+
+    for i, folder in enumerate((mid_dir, odd_dir)):
+        flat = ingest.flatten_feed_snapshots(spark, folder, f"{scratch}/flat{i}")
+        assert_same_rows(flat, folder, query_sql("flatten_feed_snapshots"))
