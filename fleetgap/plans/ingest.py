@@ -26,7 +26,7 @@ from fleetgap.operators.sightings import distinct_airframes, good_sightings
 from fleetgap.operators.snapshots import flatten_snapshots, quarantined_entries
 from fleetgap.schemas import SIGHTING_COLUMNS, SIGHTING_TABLE_SCHEMA
 from fleetgap.sources import csv as CSV
-from fleetgap.sources.catalog_tables import external_table, snapshot_table
+from fleetgap.sources.catalog_tables import external_table, snapshot_database, snapshot_table
 from fleetgap.sources.storage import fresh_dir, store_parquet
 from fleetgap.sources.tables import FleetTables
 
@@ -65,13 +65,16 @@ def export_unseen_operated_csv(spark: SparkSession, folder: str, dst: str | None
     return CSV.read_report_back(spark, dst, _UNSEEN_OPERATED_SCHEMA)
 
 
-def snapshot_source_tables(spark: SparkSession, folder: str, suffix: str = "_copy") -> DataFrame:
+def snapshot_source_tables(
+    spark: SparkSession, folder: str, suffix: str = "_copy", database: str = "fleetgap_snapshots"
+) -> DataFrame:
     """Copy registry, catalog, carriers and the extract into managed tables.
 
-    A rerun replaces the tables. Returns each table's name and row count,
-    counted from the managed copy.
+    The tables live in ``database``; a rerun replaces them. Returns each
+    table's name and row count, counted from the managed copy.
     """
     t = FleetTables(spark, folder)
+    snapshot_database(spark, database)
     copies = {
         f"registry{suffix}": t.registry,
         f"catalog{suffix}": t.aircraft_catalog,
@@ -80,7 +83,7 @@ def snapshot_source_tables(spark: SparkSession, folder: str, suffix: str = "_cop
     }
     counts = None
     for name, df in copies.items():
-        stored = snapshot_table(df, name, mode="overwrite")
+        stored = snapshot_table(df, name, mode="overwrite", database=database)
         row = stored.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )

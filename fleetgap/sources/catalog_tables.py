@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fleetgap.sources.storage import fresh_dir
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -42,10 +44,25 @@ def external_table(
     return spark.table(name)
 
 
-def snapshot_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
+def snapshot_database(spark: SparkSession, name: str) -> str:
+    """A database for managed snapshot tables, created on first use.
+
+    A new database gets its own new folder under the shared checkpoint
+    folder, so files left by an earlier session can never collide with its
+    managed tables.
+    """
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{fresh_dir(spark, name)}'")
+    return name
+
+
+def snapshot_table(
+    df: DataFrame, name: str, mode: str = "overwrite", database: str | None = None
+) -> DataFrame:
     """Copy a frame into a managed table; by default a rerun replaces it."""
-    df.write.mode(mode).saveAsTable(name)
-    return df.sparkSession.table(name)
+    qualified = f"{database}.{name}" if database else name
+    df.write.mode(mode).saveAsTable(qualified)
+    return df.sparkSession.table(qualified)
 
 
 def query_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from fleetgap.operators.snapshots import flatten_snapshots, quarantined_entries,
 from fleetgap.schemas import CATALOG_COLUMNS, SIGHTING_TABLE_SCHEMA
 from fleetgap.sources import csv as CSV
 from fleetgap.sources import json as J
-from fleetgap.sources.catalog_tables import external_table, query_views, snapshot_table
+from fleetgap.sources.catalog_tables import external_table, query_views, snapshot_database, snapshot_table
 
 
 def _write(path: str, name: str, text: str, encoding: str = "utf-8") -> str:
@@ -146,6 +146,8 @@ def test_external_table_discovers_partitions(spark, small_dir, scratch):
 
 def test_snapshot_table_replaces_on_rerun(spark):
     df = spark.createDataFrame([(1,), (2,)], "x int")
-    snapshot_table(df, "fleetgap_rerun_test")
-    again = snapshot_table(df, "fleetgap_rerun_test")
+    db = snapshot_database(spark, "fleetgap_rerun_test_db")
+    snapshot_table(df, "numbers", database=db)
+    again = snapshot_table(df, "numbers", database=db)
     assert again.count() == 2
+    assert spark.catalog.getTable(f"{db}.numbers").tableType == "MANAGED"
