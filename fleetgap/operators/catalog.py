@@ -97,8 +97,8 @@ def top_model_groups(group_counts: DataFrame, k: int = 6) -> DataFrame:
 
 def rows_in_top_groups(rows: DataFrame, k: int = 6) -> DataFrame:
     """Rows whose model group is among the k most frequent."""
-    top = top_model_groups(count_by_model_group(rows), k).select("model_group")
-    return rows.join(F.broadcast(top), "model_group", "left_semi")
+    top = F.broadcast(top_model_groups(count_by_model_group(rows), k).select(F.col("model_group").alias("_top")))
+    return rows.join(top, rows["model_group"] == top["_top"], "left_semi")
 
 
 def count_by_group_manufacturer(rows: DataFrame, k: int = 6) -> DataFrame:

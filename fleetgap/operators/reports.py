@@ -43,8 +43,8 @@ def filter_models(fleet: DataFrame, models: list[str] | DataFrame) -> DataFrame:
     """Keep the named model families (a list, or a frame with a model column)."""
     if isinstance(models, DataFrame):
         # A top-k frame holds at most k rows, so broadcasting it is bounded.
-        chosen = F.broadcast(models.select("model"))
-        return fleet.join(chosen, "model", "left_semi")
+        chosen = F.broadcast(models.select(F.col("model").alias("_chosen")))
+        return fleet.join(chosen, fleet["model"] == chosen["_chosen"], "left_semi")
     return fleet.filter(F.col("model").isin(list(models)))
 
 
@@ -64,8 +64,8 @@ def count_by_top_model_airline(fleet: DataFrame, top: int = 3) -> DataFrame:
     """
     pairs = count_rows_by(fleet, ["model", "unique_carrier_name"])
     totals = pairs.groupBy("model").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-    chosen = F.broadcast(top_models(totals, top).select("model"))
-    kept = pairs.join(chosen, "model", "left_semi").select("model", "unique_carrier_name", "cnt")
+    chosen = F.broadcast(top_models(totals, top).select(F.col("model").alias("_chosen")))
+    kept = pairs.join(chosen, pairs["model"] == chosen["_chosen"], "left_semi")
     return order_by_count(kept, ["model", "unique_carrier_name"])
 
 

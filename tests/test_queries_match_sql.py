@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from fleetgap.plans import catalog_rules, feed, query_sql, unseen
+from fleetgap.plans import catalog_rules, feed, query_sql, steps, unseen
 
 JOBS = {
     # stage results
@@ -62,6 +62,28 @@ JOBS = {
     "registry_quality_profile": feed.registry_quality_profile,
     "flight_quality_profile": feed.flight_quality_profile,
     "registration_mismatches": feed.registration_mismatches,
+    # single steps
+    "read_flights": steps.read_flights,
+    "good_sightings": steps.good_sightings,
+    "sighting_fields": steps.sighting_fields,
+    "distinct_airframes": steps.distinct_airframes,
+    "registry_keys": steps.registry_keys,
+    "filter_matched": steps.filter_matched,
+    "match_rates": steps.match_rates,
+    "attach_carrier_name": steps.attach_carrier_name,
+    "attach_model": steps.attach_model,
+    "filter_models": steps.filter_models,
+    "fixed_wing": steps.fixed_wing,
+    "catalog_in_prefixes": steps.catalog_in_prefixes,
+    "merge_prefixes": steps.merge_prefixes,
+    "rows_in_top_groups": steps.rows_in_top_groups,
+    "count_by_group_manufacturer": steps.count_by_group_manufacturer,
+    "with_clean_address": steps.with_clean_address,
+    "with_tail_number": steps.with_tail_number,
+    "with_code_prefix": steps.with_code_prefix,
+    "with_aircraft_type_label": steps.with_aircraft_type_label,
+    "with_plane_label": steps.with_plane_label,
+    "query_views": steps.query_views,
 }
 
 
