@@ -99,21 +99,36 @@ def _feed_days(sightings: DataFrame) -> list[str]:
 def ingest_sighting_day(sightings: DataFrame, day: str, dst: str) -> None:
     """Validate one feed day and store it, replacing that day only.
 
-    Valid rows go to ``dst/valid`` unchanged; rows without a usable address
-    go to ``dst/quarantine`` with the reason. Both are partitioned by date
-    and written with dynamic partition overwrite, so a rerun of the day
-    replaces exactly its own partition.
+    One scan and one write per day: rows land under ``dst/status=valid`` or
+    ``dst/status=quarantine`` (with the reason), partitioned by date and
+    written with dynamic partition overwrite, so a rerun of the day
+    replaces exactly its own partitions and nothing else.
     """
     rows = sightings.filter(F.col("date") == F.lit(day)).select(*SIGHTING_COLUMNS)
-    valid = rows.filter(is_valid_icao("icao"))
-    invalid = rows.filter(~is_valid_icao("icao")).withColumn("reason", icao_problem("icao"))
-    for part, df in (("valid", valid), ("quarantine", invalid)):
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(f"{dst}/{part}")
-        )
+    problem = icao_problem("icao")
+    marked = rows.withColumn("reason", problem).withColumn(
+        "status", F.when(is_valid_icao("icao"), F.lit("valid")).otherwise(F.lit("quarantine"))
+    )
+    (
+        marked.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("status", "date")
+        .parquet(dst)
+    )
+
+
+def stored_valid_sightings(spark: SparkSession, dst: str) -> DataFrame:
+    """The valid reports stored by ``ingest_sighting_day``, unchanged."""
+    return spark.read.schema(SIGHTING_TABLE_SCHEMA).parquet(f"{dst}/status=valid")
+
+
+def stored_quarantine(spark: SparkSession, dst: str) -> DataFrame:
+    """The quarantined reports stored by ``ingest_sighting_day``, with reasons."""
+    schema = T.StructType(
+        SIGHTING_TABLE_SCHEMA.fields[:-1]
+        + [T.StructField("reason", T.StringType(), True), SIGHTING_TABLE_SCHEMA.fields[-1]]
+    )
+    return spark.read.schema(schema).parquet(f"{dst}/status=quarantine")
 
 
 def ingest_daily_sightings(spark: SparkSession, folder: str, dst: str | None = None) -> DataFrame:
@@ -122,7 +137,7 @@ def ingest_daily_sightings(spark: SparkSession, folder: str, dst: str | None = N
     dst = dst or fresh_dir(spark, "daily-sightings")
     for day in _feed_days(sightings):
         ingest_sighting_day(sightings, day, dst)
-    return spark.read.schema(SIGHTING_TABLE_SCHEMA).parquet(f"{dst}/valid")
+    return stored_valid_sightings(spark, dst)
 
 
 _LAST_SEEN_COLUMNS = ["icao", "first_date", "last_date", "days_seen", "reports"]

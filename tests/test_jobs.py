@@ -44,11 +44,12 @@ def test_daily_ingest_replaces_one_day(spark, small_dir, scratch):
     for day in days:
         ingest.ingest_sighting_day(sightings, day, dst)
     ingest.ingest_sighting_day(sightings, days[0], dst)  # rerun of one day
-    valid = spark.read.schema(SIGHTING_TABLE_SCHEMA).parquet(f"{dst}/valid")
-    quarantine = spark.read.parquet(f"{dst}/quarantine")
+    valid = ingest.stored_valid_sightings(spark, dst)
+    quarantine = ingest.stored_quarantine(spark, dst)
     assert valid.count() + quarantine.count() == sightings.count()
     assert valid.filter(~F.col("icao").rlike("^[0-9A-Fa-f]{6}$")).count() == 0
     assert quarantine.filter(F.col("reason").isNull()).count() == 0
+    assert valid.columns == [f.name for f in SIGHTING_TABLE_SCHEMA.fields]
 
 
 def _brute_force_groups(pairs: list[tuple[str, str | None]], numbers: set[str]) -> dict[str, str]:
