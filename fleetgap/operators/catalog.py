@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetgap.functions.keys import code_prefix
 from fleetgap.functions.normalize import FIXED_WING_TYPES, manufacturer, model_family, model_group
-from fleetgap.operators.reports import order_by_count
+from fleetgap.operators.reports import order_by_count, semi_join_on, top_non_null
 
 
 def catalog_families(catalog: DataFrame) -> DataFrame:
@@ -97,8 +97,8 @@ def top_model_groups(group_counts: DataFrame, k: int = 6) -> DataFrame:
 
 def rows_in_top_groups(rows: DataFrame, k: int = 6) -> DataFrame:
     """Rows whose model group is among the k most frequent."""
-    top = F.broadcast(top_model_groups(count_by_model_group(rows), k).select(F.col("model_group").alias("_top")))
-    return rows.join(top, rows["model_group"] == top["_top"], "left_semi")
+    counts = rows.groupBy("model_group").agg(F.count(F.lit(1)).alias("cnt"))
+    return semi_join_on(rows, top_non_null(counts, "model_group", k), "model_group")
 
 
 def count_by_group_manufacturer(rows: DataFrame, k: int = 6) -> DataFrame:

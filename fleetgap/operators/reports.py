@@ -34,17 +34,38 @@ def count_by_model(fleet: DataFrame) -> DataFrame:
     return order_by_count(count_rows_by(fleet, ["model"]), ["model"])
 
 
+def top_non_null(counts: DataFrame, key: str, k: int) -> DataFrame:
+    """The k rows with a non-NULL key and the largest cnt, ties by key.
+
+    NULL keys sort after every other key and are dropped after the limit:
+    the same answer as filtering first, but no filter reaches the plan
+    below the limit, so a plan shared with other branches of a query stays
+    identical and Spark computes it once.
+    """
+    ordered = counts.orderBy(F.col(key).isNull(), F.desc("cnt"), F.asc(key)).limit(k)
+    return ordered.filter(F.col(key).isNotNull())
+
+
+def semi_join_on(df: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose key is among the (bounded, broadcast) chosen keys.
+
+    The null-safe comparison keeps Spark from inferring a NOT NULL filter
+    on ``df``, which would make its plan differ from other uses of it.
+    """
+    picked = F.broadcast(chosen.select(F.col(key).alias("_chosen")))
+    return df.join(picked, df[key].eqNullSafe(picked["_chosen"]), "left_semi")
+
+
 def top_models(model_counts: DataFrame, k: int = 3) -> DataFrame:
     """The k non-NULL families with the most rows, ties by name."""
-    return order_by_count(model_counts.filter(F.col("model").isNotNull()), ["model"], limit=k)
+    return top_non_null(model_counts, "model", k)
 
 
 def filter_models(fleet: DataFrame, models: list[str] | DataFrame) -> DataFrame:
     """Keep the named model families (a list, or a frame with a model column)."""
     if isinstance(models, DataFrame):
         # A top-k frame holds at most k rows, so broadcasting it is bounded.
-        chosen = F.broadcast(models.select(F.col("model").alias("_chosen")))
-        return fleet.join(chosen, fleet["model"] == chosen["_chosen"], "left_semi")
+        return semi_join_on(fleet, models.filter(F.col("model").isNotNull()), "model")
     return fleet.filter(F.col("model").isin(list(models)))
 
 
@@ -64,8 +85,7 @@ def count_by_top_model_airline(fleet: DataFrame, top: int = 3) -> DataFrame:
     """
     pairs = count_rows_by(fleet, ["model", "unique_carrier_name"])
     totals = pairs.groupBy("model").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-    chosen = F.broadcast(top_models(totals, top).select(F.col("model").alias("_chosen")))
-    kept = pairs.join(chosen, pairs["model"] == chosen["_chosen"], "left_semi")
+    kept = semi_join_on(pairs, top_models(totals, top), "model")
     return order_by_count(kept, ["model", "unique_carrier_name"])
 
 
@@ -87,9 +107,7 @@ def count_by_code_prefix(stage3: DataFrame) -> DataFrame:
 
 def top_prefixes(prefix_counts: DataFrame, k: int = 5) -> DataFrame:
     """The k non-NULL prefixes with the most rows, ties by prefix."""
-    return order_by_count(
-        prefix_counts.filter(F.col("short_code").isNotNull()), ["short_code"], limit=k
-    )
+    return top_non_null(prefix_counts, "short_code", k)
 
 
 def airline_totals(model_airline: DataFrame) -> DataFrame:
@@ -107,10 +125,26 @@ def airline_positions(totals: DataFrame) -> DataFrame:
     return totals.withColumn("position", F.row_number().over(order))
 
 
-def airline_model_breakdown(model_airline: DataFrame, positions: DataFrame) -> DataFrame:
-    """Model counts in airline position order, smallest count first within one."""
-    pos = positions.select("unique_carrier_name", "position")
-    joined = model_airline.join(pos, "unique_carrier_name", "left")
+def airline_model_breakdown(model_airline: DataFrame, positions: DataFrame | None = None) -> DataFrame:
+    """Model counts in airline position order, smallest count first within one.
+
+    Without ``positions``, each airline's total and position are computed
+    with windows over the breakdown rows themselves (a few families times
+    the airlines), so the breakdown plan runs once.
+    """
+    if positions is not None:
+        pos = positions.select("unique_carrier_name", "position")
+        joined = model_airline.join(pos, "unique_carrier_name", "left")
+    else:
+        named = F.col("unique_carrier_name").isNotNull() & F.col("model").isNotNull()
+        per_airline = Window.partitionBy("unique_carrier_name")
+        total = F.sum(F.when(named, F.col("cnt"))).over(per_airline)
+        ranked = model_airline.withColumn("_total", F.when(F.col("unique_carrier_name").isNotNull(), total))
+        order = Window.orderBy(F.desc_nulls_last("_total"), F.asc_nulls_last("unique_carrier_name"))
+        joined = ranked.withColumn(
+            "position",
+            F.when(F.col("_total").isNotNull(), F.dense_rank().over(order)),
+        )
     return joined.select("position", "unique_carrier_name", "model", "cnt").orderBy(
         F.asc_nulls_last("position"), F.asc("cnt"), F.asc_nulls_last("model")
     )

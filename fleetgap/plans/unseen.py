@@ -119,9 +119,7 @@ def airline_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def airline_model_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Model-by-airline counts in airline position order."""
-    model_airline = count_by_model_airline(spark, folder)
-    positions = R.airline_positions(R.airline_totals(model_airline))
-    return R.airline_model_breakdown(model_airline, positions)
+    return R.airline_model_breakdown(count_by_model_airline(spark, folder))
 
 
 def tier_models(spark: SparkSession, folder: str) -> DataFrame:
