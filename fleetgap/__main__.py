@@ -3,7 +3,7 @@
     python -m fleetgap JOB TABLES_FOLDER [--show N] [--out PATH] [--format parquet|csv]
 
 JOB is the name of a function in ``fleetgap.plans.unseen``, ``.feed``,
-``.catalog_rules`` or ``.ingest`` that takes (spark, folder). The result is
+``.catalog_rules``, ``.ingest`` or ``.steps`` that takes (spark, folder). The result is
 shown, or written to --out.
 """
 
@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
-
-from fleetgap.plans import catalog_rules, feed, ingest, unseen
+from fleetgap.plans import catalog_rules, feed, ingest, steps, unseen
+from fleetgap.session import cluster_session
 from fleetgap.sources.csv import write_report_csv
 
-MODULES = [unseen, feed, catalog_rules, ingest]
+MODULES = [unseen, feed, catalog_rules, ingest, steps]
 
 
 def find_job(name: str):
@@ -34,9 +33,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--out")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--input-bytes", type=int, help="input size, to size shuffle partitions")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"fleetgap-{args.job}").getOrCreate()
+    spark = cluster_session(f"fleetgap-{args.job}", args.input_bytes)
     result = find_job(args.job)(spark, args.tables)
     if args.out and args.format == "csv":
         write_report_csv(result, args.out)
