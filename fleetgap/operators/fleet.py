@@ -156,3 +156,26 @@ def unregistered_tails(flights: DataFrame, registry: DataFrame) -> DataFrame:
     )
     tails = registry.select(tail_number("n_number").alias("_tail"))
     return counts.join(tails, counts["tailnum"] == tails["_tail"], "left_anti")
+
+
+def unseen_since_last_flight(
+    registry: DataFrame, good_reports: DataFrame, flights: DataFrame, feed_days: DataFrame
+) -> DataFrame:
+    """Stage 3 aircraft with their last flight date and its distance to the feed.
+
+    ``first_feed_day`` is the earliest feed day (a scalar over the feed's
+    day column); ``days_before_feed`` is how long before it the aircraft
+    last flew, which separates long-retired aircraft from active ones.
+    """
+    latest = latest_operator(flights).filter(F.col("uniquecarrier").isNotNull())
+    unseen = unseen_aircraft(registry, good_reports).withColumn("_tail", tail_number("n_number"))
+    joined = unseen.join(latest, unseen["_tail"] == latest["tailnum"], "inner")
+    first_day = feed_days.agg(F.min(F.to_date("date")).alias("d")).scalar()
+    return joined.select(
+        "n_number",
+        "tailnum",
+        "uniquecarrier",
+        F.col("date").alias("last_flight"),
+        first_day.alias("first_feed_day"),
+        F.datediff(first_day, F.col("date")).alias("days_before_feed"),
+    )

@@ -47,3 +47,24 @@ def count_by_type_operator(airframes: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("cnt"))
         .orderBy(F.desc("cnt"), F.asc_nulls_last("type"), F.asc_nulls_last("op_icao"))
     )
+
+
+def feed_quality_by_operator(sightings: DataFrame) -> DataFrame:
+    """Per operator code: reports, unreliable reports, their share, distinct addresses.
+
+    NULL operator codes form a group of their own. The distinct count is
+    exact; partial aggregation on (operator, address) absorbs a hot address.
+    """
+    per_address = sightings.groupBy("op_icao", "icao").agg(
+        F.count(F.lit(1)).alias("_reports"),
+        F.sum(F.when(F.col("bad") == F.lit(True), 1).otherwise(0)).alias("_bad"),
+    )
+    return (
+        per_address.groupBy("op_icao")
+        .agg(
+            F.sum("_reports").cast("bigint").alias("reports"),
+            F.sum("_bad").cast("bigint").alias("bad_reports"),
+            F.count("icao").alias("addresses"),
+        )
+        .withColumn("bad_share", F.col("bad_reports").cast("double") / F.col("reports").cast("double"))
+    )

@@ -163,6 +163,11 @@ def approx_match_rate(spark: SparkSession, folder: str) -> DataFrame:
     return AP.approx_match_rate(S.good_sightings(t.sightings), t.registry)
 
 
+def feed_quality_by_operator(spark: SparkSession, folder: str) -> DataFrame:
+    """Per operator code: reports, unreliable reports and share, distinct addresses."""
+    return S.feed_quality_by_operator(FleetTables(spark, folder).sightings)
+
+
 def registration_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Registered addresses reliably reported with another aircraft's registration."""
     t = FleetTables(spark, folder)

@@ -171,6 +171,12 @@ def coverage_by_aircraft_type(spark: SparkSession, folder: str) -> DataFrame:
     return R.coverage_by(airline_fleet_coverage(spark, folder), "type_aircraft")
 
 
+def unseen_since_last_flight(spark: SparkSession, folder: str) -> DataFrame:
+    """Unseen airline aircraft with their last flight and days before the first feed day."""
+    t = FleetTables(spark, folder)
+    return FL.unseen_since_last_flight(t.registry, _good(t), t.flights, t.sightings.select("date"))
+
+
 def catalog_group_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Fixed-wing variants of the top unseen prefixes, with manufacturer and group."""
     t = FleetTables(spark, folder)

@@ -35,6 +35,7 @@ JOBS = {
     "coverage_by_airline": unseen.coverage_by_airline,
     "coverage_by_model_family": unseen.coverage_by_model_family,
     "coverage_by_aircraft_type": unseen.coverage_by_aircraft_type,
+    "unseen_since_last_flight": unseen.unseen_since_last_flight,
     "count_by_model_group": unseen.count_by_model_group,
     "top_model_groups": unseen.top_model_groups,
     "catalog_group_report": unseen.catalog_group_report,
@@ -62,6 +63,7 @@ JOBS = {
     "registry_quality_profile": feed.registry_quality_profile,
     "flight_quality_profile": feed.flight_quality_profile,
     "registration_mismatches": feed.registration_mismatches,
+    "feed_quality_by_operator": feed.feed_quality_by_operator,
     # single steps
     "read_flights": steps.read_flights,
     "good_sightings": steps.good_sightings,
