@@ -9,9 +9,12 @@ losing or repeating rows:
 * ``foreachBatch`` writes go to a folder named after the batch id with
   overwrite, so a batch replayed after a failure replaces its own output.
 
-State is bounded by dimensions, not by the feed: distinct airframes,
-distinct addresses, or one counter per event day, which the watermark
-retires once its day can no longer receive rows.
+Deduplicating streams keep their state in their own output: a batch
+writes only keys that no earlier batch wrote. Each batch is first reduced
+by a hash aggregate whose map-side combine collapses a hot address, so no
+task receives a hot key's rows. The per-day counter is a windowed
+aggregate whose state the watermark retires once a day can no longer
+receive rows.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from fleetgap.functions.keys import icao_problem, is_valid_icao, right_trimmed_address
 from fleetgap.operators.coverage import registry_keys
@@ -76,23 +80,83 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _batch_path(output: str, batch_id: int) -> str:
+    return f"{output}/batch={batch_id}"
+
+
+def _earlier_rows(spark: SparkSession, output: str, schema: T.StructType, batch_id: int) -> DataFrame | None:
+    """Rows written by batches before ``batch_id``, or None before the first."""
+    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType(), True)])
+    try:
+        stored = spark.read.schema(full).parquet(output)
+    except AnalysisException:
+        return None
+    return stored.filter(F.col("batch") < F.lit(batch_id)).drop("batch")
+
+
+def read_batches(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """Everything the batch-keyed writers below have stored, without the batch column."""
+    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType(), True)])
+    return spark.read.schema(full).parquet(output).drop("batch")
+
+
+def _new_keys(batch: DataFrame, earlier: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Distinct keys of the batch that no earlier batch wrote (NULL equals NULL)."""
+    distinct = batch.select(*keys).distinct()
+    if earlier is None:
+        return distinct
+    seen = earlier.select(*[F.col(k).alias(f"_seen_{k}") for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        c = distinct[k].eqNullSafe(seen[f"_seen_{k}"])
+        cond = c if cond is None else cond & c
+    return distinct.join(seen, cond, "left_anti")
+
+
+def new_keys_writer(output: str, keys: list[str], schema: T.StructType, then=None):
+    """The per-batch writer of ``keep_new_keys``: (batch, batch_id) -> None."""
+    key_names = [schema[k].name for k in keys]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        earlier = _earlier_rows(batch.sparkSession, output, schema, batch_id)
+        new = _new_keys(batch, None if earlier is None else earlier.select(*key_names), keys)
+        rows = new if then is None else then(new)
+        rows.select(*schema.names).write.mode("overwrite").parquet(_batch_path(output, batch_id))
+
+    return write_batch
+
+
+def keep_new_keys(reports: DataFrame, run: StreamRun, keys: list[str], schema: T.StructType, then=None) -> StreamingQuery:
+    """Write each distinct key once, in the first batch that carries it.
+
+    Per micro-batch: distinct keys by a hash aggregate (its map-side combine
+    collapses a hot key before the shuffle), minus the keys stored by
+    earlier batches, optionally transformed by ``then``, written to a folder
+    named after the batch. A replayed batch rewrites the same folder with
+    the same rows, so output is exactly once; the stored keys are the state.
+    """
+    writer = new_keys_writer(run.output, keys, schema, then)
+    return run.start(reports.writeStream.foreachBatch(writer))
+
+
+EXTRACT_STREAM_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType(), True) for c in ("icao", "type", "op_icao")]
+)
+SEEN_STREAM_SCHEMA = T.StructType([T.StructField("icao", T.StringType(), True)])
+IDENTIFIED_STREAM_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType(), True) for c in ("hexid", "type_aircraft", "name", "n_number")]
+)
+
+
 def stream_sighting_extract(reports: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Keep the distinct reliable airframes, each emitted once, as Parquet."""
-    airframes = good_sightings(reports).select("icao", "type", "op_icao").dropDuplicates(
-        ["icao", "type", "op_icao"]
-    )
-    return run.start(airframes.writeStream.format("parquet").outputMode("append").option("path", run.output))
+    """Keep the distinct reliable airframes (icao, type, op_icao), each written once."""
+    return keep_new_keys(good_sightings(reports), run, ["icao", "type", "op_icao"], EXTRACT_STREAM_SCHEMA)
 
 
 def stream_seen_addresses(reports: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Keep the distinct addresses of reliable reports, each emitted once."""
-    seen = (
-        good_sightings(reports)
-        .select("icao")
-        .filter(F.col("icao").isNotNull())
-        .dropDuplicates(["icao"])
-    )
-    return run.start(seen.writeStream.format("parquet").outputMode("append").option("path", run.output))
+    """Keep the distinct addresses of reliable reports, each written once."""
+    seen = good_sightings(reports).filter(F.col("icao").isNotNull())
+    return keep_new_keys(seen, run, ["icao"], SEEN_STREAM_SCHEMA)
 
 
 def unseen_registry(registry: DataFrame, seen_addresses: DataFrame) -> DataFrame:
@@ -158,17 +222,19 @@ def stream_feed_validation(reports: DataFrame, valid: StreamRun, quarantine: Str
 def stream_receiver_identify(messages: DataFrame, registry: DataFrame, run: StreamRun) -> StreamingQuery:
     """Identify each newly heard receiver address against the static registry.
 
-    Addresses are deduplicated in state before the stream-static join, so
-    each address is joined, and emitted, once.
+    Each address is identified in the first batch that carries it, so every
+    (address, registration) row is written once.
     """
-    heard = messages.select("hexid").dropDuplicates(["hexid"])
     reg = registry.select(
         right_trimmed_address("mode_s_code_hex").alias("_address"), "type_aircraft", "name", "n_number"
     ).filter(F.col("_address").isNotNull())
-    identified = heard.join(reg, heard["hexid"] == reg["_address"], "left").select(
-        "hexid", "type_aircraft", "name", "n_number"
-    )
-    return run.start(identified.writeStream.format("parquet").outputMode("append").option("path", run.output))
+
+    def identify(new: DataFrame) -> DataFrame:
+        return new.join(reg, new["hexid"] == reg["_address"], "left").select(
+            "hexid", "type_aircraft", "name", "n_number"
+        )
+
+    return keep_new_keys(messages, run, ["hexid"], IDENTIFIED_STREAM_SCHEMA, then=identify)
 
 
 def run_to_end(query: StreamingQuery | list[StreamingQuery]) -> None:

@@ -43,8 +43,9 @@ def test_stream_extract_and_unseen(spark, small_dir, scratch):
         return [ST.stream_sighting_extract(stream, extract), ST.stream_seen_addresses(stream, seen)]
 
     _two_runs(spark, sightings, scratch, start)
-    assert _bag(spark.read.parquet(extract.output)) == _bag(distinct_airframes(good_sightings(sightings)))
-    unseen = ST.unseen_registry(registry, spark.read.parquet(seen.output))
+    stored = ST.read_batches(spark, extract.output, ST.EXTRACT_STREAM_SCHEMA)
+    assert _bag(stored) == _bag(distinct_airframes(good_sightings(sightings)))
+    unseen = ST.unseen_registry(registry, ST.read_batches(spark, seen.output, ST.SEEN_STREAM_SCHEMA))
     assert _bag(unseen) == _bag(V.unseen_aircraft(registry, good_sightings(sightings)))
 
 
@@ -81,5 +82,25 @@ def test_stream_receiver_identify(spark, small_dir, scratch):
         for day in chunk:
             log.filter(F.to_date("seen_at") == day).write.mode("append").parquet(src)
         ST.run_to_end(ST.stream_receiver_identify(ST.file_stream(spark, src, log.schema), registry, run))
-    got = spark.read.parquet(run.output)
+    got = ST.read_batches(spark, run.output, ST.IDENTIFIED_STREAM_SCHEMA)
     assert _bag(got) == _bag(V.identify_addresses(log, registry, "hexid"))
+
+
+def test_replayed_batch_rewrites_its_own_output(spark, scratch):
+    # Made-up keys: a hot key in every batch, NULL as a key value, and a replay of batch 1.
+    from pyspark.sql import types as T
+
+    schema = T.StructType(
+        [T.StructField(c, T.StringType(), True) for c in ("icao", "type", "op_icao")]
+    )
+    output = os.path.join(scratch, "out")
+    write = ST.new_keys_writer(output, ["icao", "type", "op_icao"], schema)
+    batches = [
+        [("HOT", "T", None)] * 50 + [("A1", "T", "OP")],
+        [("HOT", "T", None)] * 50 + [("A2", None, None), ("A1", "T", "OP")],
+    ]
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, schema), i)
+    write(spark.createDataFrame(batches[1], schema), 1)
+    stored = _bag(ST.read_batches(spark, output, schema))
+    assert stored == sorted([("HOT", "T", None), ("A1", "T", "OP"), ("A2", None, None)], key=str)
