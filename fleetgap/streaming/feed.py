@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from fleetgap.functions.keys import icao_problem, is_valid_icao, right_trimmed_address
-from fleetgap.operators.coverage import registry_keys
+from fleetgap.operators.coverage import unseen_aircraft
 from fleetgap.operators.sightings import good_sightings
 
 # Rows may arrive up to four days after their event day; a day's window
@@ -161,8 +161,7 @@ def stream_seen_addresses(reports: DataFrame, run: StreamRun) -> StreamingQuery:
 
 def unseen_registry(registry: DataFrame, seen_addresses: DataFrame) -> DataFrame:
     """Registry rows not yet sighted, given the addresses seen so far."""
-    keys = registry_keys(registry)
-    return keys.join(seen_addresses, keys["mode_s_code_hex"] == seen_addresses["icao"], "left_anti")
+    return unseen_aircraft(registry, seen_addresses)
 
 
 def stream_reports_per_day(reports: DataFrame, run: StreamRun) -> StreamingQuery:
