@@ -105,3 +105,9 @@ def count_by_group_manufacturer(rows: DataFrame, k: int = 6) -> DataFrame:
     """Variants per (model group, manufacturer) within the top groups."""
     kept = rows_in_top_groups(rows, k)
     return kept.groupBy("model_group", "mfr").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def catalog_group_report(catalog: DataFrame, top_prefixes: DataFrame, k: int = 6) -> DataFrame:
+    """Fixed-wing variants of the given prefixes, counted per (model group,
+    manufacturer) within the ``k`` largest model groups."""
+    return count_by_group_manufacturer(group_report_rows(catalog, top_prefixes), k)

@@ -195,4 +195,5 @@ def top_model_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_group_report(spark: SparkSession, folder: str) -> DataFrame:
     """Variants per (model group, manufacturer) within the six largest groups."""
-    return C.count_by_group_manufacturer(catalog_group_rows(spark, folder))
+    t = FleetTables(spark, folder)
+    return C.catalog_group_report(t.aircraft_catalog, _top_prefixes(spark, folder))

@@ -113,3 +113,20 @@ def test_report_order_is_deterministic(spark, mid_dir):
     rows = unseen.count_by_model(spark, mid_dir).collect()
     keys = [(-r.cnt, r.model is None, r.model or "") for r in rows]
     assert keys == sorted(keys)
+
+
+def test_repeated_flights_change_no_report(spark, small_dir):
+    import os
+
+    t = {n: spark.read.parquet(os.path.join(small_dir, f"{n}.parquet"))
+         for n in ("registry", "sightings", "flights", "carriers", "aircraft_catalog")}
+    from fleetgap.operators.sightings import good_sightings
+
+    good = good_sightings(t["sightings"])
+    once = FL.unseen_airline_fleet(t["registry"], good, t["flights"], t["carriers"], t["aircraft_catalog"])
+    twice = FL.unseen_airline_fleet(
+        t["registry"], good.unionByName(good), t["flights"].unionByName(t["flights"]), t["carriers"], t["aircraft_catalog"]
+    )
+    assert sorted(map(tuple, R.count_by_model(once).collect()), key=str) == sorted(
+        map(tuple, R.count_by_model(twice).collect()), key=str
+    )
