@@ -4,10 +4,9 @@ Every job reads a folder of arriving files as a stream and writes through a
 checkpointed sink, so a stopped job restarts from its checkpoint without
 losing or repeating rows:
 
-* file sinks commit each micro-batch in their own metadata log, giving
-  exactly-once output;
-* ``foreachBatch`` writes go to a folder named after the batch id with
-  overwrite, so a batch replayed after a failure replaces its own output.
+* ``foreachBatch`` writes go to folders (or partitions) named after the
+  batch id and are written with overwrite, so a batch replayed after a
+  failure replaces its own output and nothing else: exactly-once output.
 
 Deduplicating streams keep their state in their own output: a batch
 writes only keys that no earlier batch wrote. Each batch is first reduced
@@ -201,21 +200,45 @@ def reports_per_day(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def stream_feed_validation(reports: DataFrame, valid: StreamRun, quarantine: StreamRun) -> list[StreamingQuery]:
+def stream_feed_validation(reports: DataFrame, run: StreamRun) -> StreamingQuery:
     """Store valid reports by feed day and quarantine the rest with a reason.
 
-    Two file-sink queries share the source, each with its own checkpoint.
+    One pass per micro-batch: every row is marked valid or quarantined and
+    written under ``status=.../date=.../batch=...`` with dynamic partition
+    overwrite, so a replayed batch replaces exactly its own partitions.
     """
-    good = reports.filter(is_valid_icao("icao"))
-    bad = reports.filter(~is_valid_icao("icao")).withColumn("reason", icao_problem("icao"))
-    return [
-        valid.start(
-            good.writeStream.format("parquet").outputMode("append").partitionBy("date").option("path", valid.output)
-        ),
-        quarantine.start(
-            bad.writeStream.format("parquet").outputMode("append").partitionBy("date").option("path", quarantine.output)
-        ),
-    ]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        marked = (
+            batch.withColumn("reason", icao_problem("icao"))
+            .withColumn(
+                "status", F.when(is_valid_icao("icao"), F.lit("valid")).otherwise(F.lit("quarantine"))
+            )
+            .withColumn("batch", F.lit(batch_id).cast("bigint"))
+        )
+        (
+            marked.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("status", "date", "batch")
+            .parquet(run.output)
+        )
+
+    return run.start(reports.writeStream.foreachBatch(write_batch))
+
+
+def validated_reports(spark: SparkSession, output: str, schema: T.StructType, status: str = "valid") -> DataFrame:
+    """Reports stored by ``stream_feed_validation`` with the given status.
+
+    ``schema`` is the report schema with ``date`` last; quarantined rows
+    also carry their ``reason``.
+    """
+    fields = schema.fields[:-1]
+    if status != "valid":
+        fields = fields + [T.StructField("reason", T.StringType(), True)]
+    full = T.StructType(
+        fields + [schema.fields[-1], T.StructField("batch", T.LongType(), True)]
+    )
+    return spark.read.schema(full).parquet(f"{output}/status={status}").drop("batch")
 
 
 def stream_receiver_identify(messages: DataFrame, registry: DataFrame, run: StreamRun) -> StreamingQuery:

@@ -63,13 +63,14 @@ def test_stream_reports_per_day_counts_late_rows(spark, small_dir, scratch):
 
 def test_stream_validation_is_exactly_once(spark, small_dir, scratch):
     sightings = spark.read.parquet(os.path.join(small_dir, "sightings.parquet"))
-    valid = ST.StreamRun(os.path.join(scratch, "ckv"), os.path.join(scratch, "valid"))
-    quarantine = ST.StreamRun(os.path.join(scratch, "ckq"), os.path.join(scratch, "quarantine"))
-    _two_runs(spark, sightings, scratch, lambda s: ST.stream_feed_validation(s, valid, quarantine))
-    stored = spark.read.schema(SIGHTING_TABLE_SCHEMA).parquet(valid.output)
+    run = ST.StreamRun(os.path.join(scratch, "ck"), os.path.join(scratch, "validated"))
+    _two_runs(spark, sightings, scratch, lambda s: ST.stream_feed_validation(s, run))
+    stored = ST.validated_reports(spark, run.output, SIGHTING_TABLE_SCHEMA)
     expected = sightings.filter(F.coalesce(F.col("icao").rlike("^[0-9A-Fa-f]{6}$"), F.lit(False)))
     assert _bag(stored) == _bag(expected)
-    assert stored.count() + spark.read.parquet(quarantine.output).count() == sightings.count()
+    quarantined = ST.validated_reports(spark, run.output, SIGHTING_TABLE_SCHEMA, status="quarantine")
+    assert quarantined.filter(F.col("reason").isNull()).count() == 0
+    assert stored.count() + quarantined.count() == sightings.count()
 
 
 def test_stream_receiver_identify(spark, small_dir, scratch):
