@@ -31,6 +31,16 @@ def _entries(snapshots: DataFrame) -> DataFrame:
     ).withColumn("_valid", is_json_object(F.col("raw")))
 
 
+def _parsed_fields() -> list[Column]:
+    fields = []
+    for src, name, _ in AIRCRAFT_ENTRY_FIELDS:
+        value = F.col("_e").getField(src)
+        if name == "pos_time":
+            value = epoch_millis_to_wall_clock(value)
+        fields.append(value.alias(name))
+    return fields
+
+
 def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
     """One report per parsable aircraft entry, with the snapshot's date and stm."""
     parsed = (
@@ -38,13 +48,26 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
         .filter(F.col("_valid"))
         .withColumn("_e", F.from_json("raw", AIRCRAFT_ENTRY_SCHEMA))
     )
-    fields = []
-    for src, name, _ in AIRCRAFT_ENTRY_FIELDS:
-        value = F.col("_e").getField(src)
-        if name == "pos_time":
-            value = epoch_millis_to_wall_clock(value)
-        fields.append(value.alias(name))
-    return parsed.select("date", "stm", *fields)
+    return parsed.select("date", "stm", *_parsed_fields())
+
+
+def sorted_entries(snapshots: DataFrame) -> DataFrame:
+    """Every aircraft entry once, parsed or quarantined, in one pass.
+
+    ``status`` is 'report' for a JSON object (parsed fields filled, raw text
+    NULL) or 'quarantine' (raw text and reason kept, parsed fields NULL).
+    """
+    entries = _entries(snapshots).withColumn(
+        "_e", F.when(F.col("_valid"), F.from_json("raw", AIRCRAFT_ENTRY_SCHEMA))
+    )
+    return entries.select(
+        "date",
+        "stm",
+        *_parsed_fields(),
+        F.when(~F.col("_valid"), F.col("raw")).alias("raw"),
+        F.when(~F.col("_valid"), F.lit("not a JSON object")).alias("reason"),
+        F.when(F.col("_valid"), F.lit("report")).otherwise(F.lit("quarantine")).alias("status"),
+    )
 
 
 def quarantined_entries(snapshots: DataFrame) -> DataFrame:

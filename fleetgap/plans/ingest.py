@@ -23,7 +23,7 @@ from fleetgap.functions.keys import icao_problem, is_valid_icao
 from fleetgap.operators import fleet as FL
 from fleetgap.operators import reports as R
 from fleetgap.operators.sightings import distinct_airframes, good_sightings
-from fleetgap.operators.snapshots import flatten_snapshots, quarantined_entries
+from fleetgap.operators.snapshots import sorted_entries
 from fleetgap.schemas import SIGHTING_COLUMNS, SIGHTING_TABLE_SCHEMA
 from fleetgap.sources import csv as CSV
 from fleetgap.sources.catalog_tables import external_table, snapshot_database, snapshot_table
@@ -234,14 +234,33 @@ FLAT_REPORT_SCHEMA = T.StructType(
 def flatten_feed_snapshots(spark: SparkSession, folder: str, dst: str | None = None) -> DataFrame:
     """One report per parsable aircraft entry of the raw responses, stored by day.
 
-    Entries that are not JSON objects are stored under ``dst/quarantine``
-    with their snapshot's date and stm and the raw text.
+    The responses are read once: every entry is written under
+    ``dst/status=report`` or, when it is not a JSON object,
+    ``dst/status=quarantine`` with its snapshot's date and stm and the raw
+    text, both partitioned by date.
     """
     snapshots = FleetTables(spark, folder).feed_snapshots
     dst = dst or fresh_dir(spark, "flat-feed")
-    flatten_snapshots(snapshots).write.partitionBy("date").parquet(f"{dst}/reports")
-    quarantined_entries(snapshots).write.partitionBy("date").parquet(f"{dst}/quarantine")
-    return spark.read.schema(FLAT_REPORT_SCHEMA).parquet(f"{dst}/reports").select(*_FLAT_COLUMNS)
+    sorted_entries(snapshots).write.partitionBy("status", "date").parquet(dst)
+    return flattened_reports(spark, dst)
+
+
+def flattened_reports(spark: SparkSession, dst: str) -> DataFrame:
+    """The parsed reports stored by ``flatten_feed_snapshots``."""
+    return spark.read.schema(FLAT_REPORT_SCHEMA).parquet(f"{dst}/status=report").select(*_FLAT_COLUMNS)
+
+
+def quarantined_feed_entries(spark: SparkSession, dst: str) -> DataFrame:
+    """The unparsable entries stored by ``flatten_feed_snapshots``, with raw text."""
+    schema = T.StructType(
+        [
+            T.StructField("stm", T.LongType(), True),
+            T.StructField("raw", T.StringType(), True),
+            T.StructField("reason", T.StringType(), True),
+            T.StructField("date", T.StringType(), True),
+        ]
+    )
+    return spark.read.schema(schema).parquet(f"{dst}/status=quarantine").select("date", "stm", "raw", "reason")
 
 
 def _report_schema(*keys: str) -> T.StructType:

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from fleetgap.operators.snapshots import flatten_snapshots, quarantined_entries, snapshot_consistency
+from fleetgap.operators.snapshots import flatten_snapshots, quarantined_entries, snapshot_consistency, sorted_entries
 from fleetgap.schemas import CATALOG_COLUMNS, SIGHTING_TABLE_SCHEMA
 from fleetgap.sources import csv as CSV
 from fleetgap.sources import json as J
@@ -131,6 +131,8 @@ def test_feed_snapshots_flatten_and_quarantine(spark, scratch):
     assert checks["2017-01-10"] == (1, 0, 0, 1, 2, 2)
     only = J.read_feed_snapshots(spark, os.path.join(scratch, "snap"), ["2017-01-10"])
     assert only.count() == 1
+    marked = {r.status: 0 for r in sorted_entries(snaps).collect()}
+    assert set(marked) == {"report", "quarantine"}
 
 
 def test_external_table_discovers_partitions(spark, small_dir, scratch):

@@ -103,5 +103,8 @@ def test_flattened_feed_matches_sql(spark, mid_dir, odd_dir, scratch):
     from fleetgap.plans import ingest
 
     for i, folder in enumerate((mid_dir, odd_dir)):
-        flat = ingest.flatten_feed_snapshots(spark, folder, f"{scratch}/flat{i}")
+        dst = f"{scratch}/flat{i}"
+        flat = ingest.flatten_feed_snapshots(spark, folder, dst)
         assert_same_rows(flat, folder, query_sql("flatten_feed_snapshots"))
+        entries = spark.read.parquet(f"{folder}/feed_snapshots.parquet").selectExpr("explode(ac_list)").count()
+        assert flat.count() + ingest.quarantined_feed_entries(spark, dst).count() == entries
