@@ -67,19 +67,23 @@ def read_csv(spark: SparkSession, path, schema: T.StructType, dialect: dict) ->
     return spark.read.schema(schema).options(**dialect).csv(path)
 
 
-def read_registry(spark: SparkSession, path) -> DataFrame:
-    """Current registrations: 34 text columns, header skipped."""
-    return read_csv(spark, path, REGISTRY_SCHEMA, RELEASE_DIALECT)
+def read_registry(spark: SparkSession, path, **dialect: str) -> DataFrame:
+    """Current registrations: 34 text columns, header skipped.
+
+    Keyword arguments override the release dialect, e.g. ``quote=""`` for
+    files whose values are never quoted but may start with an apostrophe.
+    """
+    return read_csv(spark, path, REGISTRY_SCHEMA, {**RELEASE_DIALECT, **dialect})
 
 
-def read_deregistered(spark: SparkSession, path) -> DataFrame:
+def read_deregistered(spark: SparkSession, path, **dialect: str) -> DataFrame:
     """Cancelled registrations: 38 text columns, header skipped."""
-    return read_csv(spark, path, DEREGISTERED_SCHEMA, RELEASE_DIALECT)
+    return read_csv(spark, path, DEREGISTERED_SCHEMA, {**RELEASE_DIALECT, **dialect})
 
 
-def read_aircraft_catalog(spark: SparkSession, path) -> DataFrame:
+def read_aircraft_catalog(spark: SparkSession, path, **dialect: str) -> DataFrame:
     """Aircraft model catalog: 11 text columns, header skipped."""
-    return read_csv(spark, path, CATALOG_SCHEMA, RELEASE_DIALECT)
+    return read_csv(spark, path, CATALOG_SCHEMA, {**RELEASE_DIALECT, **dialect})
 
 
 def read_carriers(spark: SparkSession, path, header: bool = True) -> DataFrame:

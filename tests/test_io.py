@@ -40,6 +40,24 @@ def test_release_csv_dialect(spark, scratch):
     assert got[2].mfr == "  PADDED  " and got[2].model is None and got[2].speed is None
 
 
+def test_release_csv_trailing_commas_and_unquoted_apostrophes(spark, scratch):
+    # Made-up catalog rows: trailing commas after the last field, and an
+    # unquoted value that starts with an apostrophe.
+    header = ",".join(c.upper() for c in CATALOG_COLUMNS)
+    rows = [
+        "0100101,BOEING,737-3H4,5,1,1,,2,150,CLASS 3,0,",
+        "0100102,'TIS FUN AIR,EMB-145LR,5,1,1,,2,50,CLASS 2,0,",
+    ]
+    path = _write(os.path.join(scratch, "catalog2"), "p.csv", header + "\r\n" + "\r\n".join(rows) + "\r\n")
+    padded = {r.code: r for r in CSV.read_aircraft_catalog(spark, path).collect()}
+    assert padded["0100101"].speed == "0" and padded["0100101"].model == "737-3H4"
+    # with the ' quote the unclosed apostrophe swallows the rest of the line
+    assert padded["0100102"].model != "EMB-145LR"
+    plain = {r.code: r for r in CSV.read_aircraft_catalog(spark, path, quote="").collect()}
+    assert plain["0100102"].mfr == "'TIS FUN AIR" and plain["0100102"].model == "EMB-145LR"
+    assert plain["0100102"].speed == "0"
+
+
 def test_carrier_csv_keeps_commas(spark, scratch):
     # Made-up carrier rows with a quoted name holding a comma and trailing spaces.
     text = (
