@@ -140,3 +140,47 @@ SIGHTING_TABLE_SCHEMA = T.StructType(
     ]
     + [T.StructField("date", T.StringType(), True)]
 )
+
+# A stored feed-responses table, snake_case names, feed day last.
+SNAPSHOT_TABLE_SCHEMA = T.StructType(
+    [T.StructField(name, typ, True) for _, name, typ in SNAPSHOT_FIELDS]
+    + [T.StructField("date", T.StringType(), True)]
+)
+
+# Airline flight history.
+FLIGHT_SCHEMA = T.StructType(
+    [
+        T.StructField("flightdate", T.DateType(), True),
+        T.StructField("uniquecarrier", T.StringType(), True),
+        T.StructField("tailnum", T.StringType(), True),
+        T.StructField("flightnum", T.LongType(), True),
+        T.StructField("origin", T.StringType(), True),
+        T.StructField("dest", T.StringType(), True),
+    ]
+)
+
+# A private receiver's decoded messages.
+RECEIVER_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("hexid", T.StringType(), True),
+        T.StructField("seen_at", T.TimestampNTZType(), True),
+        T.StructField("flight", T.StringType(), True),
+        T.StructField("altitude", T.IntegerType(), True),
+        T.StructField("squawk", T.StringType(), True),
+        T.StructField("lat", T.DoubleType(), True),
+        T.StructField("lon", T.DoubleType(), True),
+        T.StructField("messages", T.IntegerType(), True),
+    ]
+)
+
+# Schema of each stored table, by table name.
+TABLE_SCHEMAS = {
+    "registry": REGISTRY_SCHEMA,
+    "deregistered": DEREGISTERED_SCHEMA,
+    "aircraft_catalog": CATALOG_SCHEMA,
+    "carriers": CARRIER_SCHEMA,
+    "sightings": SIGHTING_TABLE_SCHEMA,
+    "feed_snapshots": SNAPSHOT_TABLE_SCHEMA,
+    "flights": FLIGHT_SCHEMA,
+    "receiver_log": RECEIVER_LOG_SCHEMA,
+}

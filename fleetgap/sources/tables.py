@@ -1,13 +1,16 @@
 """Stored input tables: one Parquet folder or file per dataset.
 
-Jobs take the folder that holds the tables and read each by name, so Spark
-prunes columns and pushes filters into the Parquet scan.
+Jobs take the folder that holds the tables and read each by name with its
+declared schema, so Spark prunes columns and pushes filters into the
+Parquet scan and runs no schema-discovery job over the files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgap.schemas import FLIGHT_SCHEMA, TABLE_SCHEMAS
+
 TABLE_NAMES = [
     "registry",
     "deregistered",
@@ -24,24 +27,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table of the folder."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, declared: bool = True) -> DataFrame:
+    """Read one stored table of the folder.
+
+    With ``declared`` the table's declared schema is used; otherwise the
+    schema is taken from the files.
+    """
+    reader = spark.read.schema(TABLE_SCHEMAS[name]) if declared and name in TABLE_SCHEMAS else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 def read_flights(spark: SparkSession, path: str) -> DataFrame:
     """Read flight history stored as Parquet."""
-    return spark.read.parquet(path)
+    return spark.read.schema(FLIGHT_SCHEMA).parquet(path)
 
 
 class FleetTables:
     """Lazy access to the stored tables of one folder, by attribute name."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, declared: bool = True):
         self.spark = spark
         self.folder = folder
+        self.declared = declared
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:
-            return read_table(self.spark, self.folder, name)
+            return read_table(self.spark, self.folder, name, self.declared)
         raise AttributeError(name)

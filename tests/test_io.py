@@ -171,3 +171,12 @@ def test_snapshot_table_replaces_on_rerun(spark):
     again = snapshot_table(df, "numbers", database=db)
     assert again.count() == 2
     assert spark.catalog.getTable(f"{db}.numbers").tableType == "MANAGED"
+
+
+def test_declared_schemas_match_the_stored_tables(spark, small_dir, odd_dir):
+    from fleetgap.schemas import TABLE_SCHEMAS
+
+    for folder in (small_dir, odd_dir):
+        for name, schema in TABLE_SCHEMAS.items():
+            stored = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema
+            assert [(f.name, f.dataType) for f in stored.fields] == [(f.name, f.dataType) for f in schema.fields], name
