@@ -96,9 +96,37 @@ def connected_numbers(
     return labels.select(F.col("number").alias("n_number"), F.col("label").alias("group_id"))
 
 
+def linked_edges(edges: DataFrame) -> DataFrame:
+    """Edges on addresses that two or more distinct numbers carry.
+
+    Only these can join numbers into a group; every other number is a
+    group of its own and needs no propagation rounds.
+    """
+    shared = (
+        edges.groupBy("address")
+        .agg(F.count(F.lit(1)).alias("_numbers"))
+        .filter(F.col("_numbers") >= 2)
+        .select(F.col("address").alias("_shared"))
+    )
+    return edges.join(shared, edges["address"] == shared["_shared"], "left_semi")
+
+
 def airframe_identity_groups(registry: DataFrame, deregistered: DataFrame) -> DataFrame:
-    """Each trimmed number of both tables with its airframe group id."""
-    return connected_numbers(
-        registration_numbers(registry, deregistered),
-        registration_edges(registry, deregistered),
+    """Each trimmed number of both tables with its airframe group id.
+
+    Propagation runs on the linked part of the graph only; the result is
+    joined back to every number, unlinked numbers keeping themselves.
+    """
+    numbers = registration_numbers(registry, deregistered)
+    spark = numbers.sparkSession
+    work_dir = fresh_dir(spark, "identity-groups")
+    linked = store_parquet(
+        linked_edges(registration_edges(registry, deregistered)), f"{work_dir}/linked-edges"
+    )
+    groups = connected_numbers(
+        linked.select("number").distinct(), linked, work_dir=f"{work_dir}/rounds"
+    )
+    return numbers.join(groups, numbers["number"] == groups["n_number"], "left").select(
+        F.col("number").alias("n_number"),
+        F.coalesce(F.col("group_id"), F.col("number")).alias("group_id"),
     )

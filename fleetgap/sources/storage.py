@@ -47,7 +47,7 @@ def store_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> Data
     """
     spark = df.sparkSession
     df.write.mode(mode).parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize_stage(df: DataFrame, path: str | None = None) -> DataFrame:
