@@ -30,8 +30,15 @@ def external_table(
 
     Partition columns belong to ``schema``; existing partition folders are
     discovered right away, since a partitioned table lists none until then.
+    An existing external table of that name is redeclared (dropping it
+    removes only its metadata); any other existing table is left alone and
+    an error is raised.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        existing = spark.catalog.getTable(name)
+        if existing.tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists as a {existing.tableType} table; choose another name")
+        spark.sql(f"DROP TABLE {name}")
     parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
     opts = ""
     if options:

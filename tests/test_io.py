@@ -162,6 +162,15 @@ def test_external_table_discovers_partitions(spark, small_dir, scratch):
     assert table.schema["date"].dataType.simpleString() == "string"
     per_day = query_views(spark, "SELECT date, count(*) AS n FROM v GROUP BY date", v=table)
     assert per_day.agg(F.sum("n")).first()[0] == sightings.count()
+    again = external_table(spark, "feed_by_day_test", path, SIGHTING_TABLE_SCHEMA, partition_by=["date"])
+    assert again.count() == sightings.count()
+    db = snapshot_database(spark, "fleetgap_external_guard_db")
+    snapshot_table(spark.createDataFrame([(1,)], "x int"), "kept", database=db)
+    import pytest
+
+    with pytest.raises(ValueError):
+        external_table(spark, f"{db}.kept", path, SIGHTING_TABLE_SCHEMA, partition_by=["date"])
+    assert spark.table(f"{db}.kept").count() == 1
 
 
 def test_snapshot_table_replaces_on_rerun(spark):
