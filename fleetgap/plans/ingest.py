@@ -315,7 +315,8 @@ def ingest_registry_release(spark: SparkSession, src: str, dst: str) -> DataFram
     """Land one registry release from its CSV folders as three Parquet tables.
 
     ``src`` holds ``registry``, ``deregistered`` and ``aircraft_catalog``
-    folders of release-dialect CSV. Returns each table's stored row count.
+    folders of release-dialect CSV; ``dst`` must not hold those tables yet.
+    Returns each table's stored row count.
     """
     readers = {
         "registry": CSV.read_registry,
@@ -324,7 +325,7 @@ def ingest_registry_release(spark: SparkSession, src: str, dst: str) -> DataFram
     }
     counts = None
     for name, reader in readers.items():
-        stored = store_parquet(reader(spark, f"{src}/{name}"), f"{dst}/{name}.parquet", mode="overwrite")
+        stored = store_parquet(reader(spark, f"{src}/{name}"), f"{dst}/{name}.parquet")
         row = stored.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
