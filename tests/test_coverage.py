@@ -12,6 +12,7 @@ SIG = "icao string, bad boolean, type string, op_icao string"
 
 
 def _registry(spark):
+    # Made-up registrations: padded addresses, a shared one, one missing.
     return spark.createDataFrame(
         [
             ("1    ", "0100101", "A00001    ", "5", "OWNER ONE"),
@@ -27,6 +28,7 @@ def _registry(spark):
 
 
 def _sightings(spark):
+    # Made-up reports: repeats, lower-case and padded addresses, unreliable flags.
     return spark.createDataFrame(
         [
             ("A00001", False, "B737", "OP1"),

@@ -16,6 +16,7 @@ D = dt.date
 
 
 def _flights(spark):
+    # Made-up flights covering ties, repeats, NULL carriers and tails.
     return spark.createDataFrame(
         [
             (D(2016, 1, 5), "X", "N1"),
@@ -66,6 +67,7 @@ def test_attach_operator_drops_null_last_carrier(spark):
 
 
 def test_carrier_names_fan_out(spark):
+    # Made-up carrier names: a repeat, a code with two names, a comma.
     carriers = spark.createDataFrame(
         [("AA", "American"), ("AA", "American"), ("BB", "Bee Air"), ("BB", "Bee Air (old)"), ("CC", "Sea, Inc. ")],
         "unique_carrier string, unique_carrier_name string",

@@ -15,6 +15,7 @@ SIG = "icao string, bad boolean, date string"
 
 
 def test_last_seen_merge_is_rerunnable(spark, scratch):
+    # Made-up reports over three days, with repeats, flags and a lower-case address.
     reports = spark.createDataFrame(
         [
             ("A1", False, "2017-01-09"), ("A1", False, "2017-01-09"), ("A2", False, "2017-01-09"),

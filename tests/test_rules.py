@@ -8,7 +8,8 @@ from fleetgap.functions.keys import code_prefix, tail_number
 from fleetgap.functions.normalize import aircraft_type_label, manufacturer, model_family, model_group
 from fleetgap.operators.catalog import fixed_wing
 
-# (mfr, model, family, normalized manufacturer, model group)
+# Made-up catalog rows, one or more per rule, with the expected
+# (mfr, model, family, normalized manufacturer, model group).
 CATALOG_CASES = [
     ("BOEING", "737-3H4", "737", "BOEING", "737"),
     ("Boeing Company", "757-232", "757", "BOEING", "757"),
