@@ -224,3 +224,43 @@ def registration_mismatches(sightings: DataFrame, registry: DataFrame) -> DataFr
         (registered["icao"] == held["address"]) & (registered["reg"] == held["tail"]),
         "left_anti",
     ).select("icao", "reg", "reports", "holders")
+
+
+def coverage_by_registry_column(registry: DataFrame, sightings: DataFrame, column: str) -> DataFrame:
+    """Per value of a registry column: registrations, sighted ones and the seen share.
+
+    A registration is sighted when its trimmed address equals a report's
+    icao exactly; NULL values of ``column`` form a group of their own.
+    """
+    keys = registry.select(F.col(column), clean_address("mode_s_code_hex").alias("_address"))
+    with_address = keys.filter(F.col("_address").isNotNull())
+    without = keys.filter(F.col("_address").isNull()).select(column, F.lit(None).cast("string").alias("icao"))
+    seen = _sighted(sightings)
+    matched = with_address.join(seen, with_address["_address"] == seen["icao"], "left").select(column, "icao")
+    return (
+        matched.unionByName(without)
+        .groupBy(column)
+        .agg(F.count(F.lit(1)).alias("registrations"), F.count("icao").alias("seen"))
+        .withColumn("seen_share", F.col("seen").cast("double") / F.col("registrations").cast("double"))
+    )
+
+
+def receiver_coverage_gap(receiver_log: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Addresses a private receiver heard that no reliable report carries.
+
+    Both sides are compared as upper-case text without surrounding spaces,
+    since the receiver writes addresses in either case. Receiver rows and
+    messages are summed per address before the anti join.
+    """
+    heard = (
+        receiver_log.select(F.upper(F.trim("hexid")).alias("address"), "messages")
+        .filter(F.col("address").isNotNull())
+        .groupBy("address")
+        .agg(F.count(F.lit(1)).alias("receiver_rows"), F.sum("messages").cast("bigint").alias("messages"))
+    )
+    reported = (
+        sightings.select(F.upper(F.trim("icao")).alias("_reported"))
+        .filter(F.col("_reported").isNotNull())
+        .distinct()
+    )
+    return heard.join(reported, heard["address"] == reported["_reported"], "left_anti")

@@ -168,6 +168,18 @@ def feed_quality_by_operator(spark: SparkSession, folder: str) -> DataFrame:
     return S.feed_quality_by_operator(FleetTables(spark, folder).sightings)
 
 
+def coverage_by_registrant_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registrant state: registrations, reliably sighted ones and the seen share."""
+    t = FleetTables(spark, folder)
+    return V.coverage_by_registry_column(t.registry, S.good_sightings(t.sightings), "state")
+
+
+def receiver_coverage_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses the private receiver heard that no reliable report carries."""
+    t = FleetTables(spark, folder)
+    return V.receiver_coverage_gap(t.receiver_log, S.good_sightings(t.sightings))
+
+
 def registration_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Registered addresses reliably reported with another aircraft's registration."""
     t = FleetTables(spark, folder)

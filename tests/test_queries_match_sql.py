@@ -64,6 +64,8 @@ JOBS = {
     "flight_quality_profile": feed.flight_quality_profile,
     "registration_mismatches": feed.registration_mismatches,
     "feed_quality_by_operator": feed.feed_quality_by_operator,
+    "coverage_by_registrant_state": feed.coverage_by_registrant_state,
+    "receiver_coverage_gap": feed.receiver_coverage_gap,
     # single steps
     "read_flights": steps.read_flights,
     "good_sightings": steps.good_sightings,
