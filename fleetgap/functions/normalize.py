@@ -9,8 +9,9 @@ Two independent groupings exist and must not be merged:
   catalog chart data.
 
 Rules are ordered data. Callers may pass their own lists; each list is folded
-into one native ``CASE WHEN`` expression, so the rules run inside whole-stage
-code generation instead of a per-row Python function.
+into one native ``CASE WHEN`` expression (built as SQL text, one call into
+the JVM), so the rules run inside whole-stage code generation instead of a
+per-row Python function.
 """
 
 from __future__ import annotations
@@ -54,25 +55,39 @@ MODEL_FAMILY_RULES = [
 ]
 
 
-def model_family(c: str | Column = "model", rules: list[FamilyRule] | None = None) -> Column:
-    """Model family of a catalog model text; NULL gives NULL."""
-    model = _col(c)
+def sql_text(value: str) -> str:
+    """A SQL string literal for the value."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def model_family_sql(column: str = "model", rules: list[FamilyRule] | None = None) -> str:
+    """The model-family rules folded into one SQL CASE expression."""
+    c = _name(column)
     rules = MODEL_FAMILY_RULES if rules is None else rules
-    expr = F.when(model.isNull(), F.lit(None).cast("string"))
+    parts = [f"CASE WHEN {c} IS NULL THEN NULL"]
     for rule in rules:
         if rule.exact:
-            found = model == F.lit(rule.guard)
-            value = F.lit(rule.result)
+            found, value = f"{c} = {sql_text(rule.guard)}", sql_text(rule.result)
         else:
-            found = model.rlike(rule.guard)
+            found = f"{c} RLIKE {sql_text(rule.guard)}"
             if rule.head is None:
-                value = F.lit(rule.result)
+                value = sql_text(rule.result)
             else:
-                start = "^(" + rule.head + ")"
-                taken = F.lit(rule.result) if rule.result is not None else F.regexp_extract(model, start, 1)
-                value = F.when(model.rlike(start), taken).otherwise(model)
-        expr = expr.when(found, value)
-    return expr.otherwise(model)
+                start = sql_text("^(" + rule.head + ")")
+                taken = sql_text(rule.result) if rule.result is not None else f"regexp_extract({c}, {start}, 1)"
+                value = f"CASE WHEN {c} RLIKE {start} THEN {taken} ELSE {c} END"
+        parts.append(f"WHEN {found} THEN {value}")
+    parts.append(f"ELSE {c} END")
+    return " ".join(parts)
+
+
+def model_family(column: str = "model", rules: list[FamilyRule] | None = None) -> Column:
+    """Model family of a catalog model text; NULL gives NULL."""
+    return F.expr(model_family_sql(column, rules))
 
 
 @dataclass(frozen=True)
@@ -97,15 +112,19 @@ MANUFACTURER_RULES = [
 ]
 
 
-def manufacturer(c: str | Column = "mfr", rules: list[MakerRule] | None = None) -> Column:
-    """Canonical manufacturer name, or the text unchanged; NULL stays NULL."""
-    mfr = _col(c)
+def manufacturer_sql(column: str = "mfr", rules: list[MakerRule] | None = None) -> str:
+    """The manufacturer rules folded into one SQL CASE expression."""
+    c = _name(column)
     rules = MANUFACTURER_RULES if rules is None else rules
-    expr = None
-    for rule in rules:
-        cond = mfr.rlike("(?i)" + rule.pattern)
-        expr = F.when(cond, F.lit(rule.name)) if expr is None else expr.when(cond, F.lit(rule.name))
-    return mfr if expr is None else expr.otherwise(mfr)
+    if not rules:
+        return c
+    whens = " ".join(f"WHEN {c} RLIKE {sql_text('(?i)' + r.pattern)} THEN {sql_text(r.name)}" for r in rules)
+    return f"CASE {whens} ELSE {c} END"
+
+
+def manufacturer(column: str = "mfr", rules: list[MakerRule] | None = None) -> Column:
+    """Canonical manufacturer name, or the text unchanged; NULL stays NULL."""
+    return F.expr(manufacturer_sql(column, rules))
 
 
 # Model-group length per normalized manufacturer. Manufacturers not listed
@@ -121,20 +140,18 @@ MODEL_GROUP_LENGTHS = {
 
 
 def model_group(
-    model: str | Column = "model",
-    mfr_norm: str | Column = "mfr_norm",
+    model: str = "model",
+    mfr_norm: str = "mfr_norm",
     lengths: dict[str, int] | None = None,
 ) -> Column:
     """First n characters of the model, n set by the normalized manufacturer."""
-    m = _col(model)
-    maker = _col(mfr_norm)
     lengths = MODEL_GROUP_LENGTHS if lengths is None else lengths
-    expr = None
-    for name, n in lengths.items():
-        cond = maker == F.lit(name)
-        value = F.substring(m, 1, n)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return F.lit(None).cast("string") if expr is None else expr
+    if not lengths:
+        return F.lit(None).cast("string")
+    whens = " ".join(
+        f"WHEN {sql_text(name)} THEN substring({_name(model)}, 1, {int(n)})" for name, n in lengths.items()
+    )
+    return F.expr(f"CASE {_name(mfr_norm)} {whens} END")
 
 
 # Registry aircraft type codes and their labels.
