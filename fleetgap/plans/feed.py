@@ -83,30 +83,27 @@ def snapshot_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Per feed day: distinct reliable addresses and registry rows they cover."""
+    """Per feed day: distinct reliable addresses and registry rows they cover.
+
+    One distinct pass over (day, address) pairs of reliable reports; a day
+    whose reliable reports carry no address keeps its row with zeros.
+    """
     t = FleetTables(spark, folder)
-    good = S.good_sightings(t.sightings).select("date", "icao")
-    pairs = good.filter(F.col("icao").isNotNull()).distinct()
+    pairs = S.good_sightings(t.sightings).select("date", "icao").distinct()
     holders = (
         t.registry.select(clean_address("mode_s_code_hex").alias("address"))
         .filter(F.col("address").isNotNull())
         .groupBy("address")
         .agg(F.count(F.lit(1)).alias("_held"))
     )
-    per_day = (
+    return (
         pairs.join(holders, pairs["icao"] == holders["address"], "left")
         .groupBy("date")
         .agg(
-            F.count(F.lit(1)).alias("addresses"),
+            F.count("icao").alias("addresses"),
             F.coalesce(F.sum("_held"), F.lit(0)).cast("bigint").alias("registry_rows_seen"),
         )
     )
-    days = good.select("date").distinct()
-    return days.join(per_day, "date", "left").select(
-        "date",
-        F.coalesce("addresses", F.lit(0)).cast("bigint").alias("addresses"),
-        F.coalesce("registry_rows_seen", F.lit(0)).cast("bigint").alias("registry_rows_seen"),
-    )
 
 
 def carrier_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
