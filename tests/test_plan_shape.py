@@ -41,3 +41,13 @@ def test_flight_history_is_reduced_before_ranking(spark, small_dir):
 def test_registry_rows_without_address_bypass_the_join(spark, small_dir):
     plan = _plan(JOBS["unseen_aircraft"](spark, small_dir))
     assert "LeftAnti" in plan and "Union" in plan
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_feed_and_flights_are_scanned_once(spark, small_dir, name):
+    df = JOBS[name](spark, small_dir)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    for table in ("sightings.parquet", "flights.parquet"):
+        scans = [line for line in final.splitlines() if "FileScan" in line and table in line]
+        assert len(scans) <= 1, f"{name} scans {table} {len(scans)} times"
