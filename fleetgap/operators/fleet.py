@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from fleetgap.functions.keys import tail_number
 from fleetgap.functions.normalize import model_family
-from fleetgap.operators.coverage import REGISTRY_KEY_COLUMNS, registry_coverage, unseen_aircraft
+from fleetgap.operators.coverage import REGISTRY_KEY_COLUMNS, registry_coverage, registry_keys, unseen_aircraft
+from fleetgap.sources.storage import fresh_dir, store_parquet
 
 
 def last_flight_by_carrier(flights: DataFrame) -> DataFrame:
@@ -179,3 +180,37 @@ def unseen_since_last_flight(
         first_day.alias("first_feed_day"),
         F.datediff(first_day, F.col("date")).alias("days_before_feed"),
     )
+
+
+def daily_fleet_sightings(registry: DataFrame, good_reports: DataFrame, flights: DataFrame) -> DataFrame:
+    """Per feed day: airline aircraft rows, how many that day saw, how many it missed.
+
+    The fleet is every registration an airline flew last (as in
+    ``airline_fleet_coverage``); it is stored once, so the flight history
+    is scanned once for both the fleet size and the address counts. Each
+    day's distinct reliable addresses are joined to those counts, so no
+    day-by-aircraft listing is built; the fleet size enters as a scalar.
+    """
+    spark = registry.sparkSession
+    fleet = store_parquet(
+        attach_operator(registry_keys(registry), latest_operator(flights)).select("mode_s_code_hex"),
+        fresh_dir(spark, "airline-fleet"),
+    )
+    holders = (
+        fleet.filter(F.col("mode_s_code_hex").isNotNull())
+        .groupBy(F.col("mode_s_code_hex").alias("_address"))
+        .agg(F.count(F.lit(1)).alias("_held"))
+    )
+    total = fleet.agg(F.count(F.lit(1))).scalar()
+    pairs = good_reports.select("date", "icao").distinct()
+    per_day = (
+        pairs.join(holders, pairs["icao"] == holders["_address"], "left")
+        .groupBy("date")
+        .agg(F.coalesce(F.sum("_held"), F.lit(0)).cast("bigint").alias("seen"))
+    )
+    return per_day.select(
+        "date",
+        total.alias("fleet"),
+        "seen",
+        (total - F.col("seen")).alias("unseen"),
+    )

@@ -177,6 +177,12 @@ def unseen_since_last_flight(spark: SparkSession, folder: str) -> DataFrame:
     return FL.unseen_since_last_flight(t.registry, _good(t), t.flights, t.sightings.select("date"))
 
 
+def daily_unseen_airline_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed day: airline aircraft, those reliably seen that day and those not."""
+    t = FleetTables(spark, folder)
+    return FL.daily_fleet_sightings(t.registry, _good(t), t.flights)
+
+
 def catalog_group_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Fixed-wing variants of the top unseen prefixes, with manufacturer and group."""
     t = FleetTables(spark, folder)
