@@ -214,3 +214,42 @@ def daily_fleet_sightings(registry: DataFrame, good_reports: DataFrame, flights:
         "seen",
         (total - F.col("seen")).alias("unseen"),
     )
+
+
+def feed_gap_days(registry: DataFrame, good_reports: DataFrame, flights: DataFrame) -> DataFrame:
+    """Airline aircraft seen at least once, with the feed days they went missing.
+
+    Per fleet row (registration and latest carrier) whose address some
+    reliable report carries: first and last day seen, days seen, and
+    ``missed_days``, the feed days between first and last on which no
+    reliable report carried it. Distinct (day, address) pairs are stored
+    once; feed days get ordinals from a window over the day list (one row
+    per feed day), so counting days in a range needs only equi-joins.
+    """
+    spark = registry.sparkSession
+    pairs = store_parquet(good_reports.select("date", "icao").distinct(), fresh_dir(spark, "day-address-pairs"))
+    days = pairs.select("date").distinct()
+    ordinals = days.withColumn("_ord", F.row_number().over(Window.orderBy("date")))
+    per_address = (
+        pairs.filter(F.col("icao").isNotNull())
+        .groupBy("icao")
+        .agg(
+            F.min("date").alias("first_day"),
+            F.max("date").alias("last_day"),
+            F.count(F.lit(1)).alias("days_seen"),
+        )
+    )
+    first = F.broadcast(ordinals.select(F.col("date").alias("_first"), F.col("_ord").alias("_first_ord")))
+    last = F.broadcast(ordinals.select(F.col("date").alias("_last"), F.col("_ord").alias("_last_ord")))
+    spans = (
+        per_address.join(first, per_address["first_day"] == first["_first"])
+        .join(last, per_address["last_day"] == last["_last"])
+        .withColumn(
+            "missed_days",
+            (F.col("_last_ord") - F.col("_first_ord") + 1 - F.col("days_seen")).cast("bigint"),
+        )
+    )
+    fleet = attach_operator(registry_keys(registry), latest_operator(flights))
+    return fleet.join(spans, fleet["mode_s_code_hex"] == spans["icao"], "inner").select(
+        "n_number", "uniquecarrier", "tailnum", "icao", "first_day", "last_day", "days_seen", "missed_days"
+    )

@@ -183,6 +183,12 @@ def daily_unseen_airline_counts(spark: SparkSession, folder: str) -> DataFrame:
     return FL.daily_fleet_sightings(t.registry, _good(t), t.flights)
 
 
+def feed_gap_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Airline aircraft seen at least once, with the feed days they went missing."""
+    t = FleetTables(spark, folder)
+    return FL.feed_gap_days(t.registry, _good(t), t.flights)
+
+
 def catalog_group_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Fixed-wing variants of the top unseen prefixes, with manufacturer and group."""
     t = FleetTables(spark, folder)

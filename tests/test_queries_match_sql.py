@@ -37,6 +37,7 @@ JOBS = {
     "coverage_by_aircraft_type": unseen.coverage_by_aircraft_type,
     "unseen_since_last_flight": unseen.unseen_since_last_flight,
     "daily_unseen_airline_counts": unseen.daily_unseen_airline_counts,
+    "feed_gap_days": unseen.feed_gap_days,
     "count_by_model_group": unseen.count_by_model_group,
     "top_model_groups": unseen.top_model_groups,
     "catalog_group_report": unseen.catalog_group_report,
