@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetgap.llm import packing, text_pieces, token_counts
+from fleetgap.llm import decontamination, packing, simhash, text_pieces, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +22,26 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     definition = text_pieces.tokenizer_file("word_bpe_49k.json")
     return packing.pack_documents(_table(spark, folder, "documents"), definition, capacity=2048, end_id=0)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and near-duplicate group: 4-word shingles, 4 bits."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, max_bits=4)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's overlap with the benchmark in runs of 13 words."""
+    found = decontamination.benchmark_overlap(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=13
+    )
+    items = F.array_sort(F.transform("items", lambda item: item.cast("string")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+        "longest_match",
+        "spans",
+    )
