@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgap.llm import decontamination, packing, simhash, text_pieces, token_counts
+from fleetgap.llm import decontamination, packing, simhash, text_pieces, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,20 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         "longest_match",
         "spans",
     )
+
+
+def _held_out(key: str = "doc_id") -> Column:
+    """One key in five, whose labels no model learns from."""
+    return F.crc32(F.col(key).cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, by a model fitted on four fifths of the labels."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.fit(docs, labels.filter(~_held_out()))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
