@@ -30,7 +30,7 @@ from fleetgap.sources.storage import fresh_dir, store_parquet
 _WORD = re.compile(f"([{LETTERS}]+)([.,;:!?]?)")
 
 # Words whose tokens a task remembers at most.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 class WordIds(dict):
