@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgap.llm import decontamination, packing, simhash, text_pieces, token_counts, toxicity
+from fleetgap.llm import decontamination, line_dedup, packing, simhash, text_pieces, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +62,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document, less the passages of 35 words or more that an earlier one has."""
+    return line_dedup.remove_repeated_passages(_table(spark, folder, "documents"), min_words=35)
