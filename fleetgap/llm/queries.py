@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgap.llm import decontamination, line_dedup, packing, simhash, text_pieces, token_counts, toxicity
+from fleetgap.llm import decontamination, line_dedup, packing, personal_data, simhash, text_pieces, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +67,23 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document, less the passages of 35 words or more that an earlier one has."""
     return line_dedup.remove_repeated_passages(_table(spark, folder, "documents"), min_words=35)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts and places of the base kinds, places of all."""
+    base = [kind.name for kind in personal_data.BASE_KINDS]
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    of_base = F.filter("spans", lambda span: span["rank"] < len(base))
+    return found.select(
+        "doc_id",
+        *map(count, base),
+        F.sha2(places(of_base), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"),
+    )
