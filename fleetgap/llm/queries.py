@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgap.llm import decontamination, line_dedup, packing, personal_data, simhash, text_pieces, token_counts, toxicity
+from fleetgap.llm import (
+    decontamination,
+    line_dedup,
+    packing,
+    personal_data,
+    simhash,
+    text_pieces,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +97,16 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(places(of_base), 256).alias("base_sha256"),
         places(F.col("spans")).alias("spans"),
     )
+
+
+URL_RULES = (
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or by the character models."""
+    return url_filter.filter_urls(_table(spark, folder, "pages"), URL_RULES)
