@@ -9,12 +9,14 @@ nearby, such as "phone", raise it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgap.llm.bind import bind
+
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string,score:double>"
 
 # Characters before a span in which context words count.
@@ -110,11 +112,10 @@ MORE_KINDS = (
 def find_spans(text: Column, kind: Kind, rank: int) -> Column:
     """The valid matches of a kind as an array of spans, in code points, ends exclusive."""
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    gaps = F.split(text, kind.pattern, -1)
+    around = F.struct(matches.alias("matches"), F.split(text, kind.pattern, -1).alias("gaps"))
 
-    def add(done: Column, i: Column) -> Column:
-        start = done["at"] + F.length(F.get(gaps, i))
-        value = F.get(matches, i)
+    def add(done: Column, between: Column, value: Column) -> Column:
+        start = done["at"] + F.length(between)
         end = start + F.length(value)
         score = F.lit(kind.score)
         if kind.context:
@@ -125,11 +126,14 @@ def find_spans(text: Column, kind: Kind, rank: int) -> Column:
         return F.struct(end.alias("at"), F.when(keep, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
     nothing = F.array().cast(f"array<{SPAN}>")
-    found = F.aggregate(
-        F.sequence(F.lit(0), F.size(matches) - 1),
-        F.struct(F.lit(0).alias("at"), nothing.alias("spans")),
-        add,
-        lambda done: done["spans"],
+    found = bind(
+        around,
+        lambda x: F.aggregate(
+            F.arrays_zip(x["gaps"], x["matches"]),
+            F.struct(F.lit(0).alias("at"), nothing.alias("spans")),
+            lambda done, pair: F.when(pair["matches"].isNull(), done).otherwise(add(done, pair["gaps"], pair["matches"])),
+            lambda done: done["spans"],
+        ),
     )
     return F.when(text.rlike(kind.pattern), found).otherwise(nothing)
 
