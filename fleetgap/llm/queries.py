@@ -15,7 +15,9 @@ from fleetgap.llm import (
     token_counts,
     toxicity,
     url_filter,
+    web_archive,
 )
+from fleetgap.sources.storage import fresh_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,3 +112,19 @@ URL_RULES = (
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by rule or by the character models."""
     return url_filter.filter_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every page in web archives and report what reading them back gives."""
+    pages = _table(spark, folder, "pages")
+    archives = fresh_dir(spark, "web-archives")
+    web_archive.write_archives(pages, archives)
+    kind = pages.schema["page_id"].dataType
+    return web_archive.read_archives(spark, archives, with_payload=False).select(
+        F.col("record_id").cast(kind).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"),
+        "valid",
+    )

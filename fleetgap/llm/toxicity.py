@@ -208,3 +208,16 @@ def score_texts(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text
 
     rows = docs.select(docs[key], docs[text])
     return rows.mapInArrow(scored, f"`{key}` {rows.schema[0].dataType.simpleString()}, score double")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores below the threshold, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index(text)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = shared.value.scorer()
+        for batch in batches:
+            yield batch.filter(pa.array([score(t) < threshold for t in batch.column(place).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
