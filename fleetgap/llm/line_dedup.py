@@ -16,11 +16,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from fleetgap.sources.storage import fresh_dir, store_parquet
 
@@ -35,16 +36,12 @@ SHORT_UNITS = 4
 _MASK = (1 << 64) - 1
 
 
-class Chunk(NamedTuple):
-    content: str
-    words: int
-    end: str
+# A chunk's content, its words, and the line feed or space that ends it.
+Chunk = tuple[str, int, str]
 
 
 def line_chunks(text: str | None) -> list[Chunk]:
     """The chunks of a text; contents and ends, joined, give it back."""
-    from xxhash import xxh64_intdigest
-
     found: list[Chunk] = []
     parts = _END.split(text or "")
     parts.append("")
@@ -54,14 +51,14 @@ def line_chunks(text: str | None) -> list[Chunk]:
         n = unit.count(" ") + 1 if unit else 0
         if n >= OWN_CHUNK_WORDS:
             if short:
-                found.append(Chunk(short[:-1], words, short[-1]))
+                found.append((short[:-1], words, short[-1]))
                 short, rolled, words = "", 0, 0
-            found.append(Chunk(unit, n, end))
+            found.append((unit, n, end))
             continue
         own = xxh64_intdigest(unit)
         words += n
         if not end or ((rolled * 31 + own & _MASK) >> 32) % SHORT_UNITS == 0:
-            found.append(Chunk(short + unit, words, end))
+            found.append((short + unit, words, end))
             short, rolled, words = "", 0, 0
         else:
             short += unit + end
@@ -69,11 +66,9 @@ def line_chunks(text: str | None) -> list[Chunk]:
     return found
 
 
-def _digest(chunk: str) -> int:
-    from xxhash import xxh64_intdigest
-
-    value = xxh64_intdigest(chunk)
-    return value - (1 << 64) if value >> 63 else value
+def _signed(digests: list[int]) -> pa.Array:
+    """Digests as Spark's numbers of 64 bits; ``& _MASK`` undoes it."""
+    return pa.array(np.array(digests, np.uint64).view(np.int64))
 
 
 def _chunk_digests(docs: DataFrame) -> DataFrame:
@@ -84,58 +79,62 @@ def _chunk_digests(docs: DataFrame) -> DataFrame:
             row: list[int] = []
             digests: list[int] = []
             for i, text in enumerate(batch.column(1).to_pylist()):
-                own = {_digest(chunk.content) for chunk in line_chunks(text) if chunk.words}
+                own = {xxh64_intdigest(content) for content, words, _ in line_chunks(text) if words}
                 row += [i] * len(own)
                 digests += own
             keys = batch.column(0).take(pa.array(row, pa.int64()))
-            yield pa.RecordBatch.from_arrays([keys, pa.array(digests, pa.int64())], ["key", "digest"])
+            yield pa.RecordBatch.from_arrays([keys, _signed(digests)], ["key", "digest"])
 
     return docs.mapInArrow(cut, f"key {docs.schema['key'].dataType.simpleString()}, digest long")
 
 
-def passages(chunks: list[Chunk], first: dict[int, object], min_words: int) -> Iterator[tuple[int, int]]:
+def passages(chunks: list[Chunk], sources: list[object], min_words: int) -> Iterator[tuple[int, int]]:
     """(start, end) of the runs of repeated chunks with ``min_words`` words or more.
 
-    A chunk at either end that has no other of the run from its own first
-    document (such as a common heading before a passage) is not part of it.
+    ``sources`` has the first document of each repeated chunk, else None. A chunk at
+    either end that has no other of the run from its own first document (such as a
+    common heading before a passage) is not part of it.
     """
-    sources = [first.get(_digest(c.content)) if c.words else None for c in chunks]
     start = 0
     while start < len(chunks):
         if sources[start] is None:
             start += 1
             continue
         stop = start
-        while stop < len(chunks) and (sources[stop] is not None or not chunks[stop].words):
+        while stop < len(chunks) and (sources[stop] is not None or not chunks[stop][1]):
             stop += 1
         a, b = start, stop
         seen = Counter(sources[a:b])
         while b - a > 1:
-            alone = [i for i in (a, b - 1) if seen[sources[i]] == 1 or not chunks[i].words]
-            if not alone:
-                break
-            end = min(alone, key=lambda i: chunks[i].words)
-            if chunks[end].words >= min_words:
+            alone = [i for i in (a, b - 1) if seen[sources[i]] == 1 or not chunks[i][1]]
+            end = min(alone, key=lambda i: chunks[i][1], default=None)
+            if end is None or chunks[end][1] >= min_words:
                 break
             a, b = (a + 1, b) if end == a else (a, b - 1)
-        if sum(c.words for c in chunks[a:b]) >= min_words:
+        if sum(words for _, words, _ in chunks[a:b]) >= min_words:
             yield a, b
         start = stop
 
 
+def sources_of(chunks: list[Chunk], first: dict[int, object]) -> list[object]:
+    """The first document of each chunk that several have, by digest; None for the others."""
+    return [first.get(xxh64_intdigest(content)) if words else None for content, words, _ in chunks]
+
+
 def without_passages(text: str, key: object, first: dict[int, object], min_words: int) -> tuple[str, int]:
     """The text without passages that other documents have first, and the words removed."""
     chunks = line_chunks(text)
-    gone: set[int] = set()
-    for a, b in passages(chunks, first, min_words):
-        gone.update(i for i in range(a, b) if first.get(_digest(chunks[i].content), key) != key)
+    sources = sources_of(chunks, first)
+    gone = {i for a, b in passages(chunks, sources, min_words) for i in range(a, b) if sources[i] not in (None, key)}
+    if not gone:
+        return text, 0
     kept: list[str] = []
-    for i, chunk in enumerate(chunks):
+    for i, (content, _, end) in enumerate(chunks):
         if i not in gone:
-            kept += [chunk.content, chunk.end]
-        elif kept and (chunk.end == "\n" or not chunk.end):
-            kept[-1] = chunk.end
-    return "".join(kept), sum(chunks[i].words for i in gone)
+            kept += [content, end]
+        elif kept and end != " ":
+            kept[-1] = end
+    return "".join(kept), sum(chunks[i][1] for i in gone)
 
 
 def remove_repeated_passages(
@@ -170,7 +169,7 @@ def remove_repeated_passages(
 
     def first_keys(column: pa.Array) -> Iterator[dict[int, object]]:
         for found in column:
-            yield {x["digest"]: x["first_key"] for x in found.as_py() or ()}
+            yield {x["digest"] & _MASK: x["first_key"] for x in found.as_py() or ()}
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,11 +177,10 @@ def remove_repeated_passages(
             for value, first in zip(batch.column(place).to_pylist(), first_keys(batch.column(-1)), strict=True):
                 if first:
                     chunks = line_chunks(value)
-                    for a, b in passages(chunks, first, min_words):
-                        found.update(dict.fromkeys(c.content for c in chunks[a:b]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(map(_digest, found), pa.int64()), pa.array(found, pa.string())], ["digest", "content"]
-            )
+                    for a, b in passages(chunks, sources_of(chunks, first), min_words):
+                        found.update(dict.fromkeys(content for content, _, _ in chunks[a:b]))
+            digests = _signed([xxh64_intdigest(content) for content in found])
+            yield pa.RecordBatch.from_arrays([digests, pa.array(found, pa.string())], ["digest", "content"])
 
     # One digest for chunks with different bytes: so rare that the list is empty or tiny.
     different = (
@@ -206,7 +204,7 @@ def remove_repeated_passages(
                 strict=True,
             ):
                 for digest in wrong:
-                    first.pop(digest, None)
+                    first.pop(digest & _MASK, None)
                 found.append(without_passages(value, own, first, min_words) if first and value else (value, 0))
             columns[place] = pa.array([t for t, _ in found], columns[place].type)
             yield pa.RecordBatch.from_arrays([*columns, pa.array([n for _, n in found], pa.int64())], schema.names)
