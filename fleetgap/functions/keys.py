@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A usable transponder address: six hex digits, either case, no padding.
-ICAO_PATTERN = "^[0-9A-Fa-f]{6}$"
+ICAO_PATTERN = r"^[0-9A-Fa-f]{6}\z"
 # A registry address after trimming: six upper-case hex digits.
-REGISTRY_ADDRESS_PATTERN = "^[0-9A-F]{6}$"
+REGISTRY_ADDRESS_PATTERN = r"^[0-9A-F]{6}\z"
 
 
 def _col(c: str | Column) -> Column:

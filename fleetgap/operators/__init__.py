@@ -9,5 +9,6 @@
 * ``quality``: registry, feed and flight-history profiles
 * ``snapshots``: raw feed responses, flattening and consistency checks
 * ``approx``: sketch estimates and a hash-sampled match rate
-* ``identity``: airframe identity groups by label propagation
+* ``components``: connected components of links between nodes
+* ``identity``: airframe identity groups
 """

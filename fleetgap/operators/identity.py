@@ -2,20 +2,8 @@
 
 A transponder address belongs to an airframe, so numbers (current or
 cancelled) that ever carried the same address likely describe one airframe
-history. Groups are the connected components of the bipartite graph
-number -- address, found by iterative minimum-label propagation on
-DataFrames:
-
-* every number starts labelled with itself;
-* each round gives every address the smallest label of its numbers, then
-  every number the smallest label of its addresses (plus its own);
-* a pointer-jumping step replaces a label by the label of that label, which
-  shortens long chains to a logarithmic number of rounds.
-
-Labels only decrease and always name a number of the same component, so at
-the fixpoint every number carries the smallest number of its component.
-Each round's labels are written to the shared folder and read back, cutting
-lineage so a lost executor recomputes one round, not the whole history.
+history. Groups are the connected components of the links between each number
+and the smallest number with the same address.
 """
 
 from __future__ import annotations
@@ -24,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgap.functions.keys import clean_address
-from fleetgap.sources.storage import fresh_dir, store_parquet
+from fleetgap.operators.components import connected_components
 
 
 def registration_edges(*tables: DataFrame) -> DataFrame:
@@ -47,86 +35,16 @@ def registration_numbers(*tables: DataFrame) -> DataFrame:
     return numbers.filter(F.col("number").isNotNull()).distinct()
 
 
-def connected_numbers(
-    numbers: DataFrame, edges: DataFrame, max_rounds: int = 64, work_dir: str | None = None
-) -> DataFrame:
-    """(number, group_id): the smallest number of each connected group.
-
-    Each round's labels are written once to ``work_dir`` (by default a new
-    folder under the shared checkpoint folder) with a flag telling whether
-    the label moved; the loop stops when no label moved.
-    """
-    spark = numbers.sparkSession
-    work_dir = work_dir or fresh_dir(spark, "identity-groups")
-    edges = store_parquet(edges.select("number", "address"), f"{work_dir}/edges")
-    labels = store_parquet(
-        numbers.select("number", F.col("number").alias("label")), f"{work_dir}/round-0"
-    )
-    for round_no in range(1, max_rounds + 1):
-        by_address = (
-            edges.join(labels, "number")
-            .groupBy("address")
-            .agg(F.min("label").alias("label"))
-        )
-        from_addresses = (
-            edges.join(by_address, "address")
-            .groupBy("number")
-            .agg(F.min("label").alias("candidate"))
-        )
-        stepped = labels.join(from_addresses, "number", "left").select(
-            "number",
-            F.col("label").alias("_old"),
-            F.least(F.col("label"), F.coalesce(F.col("candidate"), F.col("label"))).alias("label"),
-        )
-        parents = labels.select(F.col("number").alias("_p"), F.col("label").alias("_pl"))
-        jumped = stepped.join(parents, stepped["label"] == parents["_p"], "left").select(
-            "number",
-            F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"),
-            "_old",
-        )
-        stored = store_parquet(
-            jumped.select("number", "label", (F.col("label") < F.col("_old")).alias("moved")),
-            f"{work_dir}/round-{round_no}",
-        )
-        labels = stored.select("number", "label")
-        if stored.filter(F.col("moved")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
-    return labels.select(F.col("number").alias("n_number"), F.col("label").alias("group_id"))
-
-
-def linked_edges(edges: DataFrame) -> DataFrame:
-    """Edges on addresses that two or more distinct numbers carry.
-
-    Only these can join numbers into a group; every other number is a
-    group of its own and needs no propagation rounds.
-    """
-    shared = (
-        edges.groupBy("address")
-        .agg(F.count(F.lit(1)).alias("_numbers"))
-        .filter(F.col("_numbers") >= 2)
-        .select(F.col("address").alias("_shared"))
+def connected_numbers(numbers: DataFrame, edges: DataFrame) -> DataFrame:
+    """(n_number, group_id): the smallest number of each connected group."""
+    first = edges.groupBy("address").agg(F.min("number").alias("first"))
+    groups = connected_components(edges.join(first, "address").select("number", "first"))
+    return numbers.join(groups, numbers["number"] == groups["node"], "left").select(
+        F.col("number").alias("n_number"), F.coalesce("label", "number").alias("group_id")
     )
-    return edges.join(shared, edges["address"] == shared["_shared"], "left_semi")
 
 
 def airframe_identity_groups(registry: DataFrame, deregistered: DataFrame) -> DataFrame:
-    """Each trimmed number of both tables with its airframe group id.
-
-    Propagation runs on the linked part of the graph only; the result is
-    joined back to every number, unlinked numbers keeping themselves.
-    """
+    """Each trimmed number of both tables with its airframe group id."""
     numbers = registration_numbers(registry, deregistered)
-    spark = numbers.sparkSession
-    work_dir = fresh_dir(spark, "identity-groups")
-    linked = store_parquet(
-        linked_edges(registration_edges(registry, deregistered)), f"{work_dir}/linked-edges"
-    )
-    groups = connected_numbers(
-        linked.select("number").distinct(), linked, work_dir=f"{work_dir}/rounds"
-    )
-    return numbers.join(groups, numbers["number"] == groups["n_number"], "left").select(
-        F.col("number").alias("n_number"),
-        F.coalesce(F.col("group_id"), F.col("number")).alias("group_id"),
-    )
+    return connected_numbers(numbers, registration_edges(registry, deregistered))

@@ -54,7 +54,7 @@ def registry_quality_profile(registry: DataFrame, catalog: DataFrame) -> DataFra
             "invalid_address"
         ),
         F.sum(_flag(F.col("mfr_mdl_code").isNull())).alias("null_code"),
-        F.sum(_flag(~F.coalesce(F.col("type_aircraft").rlike("^[1-9]$"), F.lit(False)))).alias(
+        F.sum(_flag(~F.coalesce(F.col("type_aircraft").isin(*"123456789"), F.lit(False)))).alias(
             "other_type"
         ),
     )

@@ -30,11 +30,6 @@ from fleetgap.functions.keys import icao_problem, is_valid_icao, right_trimmed_a
 from fleetgap.operators.coverage import unseen_aircraft
 from fleetgap.operators.sightings import good_sightings
 
-# Rows may arrive up to four days after their event day; a day's window
-# closes one day after it starts, so state is kept five days past the
-# newest event time seen.
-REPORTS_PER_DAY_LATENESS = "5 days"
-
 
 @dataclass
 class StreamRun:
@@ -167,12 +162,13 @@ def stream_reports_per_day(reports: DataFrame, run: StreamRun) -> StreamingQuery
     """Count reliable reports per event day of their position time.
 
     Each micro-batch writes the updated day counters to a folder named
-    after the batch; ``reports_per_day`` keeps, per day, the latest counter.
+    after the batch; ``reports_per_day`` keeps, per day, the latest counter. There
+    is no watermark: the state is one counter per day, and one report with a time
+    in the future must not make the reports of other days late.
     """
     counted = (
         good_sightings(reports)
         .withColumn("_event", event_instant("pos_time"))
-        .withWatermark("_event", REPORTS_PER_DAY_LATENESS)
         .groupBy(F.window("_event", "1 day"))
         .agg(F.count(F.lit(1)).alias("reports"))
         .select(
