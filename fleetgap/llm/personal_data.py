@@ -94,7 +94,7 @@ MORE_KINDS = (
     ),
     Kind(
         "local_phone",
-        r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
+        r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9]|[.-][0-9])",
         lambda value: F.lit(True),
         score=0.3,
         context=r"(?i)\b(?:phone|tel|telephone|mobile|cell|fax|call|telefon|téléphone|teléfono)\b",
