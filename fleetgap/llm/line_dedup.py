@@ -150,7 +150,9 @@ def remove_repeated_passages(
     have stays. So does one that only rows without a key have. NULL texts stay
     NULL. Column names that begin with two underscores are reserved.
     """
+    spark = docs.sparkSession
     digests = _chunk_digests(docs.select(docs[key].alias("key"), docs[text].alias("text")))
+    digests = store_parquet(digests, fresh_dir(spark, "chunk-digests"))
     repeated = (
         digests.groupBy("digest")
         .agg(F.count("*").alias("rows"), F.min("key").alias("first_key"))
@@ -162,7 +164,7 @@ def remove_repeated_passages(
         .groupBy(F.col("key").alias("__key"))
         .agg(F.collect_list(F.struct("digest", "first_key")).alias("__repeated"))
     )
-    by_row = store_parquet(by_row, fresh_dir(docs.sparkSession, "repeated-chunks"))
+    by_row = store_parquet(by_row, fresh_dir(spark, "repeated-chunks"))
     docs = docs.drop("removed_words")
     key_place, place = docs.columns.index(key), docs.columns.index(text)
     joined = docs.join(by_row, docs[key].eqNullSafe(F.col("__key")), "left").drop("__key")
