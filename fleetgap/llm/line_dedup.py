@@ -72,20 +72,28 @@ def _signed(digests: list[int]) -> pa.Array:
 
 
 def _chunk_digests(docs: DataFrame) -> DataFrame:
-    """(key, digest) of each distinct chunk with words of each row of (key, text)."""
+    """(key, digest, words) of each distinct chunk of each row, its words summed over the row."""
+
+    names = ["key", "digest", "words"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row: list[int] = []
             digests: list[int] = []
+            counts: list[int] = []
             for i, text in enumerate(batch.column(1).to_pylist()):
-                own = {xxh64_intdigest(content) for content, words, _ in line_chunks(text) if words}
+                own: dict[int, int] = {}
+                for content, words, _ in line_chunks(text):
+                    if words:
+                        digest = xxh64_intdigest(content)
+                        own[digest] = own.get(digest, 0) + words
                 row += [i] * len(own)
                 digests += own
+                counts += own.values()
             keys = batch.column(0).take(pa.array(row, pa.int64()))
-            yield pa.RecordBatch.from_arrays([keys, _signed(digests)], ["key", "digest"])
+            yield pa.RecordBatch.from_arrays([keys, _signed(digests), pa.array(counts, pa.int64())], names)
 
-    return docs.mapInArrow(cut, f"key {docs.schema['key'].dataType.simpleString()}, digest long")
+    return docs.mapInArrow(cut, f"key {docs.schema['key'].dataType.simpleString()}, digest long, words long")
 
 
 def passages(chunks: list[Chunk], sources: list[object], min_words: int) -> Iterator[tuple[int, int]]:
@@ -162,7 +170,9 @@ def remove_repeated_passages(
     by_row = (
         digests.join(repeated, "digest")
         .groupBy(F.col("key").alias("__key"))
-        .agg(F.collect_list(F.struct("digest", "first_key")).alias("__repeated"))
+        .agg(F.collect_list(F.struct("digest", "first_key")).alias("__repeated"), F.sum("words").alias("words"))
+        .filter(F.col("words") >= min_words)  # no passage is longer than all repeated chunks together
+        .drop("words")
     )
     by_row = store_parquet(by_row, fresh_dir(spark, "repeated-chunks"))
     docs = docs.drop("removed_words")
