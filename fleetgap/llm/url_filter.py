@@ -113,11 +113,12 @@ def _threshold(scores: DataFrame) -> float:
     allowed, blocked = sum(b.allow for b in bins), sum(b.block for b in bins)
     if not allowed or not blocked:
         return 0.0
-    best, at, right = -1.0, 0.0, 1.0
-    for b in bins:  # the score of a bin's lower edge: blocked ones below it are right
+    best, at, right, below = -1.0, 0.0, 1.0, bins[0].bin - 1
+    for b in bins:  # halfway to the next lower bin with addresses: blocked ones below are right
         if right > best:
-            best, at = right, (b.bin - 0.5) * step
+            best, at = right, (b.bin + below) / 2 * step
         right += b.block / blocked - b.allow / allowed
+        below = b.bin
     return at
 
 
