@@ -10,7 +10,7 @@ fleet AS (
   WHERE s2.uniquecarrier IS NOT NULL
 ),
 pairs AS (SELECT DISTINCT date, icao FROM sightings WHERE bad = false),
-days AS (SELECT date, row_number() OVER (ORDER BY date) AS ord FROM (SELECT DISTINCT date FROM pairs)),
+days AS (SELECT date, row_number() OVER (ORDER BY date) AS ord FROM (SELECT DISTINCT date FROM sightings)),
 per_address AS (
   SELECT icao, min(date) AS first_day, max(date) AS last_day, count(*) AS days_seen
   FROM pairs WHERE icao IS NOT NULL GROUP BY icao

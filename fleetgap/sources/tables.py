@@ -7,7 +7,10 @@ Parquet scan and runs no schema-discovery job over the files.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgap.schemas import FLIGHT_SCHEMA, TABLE_SCHEMAS
 
@@ -20,8 +23,26 @@ TABLE_NAMES = [
     "feed_snapshots",
     "flights",
     "receiver_log",
+    "carrier_designators",
 ]
 
+# Tables with one part per feed day, named by the column ``date``.
+FEED_TABLES = ("sightings", "feed_snapshots")
+
+
+@dataclass(frozen=True)
+class Source:
+    """Where jobs find their tables, if not simply in a folder.
+
+    With ``database`` they are read from the session's catalog by name, else from
+    Parquet in ``folder``. ``days`` limits the feed to these days; where it is
+    stored by day, the others are not read.
+    """
+
+    folder: str = ""
+    database: str | None = None
+    days: tuple[str, ...] | None = None
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -43,14 +64,21 @@ def read_flights(spark: SparkSession, path: str) -> DataFrame:
 
 
 class FleetTables:
-    """Lazy access to the stored tables of one folder, by attribute name."""
+    """Lazy access to the stored tables of a folder or other source, by attribute name."""
 
-    def __init__(self, spark: SparkSession, folder: str, declared: bool = True):
+    def __init__(self, spark: SparkSession, source: str | Source, declared: bool = True):
         self.spark = spark
-        self.folder = folder
+        self.source = Source(source) if isinstance(source, str) else source
         self.declared = declared
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_NAMES:
-            return read_table(self.spark, self.folder, name, self.declared)
-        raise AttributeError(name)
+        if name not in TABLE_NAMES:
+            raise AttributeError(name)
+        source = self.source
+        if source.database:
+            table = self.spark.table(f"{source.database}.{name}")
+        else:
+            table = read_table(self.spark, source.folder, name, self.declared)
+        if source.days is not None and name in FEED_TABLES:
+            table = table.filter(F.col("date").isin(list(source.days)))
+        return table

@@ -10,7 +10,7 @@ from collections import Counter
 
 TABLES = [
     "registry", "deregistered", "aircraft_catalog", "carriers", "sightings",
-    "feed_snapshots", "flights", "receiver_log",
+    "feed_snapshots", "flights", "receiver_log", "carrier_designators",
 ]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from fleetgap.plans import catalog_rules, feed, query_sql, steps, unseen
+from fleetgap.plans import catalog_rules, evidence, feed, query_sql, steps, unseen
 
 JOBS = {
     # stage results
@@ -68,6 +68,13 @@ JOBS = {
     "feed_quality_by_operator": feed.feed_quality_by_operator,
     "coverage_by_registrant_state": feed.coverage_by_registrant_state,
     "receiver_coverage_gap": feed.receiver_coverage_gap,
+    # evidence behind the reports
+    "reports_per_hour_profile": evidence.reports_per_hour_profile,
+    "consolidate_airframes": evidence.consolidate_airframes,
+    "check_operator_codes": evidence.check_operator_codes,
+    "explain_unseen_aircraft": evidence.explain_unseen_aircraft,
+    "operator_periods": evidence.operator_periods,
+    "match_flights_to_registrations": evidence.match_flights_to_registrations,
     # single steps
     "read_flights": steps.read_flights,
     "good_sightings": steps.good_sightings,
