@@ -46,15 +46,17 @@ def catalog_by_prefix(catalog: DataFrame, prefixes: list[str] | DataFrame | None
     """Code, manufacturer, model and short_code of variants under given prefixes.
 
     A list of prefixes becomes an OR of starts-with tests, which the Parquet
-    scan can use to skip data; a frame of prefixes (a bounded top-k list)
-    is broadcast and semi-joined; ``None`` lists the whole catalog.
+    scan can use to skip data. A frame of prefixes (a top-k list, so of a known
+    size) is gathered into one array; its prefixes may be shorter than five
+    characters. ``None`` lists the whole catalog.
     """
     listed = catalog.select("code", "mfr", "model", code_prefix("code").alias("short_code"))
     if prefixes is None:
         return listed
     if isinstance(prefixes, DataFrame):
-        top = F.broadcast(prefixes.select(F.col("short_code").alias("_top")))
-        return listed.join(top, listed["short_code"] == top["_top"], "left_semi")
+        top = prefixes.agg(F.collect_list("short_code")).scalar()
+        beginnings = F.array(*(F.substring("code", 1, n) for n in range(6)))
+        return listed.filter(F.arrays_overlap(beginnings, top))
     cond = F.lit(False)
     for p in prefixes:
         if len(p) != 5:
@@ -66,14 +68,14 @@ def catalog_by_prefix(catalog: DataFrame, prefixes: list[str] | DataFrame | None
 def catalog_in_prefixes(catalog: DataFrame, top: DataFrame) -> DataFrame:
     """Catalog rows whose prefix is in another (bounded) prefix table."""
     prefixed = catalog.withColumn("short_code", code_prefix("code"))
-    chosen = F.broadcast(top.select(F.col("short_code").alias("_top")))
+    chosen = top.select(F.col("short_code").alias("_top"))
     return prefixed.join(chosen, prefixed["short_code"] == chosen["_top"], "left_semi")
 
 
 def merge_prefixes(models: DataFrame, top: DataFrame) -> DataFrame:
     """Join catalog rows to the prefix table, keeping both sides' columns."""
     prefixed = models.withColumn("short_code", code_prefix("code"))
-    return prefixed.join(F.broadcast(top), "short_code", "inner")
+    return prefixed.join(top, "short_code", "inner")
 
 
 def group_report_rows(catalog: DataFrame, top: DataFrame) -> DataFrame:

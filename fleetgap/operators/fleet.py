@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgap.functions.keys import tail_number
+from fleetgap.functions.keys import is_good_report, tail_number
 from fleetgap.functions.normalize import model_family
 from fleetgap.operators.coverage import REGISTRY_KEY_COLUMNS, registry_coverage, registry_keys, unseen_aircraft
 from fleetgap.sources.storage import fresh_dir, store_parquet
@@ -216,18 +216,19 @@ def daily_fleet_sightings(registry: DataFrame, good_reports: DataFrame, flights:
     )
 
 
-def feed_gap_days(registry: DataFrame, good_reports: DataFrame, flights: DataFrame) -> DataFrame:
+def feed_gap_days(registry: DataFrame, sightings: DataFrame, flights: DataFrame) -> DataFrame:
     """Airline aircraft seen at least once, with the feed days they went missing.
 
     Per fleet row (registration and latest carrier) whose address some
     reliable report carries: first and last day seen, days seen, and
     ``missed_days``, the feed days between first and last on which no
-    reliable report carried it. Distinct (day, address) pairs are stored
-    once; feed days get ordinals from a window over the day list (one row
+    reliable report carried it, be it that all reports of the day are flagged.
+    Distinct (day, address) pairs are stored once; feed days get ordinals from a window over the day list (one row
     per feed day), so counting days in a range needs only equi-joins.
     """
     spark = registry.sparkSession
-    pairs = store_parquet(good_reports.select("date", "icao").distinct(), fresh_dir(spark, "day-address-pairs"))
+    reliable = F.when(is_good_report("bad"), F.col("icao")).alias("icao")
+    pairs = store_parquet(sightings.select("date", reliable).distinct(), fresh_dir(spark, "day-address-pairs"))
     days = pairs.select("date").distinct()
     ordinals = days.withColumn("_ord", F.row_number().over(Window.orderBy("date")))
     per_address = (
@@ -239,8 +240,8 @@ def feed_gap_days(registry: DataFrame, good_reports: DataFrame, flights: DataFra
             F.count(F.lit(1)).alias("days_seen"),
         )
     )
-    first = F.broadcast(ordinals.select(F.col("date").alias("_first"), F.col("_ord").alias("_first_ord")))
-    last = F.broadcast(ordinals.select(F.col("date").alias("_last"), F.col("_ord").alias("_last_ord")))
+    first = ordinals.select(F.col("date").alias("_first"), F.col("_ord").alias("_first_ord"))
+    last = ordinals.select(F.col("date").alias("_last"), F.col("_ord").alias("_last_ord"))
     spans = (
         per_address.join(first, per_address["first_day"] == first["_first"])
         .join(last, per_address["last_day"] == last["_last"])

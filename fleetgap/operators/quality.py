@@ -1,9 +1,8 @@
 """Data-quality profiles of the registry, the feed and the flight history.
 
 Every defect here silently changes a report: a lost key makes an aircraft
-look unseen, a blank tail drops it. Profiles aggregate before any join, and
-repeated-row counts come from one grouping over whole rows, whose map-side
-combine already merges exact repeats.
+look unseen, a blank tail drops it. Repeated rows are counted by digests of
+128 bits, so that no whole rows are shuffled.
 """
 
 from __future__ import annotations
@@ -23,24 +22,37 @@ def _weighted(cond: Column, weight: str = "_n") -> Column:
     return F.sum(F.when(cond, F.col(weight)).otherwise(0)).cast("bigint")
 
 
+def _count_if(condition: Column) -> Column:
+    return F.count(F.when(condition, 1))
+
+
+def _repeats(df: DataFrame) -> Column:
+    """Rows less the distinct ones among them, NULL being equal to NULL only.
+
+    A hash skips NULLs, so whether a value is NULL is hashed beside it. Two hashes
+    with different starts make 128 bits: equal digests of different rows are not
+    to be expected at any number of rows.
+    """
+    values = [part for c in df.columns for part in (F.col(c), F.col(c).isNull())]
+    return F.count("*") - F.count_distinct(*(F.xxhash64(F.lit(start), *values) for start in (1, 2)))
+
+
 def feed_quality_by_day(sightings: DataFrame) -> DataFrame:
     """Per feed day: volume, flags, unusable and lower-case addresses, late and repeated rows.
 
     Late rows carry a position time before midnight (wall clock) of their
-    feed day. Rows are first grouped whole, so each distinct row is profiled
-    once with its multiplicity.
+    feed day.
     """
-    rows = sightings.groupBy(*sightings.columns).agg(F.count(F.lit(1)).alias("_n"))
     valid = is_valid_icao("icao")
     day_start = F.expr("try_cast(date AS DATE)").cast("timestamp_ntz")
-    return rows.groupBy("date").agg(
-        F.sum("_n").cast("bigint").alias("reports"),
-        _weighted(F.col("bad") == F.lit(True)).alias("bad_true"),
-        _weighted(F.col("bad").isNull()).alias("bad_null"),
-        _weighted(~valid).alias("invalid_icao"),
-        _weighted(valid & F.col("icao").rlike("[a-f]")).alias("lower_icao"),
-        _weighted(F.col("pos_time") < day_start).alias("late"),
-        F.sum(F.col("_n") - 1).cast("bigint").alias("repeats"),
+    return sightings.groupBy("date").agg(
+        F.count("*").alias("reports"),
+        _count_if(F.col("bad") == F.lit(True)).alias("bad_true"),
+        _count_if(F.col("bad").isNull()).alias("bad_null"),
+        _count_if(~valid).alias("invalid_icao"),
+        _count_if(valid & F.col("icao").rlike("[a-f]")).alias("lower_icao"),
+        _count_if(F.col("pos_time") < day_start).alias("late"),
+        _repeats(sightings).alias("repeats"),
     )
 
 
@@ -87,17 +99,14 @@ def registry_quality_profile(registry: DataFrame, catalog: DataFrame) -> DataFra
 
 def flight_quality_profile(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     """Per calendar year: missing or unusable tails, missing or unknown carriers, repeats."""
-    rows = flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("_n"))
     codes = carriers.select(F.col("unique_carrier").alias("_code")).distinct()
-    marked = rows.join(codes, rows["uniquecarrier"] == codes["_code"], "left")
+    marked = flights.join(codes, flights["uniquecarrier"] == codes["_code"], "left")
     tail = F.col("tailnum")
     return marked.groupBy(F.year("flightdate").alias("year")).agg(
-        F.sum("_n").cast("bigint").alias("rows"),
-        _weighted(tail.isNull()).alias("null_tail"),
-        _weighted(tail.isNotNull() & ~tail.rlike("^N[0-9]")).alias("unusable_tail"),
-        _weighted(F.col("uniquecarrier").isNull()).alias("null_carrier"),
-        _weighted(F.col("uniquecarrier").isNotNull() & F.col("_code").isNull()).alias(
-            "unknown_carrier"
-        ),
-        F.sum(F.col("_n") - 1).cast("bigint").alias("repeats"),
+        F.count("*").alias("rows"),
+        _count_if(tail.isNull()).alias("null_tail"),
+        _count_if(~tail.rlike("^N[0-9]")).alias("unusable_tail"),
+        _count_if(F.col("uniquecarrier").isNull()).alias("null_carrier"),
+        _count_if(F.col("uniquecarrier").isNotNull() & F.col("_code").isNull()).alias("unknown_carrier"),
+        _repeats(flights).alias("repeats"),
     )

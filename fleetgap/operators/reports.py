@@ -47,12 +47,12 @@ def top_non_null(counts: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def semi_join_on(df: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose key is among the (bounded, broadcast) chosen keys.
+    """Rows of ``df`` whose key is among the chosen keys.
 
     The null-safe comparison keeps Spark from inferring a NOT NULL filter
     on ``df``, which would make its plan differ from other uses of it.
     """
-    picked = F.broadcast(chosen.select(F.col(key).alias("_chosen")))
+    picked = chosen.select(F.col(key).alias("_chosen"))
     return df.join(picked, df[key].eqNullSafe(picked["_chosen"]), "left_semi")
 
 
@@ -64,7 +64,6 @@ def top_models(model_counts: DataFrame, k: int = 3) -> DataFrame:
 def filter_models(fleet: DataFrame, models: list[str] | DataFrame) -> DataFrame:
     """Keep the named model families (a list, or a frame with a model column)."""
     if isinstance(models, DataFrame):
-        # A top-k frame holds at most k rows, so broadcasting it is bounded.
         return semi_join_on(fleet, models.filter(F.col("model").isNotNull()), "model")
     return fleet.filter(F.col("model").isin(list(models)))
 

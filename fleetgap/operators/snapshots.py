@@ -21,8 +21,15 @@ def epoch_millis_to_wall_clock(c: Column) -> Column:
 
 
 def is_json_object(c: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
+    """True when the whole text is one JSON object.
+
+    It is parsed as the first of two list elements: parsers stop at the end of a
+    value, so by itself an object followed by other text would pass.
+    """
+    listed = F.concat(F.lit("["), c, F.lit(",{}]"))
+    parsed = F.from_json(listed, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    both = F.array(F.lit(True), F.lit(True))
+    return F.coalesce(F.transform(parsed, lambda e: e.isNotNull()) == both, F.lit(False))
 
 
 def _entries(snapshots: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ caller names one. Each job returns what it stored, read back from storage,
 so the returned frame depends on the written files rather than on the scans
 that produced them, and rerunning a job never appends twice:
 
-* per-day jobs overwrite exactly one day's partition (dynamic overwrite);
+* per-day jobs replace the whole folder of one day and no other;
 * the last-seen table is rewritten as a new version per merged day, and a
   day counts as merged only once its version is committed, so a restart
   resumes at the first unmerged day;
@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from fleetgap.functions.keys import icao_problem, is_valid_icao
 from fleetgap.operators import fleet as FL
@@ -27,7 +26,7 @@ from fleetgap.operators.snapshots import sorted_entries
 from fleetgap.schemas import SIGHTING_COLUMNS, SIGHTING_TABLE_SCHEMA
 from fleetgap.sources import csv as CSV
 from fleetgap.sources.catalog_tables import external_table, snapshot_database, snapshot_table
-from fleetgap.sources.storage import fresh_dir, store_parquet
+from fleetgap.sources.storage import fresh_dir, read_status, read_stored, store_parquet
 from fleetgap.sources.tables import FleetTables
 
 
@@ -99,27 +98,26 @@ def _feed_days(sightings: DataFrame) -> list[str]:
 def ingest_sighting_day(sightings: DataFrame, day: str, dst: str) -> None:
     """Validate one feed day and store it, replacing that day only.
 
-    One scan and one write per day: rows land under ``dst/status=valid`` or
-    ``dst/status=quarantine`` (with the reason), partitioned by date and
-    written with dynamic partition overwrite, so a rerun of the day
-    replaces exactly its own partitions and nothing else.
+    Rows land under ``dst/date=<day>``, in ``status=valid`` or (with the reason)
+    ``status=quarantine``. A rerun replaces the day's folder as a whole, so no old
+    quarantine stays behind when a corrected day has none.
     """
-    rows = sightings.filter(F.col("date") == F.lit(day)).select(*SIGHTING_COLUMNS)
+    rows = sightings.filter(F.col("date") == F.lit(day)).select(*SIGHTING_COLUMNS).drop("date")
     problem = icao_problem("icao")
     marked = rows.withColumn("reason", problem).withColumn(
         "status", F.when(is_valid_icao("icao"), F.lit("valid")).otherwise(F.lit("quarantine"))
     )
     (
         marked.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("status", "date")
-        .parquet(dst)
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("status")
+        .parquet(f"{dst}/date={day}")
     )
 
 
 def stored_valid_sightings(spark: SparkSession, dst: str) -> DataFrame:
     """The valid reports stored by ``ingest_sighting_day``, unchanged."""
-    return spark.read.schema(SIGHTING_TABLE_SCHEMA).parquet(f"{dst}/status=valid")
+    return read_status(spark, dst, SIGHTING_TABLE_SCHEMA, "valid")
 
 
 def stored_quarantine(spark: SparkSession, dst: str) -> DataFrame:
@@ -128,12 +126,20 @@ def stored_quarantine(spark: SparkSession, dst: str) -> DataFrame:
         SIGHTING_TABLE_SCHEMA.fields[:-1]
         + [T.StructField("reason", T.StringType(), True), SIGHTING_TABLE_SCHEMA.fields[-1]]
     )
-    return spark.read.schema(schema).parquet(f"{dst}/status=quarantine")
+    return read_status(spark, dst, schema, "quarantine")
+
+
+def _by_day(sightings: DataFrame, *columns: str) -> DataFrame:
+    """The feed stored once in day folders, so that work on one day reads that day only."""
+    spark, path = sightings.sparkSession, fresh_dir(sightings.sparkSession, "feed-by-day")
+    chosen = sightings.select(*columns, "date")
+    chosen.write.partitionBy("date").parquet(path)
+    return read_stored(spark, path, chosen.schema)
 
 
 def ingest_daily_sightings(spark: SparkSession, folder: str, dst: str | None = None) -> DataFrame:
     """Validate and store the feed one day at a time; returns the stored valid rows."""
-    sightings = FleetTables(spark, folder).sightings
+    sightings = _by_day(FleetTables(spark, folder).sightings, *SIGHTING_COLUMNS[:-1])
     dst = dst or fresh_dir(spark, "daily-sightings")
     for day in _feed_days(sightings):
         ingest_sighting_day(sightings, day, dst)
@@ -144,10 +150,8 @@ _LAST_SEEN_COLUMNS = ["icao", "first_date", "last_date", "days_seen", "reports"]
 
 
 def _merged_days(spark: SparkSession, state_dir: str) -> list[str]:
-    try:
-        log = spark.read.schema("merged int, day string").parquet(f"{state_dir}/merged")
-    except AnalysisException:
-        return []
+    schema = T.StructType().add("merged", T.IntegerType()).add("day", T.StringType())
+    log = read_stored(spark, f"{state_dir}/merged", schema)
     return sorted(r["day"] for r in log.select("day").distinct().collect())
 
 
@@ -207,7 +211,7 @@ def last_seen_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def daily_last_seen_upsert(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """First and last reliable sighting of each address, merged day by day."""
-    sightings = FleetTables(spark, folder).sightings
+    sightings = _by_day(FleetTables(spark, folder).sightings, "icao", "bad")
     state_dir = state_dir or fresh_dir(spark, "last-seen")
     for day in _feed_days(sightings):
         merge_last_seen_day(spark, sightings, day, state_dir)
@@ -247,7 +251,7 @@ def flatten_feed_snapshots(spark: SparkSession, folder: str, dst: str | None = N
 
 def flattened_reports(spark: SparkSession, dst: str) -> DataFrame:
     """The parsed reports stored by ``flatten_feed_snapshots``."""
-    return spark.read.schema(FLAT_REPORT_SCHEMA).parquet(f"{dst}/status=report").select(*_FLAT_COLUMNS)
+    return read_status(spark, dst, FLAT_REPORT_SCHEMA, "report").select(*_FLAT_COLUMNS)
 
 
 def quarantined_feed_entries(spark: SparkSession, dst: str) -> DataFrame:
@@ -260,7 +264,7 @@ def quarantined_feed_entries(spark: SparkSession, dst: str) -> DataFrame:
             T.StructField("date", T.StringType(), True),
         ]
     )
-    return spark.read.schema(schema).parquet(f"{dst}/status=quarantine").select("date", "stm", "raw", "reason")
+    return read_status(spark, dst, schema, "quarantine").select("date", "stm", "raw", "reason")
 
 
 def _report_schema(*keys: str) -> T.StructType:

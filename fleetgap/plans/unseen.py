@@ -186,7 +186,7 @@ def daily_unseen_airline_counts(spark: SparkSession, folder: str) -> DataFrame:
 def feed_gap_days(spark: SparkSession, folder: str) -> DataFrame:
     """Airline aircraft seen at least once, with the feed days they went missing."""
     t = FleetTables(spark, folder)
-    return FL.feed_gap_days(t.registry, _good(t), t.flights)
+    return FL.feed_gap_days(t.registry, t.sightings, t.flights)
 
 
 def catalog_group_rows(spark: SparkSession, folder: str) -> DataFrame:

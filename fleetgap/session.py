@@ -27,11 +27,19 @@ CLUSTER_SETTINGS = {
 }
 
 
+# Jobs read a few columns and combine rows by key before they shuffle: of the input's
+# bytes, about one in so many is shuffled.
+INPUT_PER_SHUFFLED = 100
+
+
 def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> int:
-    """Initial shuffle partitions so that a full-width shuffle of the input
-    gives partitions of about ``partition_bytes``; adaptive execution then
-    coalesces the smaller shuffles."""
-    return max(200, -(-input_bytes // partition_bytes))
+    """Initial shuffle partitions of about ``partition_bytes`` for what is shuffled of the input.
+
+    Sized by the whole input, large feeds would give every small shuffle more
+    partitions than Spark's driver can keep track of. Adaptive execution merges small
+    partitions and splits those of skewed joins.
+    """
+    return max(200, -(-input_bytes // INPUT_PER_SHUFFLED // partition_bytes))
 
 
 def cluster_session(app_name: str, input_bytes: int | None = None) -> SparkSession:

@@ -7,14 +7,15 @@ may end lines with CRLF. Every reader takes an explicit all-text schema, so
 codes keep their leading zeros and no inference pass runs over the data.
 
 Files this library writes for hand-off use one round-trip dialect: RFC 4180
-double quotes (doubled inside values), ``\\N`` for NULL, and no trimming, so a
-value read back equals the value written, padding, empty strings and NULLs
-included. The text ``\\N`` itself is reserved for NULL in that dialect.
+double quotes (doubled inside values), ``\\N`` for NULL, and no trimming. Inside
+values, backslash, line feed and carriage return are written as ``\\b``, ``\\l`` and
+``\\r``: every row stays on one line, so files can be split, and a value read back
+equals the value written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,12 +27,17 @@ from fleetgap.schemas import (
     REGISTRY_SCHEMA,
 )
 
+# A code point that is no character and so in no file. As the text for NULL, it leaves
+# NULL to unquoted empty fields, while quoted ones are empty texts.
+_NO_TEXT = "\ufffe"
+
 # Registry release text: header line, ' quote, \ escape, values kept as is.
 RELEASE_DIALECT = {
     "header": "true",
     "sep": ",",
     "quote": "'",
     "escape": "\\",
+    "nullValue": _NO_TEXT,
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
@@ -44,6 +50,7 @@ CARRIER_DIALECT = {
     "sep": ",",
     "quote": '"',
     "escape": "\\",
+    "nullValue": _NO_TEXT,
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
@@ -62,6 +69,32 @@ ROUND_TRIP_DIALECT = {
 }
 
 
+# What stands for characters that would break a row or look like NULL, in order of writing.
+_ESCAPES = (("\\", "\\b"), ("\n", "\\l"), ("\r", "\\r"))
+
+
+def _replaced(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Text columns with each first text of ``pairs`` replaced by its second, in turn."""
+
+    def value(field: T.StructField) -> Column:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            for old, new in pairs:
+                column = F.replace(column, F.lit(old), F.lit(new))
+        return column.alias(field.name)
+
+    return df.select(*map(value, df.schema.fields))
+
+
+def _write_round_trip(df: DataFrame, path: str, mode: str, header: str) -> None:
+    _replaced(df, list(_ESCAPES)).write.mode(mode).options(**ROUND_TRIP_DIALECT, header=header).csv(path)
+
+
+def _read_round_trip(spark: SparkSession, path, schema: T.StructType, header: str) -> DataFrame:
+    stored = read_csv(spark, path, schema, {**ROUND_TRIP_DIALECT, "header": header})
+    return _replaced(stored, [(new, old) for old, new in reversed(_ESCAPES)])
+
+
 def read_csv(spark: SparkSession, path, schema: T.StructType, dialect: dict) -> DataFrame:
     """Read CSV files with a fixed schema in the given dialect."""
     return spark.read.schema(schema).options(**dialect).csv(path)
@@ -93,22 +126,22 @@ def read_carriers(spark: SparkSession, path, header: bool = True) -> DataFrame:
 
 def read_sighting_extract(spark: SparkSession, path) -> DataFrame:
     """The headerless distinct-airframe extract (icao, type, op_icao)."""
-    return read_csv(spark, path, EXTRACT_SCHEMA, {**ROUND_TRIP_DIALECT, "header": "false"})
+    return _read_round_trip(spark, path, EXTRACT_SCHEMA, header="false")
 
 
 def write_extract_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the extract as headerless CSV in the round-trip dialect."""
-    df.write.mode(mode).options(**ROUND_TRIP_DIALECT).option("header", "false").csv(path)
+    _write_round_trip(df, path, mode, header="false")
 
 
 def write_report_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a report as CSV with a header line in the round-trip dialect."""
-    df.write.mode(mode).options(**ROUND_TRIP_DIALECT).option("header", "true").csv(path)
+    _write_round_trip(df, path, mode, header="true")
 
 
 def read_report_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by ``write_report_csv`` with its schema."""
-    return read_csv(spark, path, schema, {**ROUND_TRIP_DIALECT, "header": "true"})
+    return _read_round_trip(spark, path, schema, header="true")
 
 
 def tidy_name(name: str) -> str:

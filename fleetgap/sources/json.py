@@ -21,14 +21,14 @@ from fleetgap.schemas import SIGHTING_FIELDS, SIGHTING_JSON_SCHEMA, SNAPSHOT_FIE
 def read_sightings(spark: SparkSession, paths, with_date: bool = True) -> DataFrame:
     """Flat transponder reports from JSON lines, one folder per feed day.
 
-    ``paths`` is a folder of ``date=...`` day folders or a list of day
-    folders. PosTime (epoch milliseconds) becomes the wall-clock UTC
+    ``paths`` is a folder of ``date=...`` day folders, or one or more of these. PosTime (epoch milliseconds) becomes the wall-clock UTC
     ``pos_time``; ``date`` is the day folder's name, as text.
     """
     schema = SIGHTING_JSON_SCHEMA
     if with_date:
         schema = T.StructType(schema.fields + [T.StructField("date", T.StringType(), True)])
-    raw = spark.read.schema(schema).json(paths)
+    first = paths if isinstance(paths, str) else paths[0]
+    raw = spark.read.schema(schema).option("basePath", first.split("/date=")[0]).json(paths)
     cols = []
     for src, name, _ in SIGHTING_FIELDS:
         value = F.col(src)

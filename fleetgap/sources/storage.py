@@ -12,7 +12,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -50,6 +53,22 @@ def store_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> Data
     return spark.read.schema(df.schema).parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet files of a folder, or no rows if nothing has been stored there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_status(spark: SparkSession, path: str, schema: T.StructType, status: str) -> DataFrame:
+    """The rows stored under ``status=...`` partitions of a folder; none if it has no such rows."""
+    marked = T.StructType([*schema.fields, T.StructField("status", T.StringType(), True)])
+    return read_stored(spark, path, marked).filter(F.col("status") == status).select(*schema.names)
+
+
 def remove_stage(spark: SparkSession, path: str) -> None:
     """Delete a stage that the calling job wrote to a fresh folder and no longer reads."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

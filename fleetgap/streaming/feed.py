@@ -11,9 +11,7 @@ losing or repeating rows:
 Deduplicating streams keep their state in their own output: a batch
 writes only keys that no earlier batch wrote. Each batch is first reduced
 by a hash aggregate whose map-side combine collapses a hot address, so no
-task receives a hot key's rows. The per-day counter is a windowed
-aggregate whose state the watermark retires once a day can no longer
-receive rows.
+task receives a hot key's rows. The per-day counter keeps one number per day.
 """
 
 from __future__ import annotations
@@ -24,11 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from fleetgap.functions.keys import icao_problem, is_valid_icao, right_trimmed_address
 from fleetgap.operators.coverage import unseen_aircraft
 from fleetgap.operators.sightings import good_sightings
+from fleetgap.sources.storage import read_status, read_stored
 
 
 @dataclass
@@ -50,15 +48,16 @@ class StreamRun:
 
 
 def file_stream(
-    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", max_files_per_trigger: int = 2
+    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of the files arriving in a folder, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .format(fmt)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(path)
-    )
+    """A stream of the files arriving in a folder, oldest first.
+
+    A batch takes all files that have arrived, or ``max_files_per_trigger`` at most.
+    """
+    reader = spark.readStream.schema(schema).format(fmt)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)
 
 
 def event_instant(c: str | Column) -> Column:
@@ -78,14 +77,10 @@ def _batch_path(output: str, batch_id: int) -> str:
     return f"{output}/batch={batch_id}"
 
 
-def _earlier_rows(spark: SparkSession, output: str, schema: T.StructType, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id``, or None before the first."""
+def _earlier_rows(spark: SparkSession, output: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """Rows written by batches before ``batch_id``."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType(), True)])
-    try:
-        stored = spark.read.schema(full).parquet(output)
-    except AnalysisException:
-        return None
-    return stored.filter(F.col("batch") < F.lit(batch_id)).drop("batch")
+    return read_stored(spark, output, full).filter(F.col("batch") < F.lit(batch_id)).drop("batch")
 
 
 def read_batches(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
@@ -94,11 +89,9 @@ def read_batches(spark: SparkSession, output: str, schema: T.StructType) -> Data
     return spark.read.schema(full).parquet(output).drop("batch")
 
 
-def _new_keys(batch: DataFrame, earlier: DataFrame | None, keys: list[str]) -> DataFrame:
+def _new_keys(batch: DataFrame, earlier: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct keys of the batch that no earlier batch wrote (NULL equals NULL)."""
     distinct = batch.select(*keys).distinct()
-    if earlier is None:
-        return distinct
     seen = earlier.select(*[F.col(k).alias(f"_seen_{k}") for k in keys]).distinct()
     cond = None
     for k in keys:
@@ -113,7 +106,7 @@ def new_keys_writer(output: str, keys: list[str], schema: T.StructType, then=Non
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         earlier = _earlier_rows(batch.sparkSession, output, schema, batch_id)
-        new = _new_keys(batch, None if earlier is None else earlier.select(*key_names), keys)
+        new = _new_keys(batch, earlier.select(*key_names), keys)
         rows = new if then is None else then(new)
         rows.select(*schema.names).write.mode("overwrite").parquet(_batch_path(output, batch_id))
 
@@ -234,7 +227,7 @@ def validated_reports(spark: SparkSession, output: str, schema: T.StructType, st
     full = T.StructType(
         fields + [schema.fields[-1], T.StructField("batch", T.LongType(), True)]
     )
-    return spark.read.schema(full).parquet(f"{output}/status={status}").drop("batch")
+    return read_status(spark, output, full, status).drop("batch")
 
 
 def stream_receiver_identify(messages: DataFrame, registry: DataFrame, run: StreamRun) -> StreamingQuery:

@@ -15,9 +15,11 @@ def test_jobs_are_found_by_name():
         find_job("no_such_job")
 
 
-def test_shuffle_partitions_follow_input_size():
+def test_shuffle_partitions_follow_what_is_shuffled():
     assert shuffle_partitions_for(0) == 200
-    assert shuffle_partitions_for(100 * 2**40) == 100 * 2**40 // (256 * 2**20)
+    # Reports are reduced before they are shuffled; some thousand partitions hold them,
+    # and every map task keeps a list of them all.
+    assert 2_000 < shuffle_partitions_for(100 * 2**40) < 10_000
 
 
 def test_command_line_shows_a_report(spark, small_dir, capsys):
