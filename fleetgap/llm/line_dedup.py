@@ -130,10 +130,14 @@ def sources_of(chunks: list[Chunk], first: dict[int, object]) -> list[object]:
 
 
 def without_passages(text: str, key: object, first: dict[int, object], min_words: int) -> tuple[str, int]:
-    """The text without passages that other documents have first, and the words removed."""
+    """The text without passages that other documents have first, and the words removed.
+
+    Chunks that this document has first end a passage: a common short line within
+    the first copy of a passage is no reason to cut that copy.
+    """
     chunks = line_chunks(text)
-    sources = sources_of(chunks, first)
-    gone = {i for a, b in passages(chunks, sources, min_words) for i in range(a, b) if sources[i] not in (None, key)}
+    sources = [None if source == key else source for source in sources_of(chunks, first)]
+    gone = {i for a, b in passages(chunks, sources, min_words) for i in range(a, b)}
     if not gone:
         return text, 0
     kept: list[str] = []
@@ -151,9 +155,8 @@ def remove_repeated_passages(
     """All rows and columns of ``docs``, with repeated passages cut out of ``text``.
 
     A passage is one or more neighbouring chunks, of ``min_words`` words or more
-    together, that several rows have. Each chunk of it stays in the row with the
-    smallest key that has it and goes from the others; a row left with nothing has
-    an empty text. The column ``removed_words`` is added (or replaced) and tells how
+    together, that rows with smaller keys have. So each chunk stays in the row with the
+    smallest key that has it; a row left with nothing has an empty text. The column ``removed_words`` is added (or replaced) and tells how
     much went. Rows with one key count as one document: a passage that only they
     have stays. So does one that only rows without a key have. NULL texts stay
     NULL. Column names that begin with two underscores are reserved.

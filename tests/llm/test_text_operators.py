@@ -151,6 +151,16 @@ def test_shared_passages_stay_in_their_first_document(spark):
     assert line_dedup.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_first_copy_of_a_passage_keeps_its_common_lines(spark):
+    rng = random.Random(4)
+    sentences = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(20)) + "." for _ in range(4)]
+    common = "A common line that many of these documents have."
+    passage = "\n".join([*sentences[:2], common, *sentences[2:]])
+    docs = spark.createDataFrame([(1, common), (2, passage), (3, passage)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert got == {1: common, 2: passage, 3: ""}
+
+
 @pytest.mark.parametrize("text", ["", "\n", "a\nb\n\nc", "One. Two! " * 30, "long line of more than eight words in all\nx\n"])
 def test_chunks_give_the_text_back(text):
     assert "".join(content + end for content, _, end in line_dedup.line_chunks(text)) == text
