@@ -1,21 +1,19 @@
-"""Removal of passages that documents share, by content-defined chunks of lines.
+"""Removal of passages that documents share, by rolling digests of their lines.
 
-Lines are the units of a text; where a line holds a paragraph, its sentences are.
-A text is cut into chunks of whole units where its own content says so: around
-each unit of some length, and between short ones where a rolling hash over the
-last two unit hashes meets a fixed pattern. An insertion elsewhere in the text
-moves no boundary, so a shared passage is cut alike in every document.
+Lines are the chunks of a text; where a line holds a paragraph, its sentences are.
+A passage is a run of neighbouring chunks with some number of words or more. From
+every chunk on, and back from every chunk, the shortest such run is a window. The
+windows of a longer passage cover it, so documents share a passage exactly where
+they share windows, whatever surrounds it and wherever else its chunks occur.
 
-Chunks that several documents have are found by their digests, and compared by
-their bytes before anything is removed. Neighbouring ones form a passage; if it is
-long enough, each of its chunks stays only in the document that has it first.
+Windows that several documents have are found by rolling digests, and compared by
+their bytes before anything is removed. Each stays in the document that has it first.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +23,12 @@ from xxhash import xxh64_intdigest
 
 from fleetgap.sources.storage import fresh_dir, store_parquet
 
-# What ends a line or a sentence.
-_END = re.compile(r"(\n|(?<=[.!?]) )")
+# Texts whose windows are computed together.
+TEXTS_AT_ONCE = 500
 
-# A unit of so many words is a chunk of its own.
-OWN_CHUNK_WORDS = 8
-# Between short units, one boundary in so many on average.
-SHORT_UNITS = 4
-
-_MASK = (1 << 64) - 1
+# The rolling digest of chunks a, b, c... is a + b * _BASE + c * _BASE**2..., in 64 bits.
+_BASE = 0x9E3779B97F4A7C13
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 # A chunk's content, its words, and the line feed or space that ends it.
@@ -42,102 +37,107 @@ Chunk = tuple[str, int, str]
 
 def line_chunks(text: str | None) -> list[Chunk]:
     """The chunks of a text; contents and ends, joined, give it back."""
+    text = lines = text or ""
+    for mark in ".!?":
+        lines = lines.replace(f"{mark} ", f"{mark}\n")
     found: list[Chunk] = []
-    parts = _END.split(text or "")
-    parts.append("")
-    short = ""
-    rolled = words = 0
-    for unit, end in zip(parts[::2], parts[1::2], strict=True):
-        n = unit.count(" ") + 1 if unit else 0
-        if n >= OWN_CHUNK_WORDS:
-            if short:
-                found.append((short[:-1], words, short[-1]))
-                short, rolled, words = "", 0, 0
-            found.append((unit, n, end))
-            continue
-        own = xxh64_intdigest(unit)
-        words += n
-        if not end or ((rolled * 31 + own & _MASK) >> 32) % SHORT_UNITS == 0:
-            found.append((short + unit, words, end))
-            short, rolled, words = "", 0, 0
-        else:
-            short += unit + end
-            rolled = own
+    at = 0
+    for content in lines.split("\n"):
+        at += len(content) + 1
+        found.append((content, content.count(" ") + 1 if content else 0, text[at - 1 : at]))
     return found
 
 
-def _signed(digests: list[int]) -> pa.Array:
-    """Digests as Spark's numbers of 64 bits; ``& _MASK`` undoes it."""
-    return pa.array(np.array(digests, np.uint64).view(np.int64))
+class Windows(NamedTuple):
+    """The windows of some texts: each one's text, first chunk, end (exclusive) and digest.
 
+    Chunks are numbered through all texts, without empty ones; ``places`` has their
+    numbers with empty ones, ``chunks`` their digests.
+    """
 
-def _chunk_digests(docs: DataFrame) -> DataFrame:
-    """(key, digest, words) of each distinct chunk of each row, its words summed over the row."""
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    digest: np.ndarray
+    places: np.ndarray
+    chunks: np.ndarray
+
+
+def windows(texts: list[list[Chunk]], min_words: int) -> Windows:
+    """The shortest runs of ``min_words`` words or more from each chunk on and back from it."""
+    words = np.array([n for chunks in texts for _, n, _ in chunks], np.int64)
+    places = np.flatnonzero(words)
+    text = np.repeat(np.arange(len(texts)), [len(chunks) for chunks in texts])[places]
+    chunks = np.array([xxh64_intdigest(content) for own in texts for content, n, _ in own if n], np.uint64)
+    n = len(places)
+    before = np.concatenate([[0], np.cumsum(words[places])])
+    ends = np.searchsorted(before, before[:-1] + min_words)
+    starts = np.searchsorted(before, before[1:] - min_words, "right") - 1
+    back = np.flatnonzero(starts >= 0)
+    back = back[ends[starts[back]] != back + 1]  # the others are found from their start
+    on = np.flatnonzero(ends <= n)
+    start, end = np.concatenate([on, starts[back]]), np.concatenate([ends[on], back + 1])
+    within = text[start] == text[end - 1]
+    start, end = start[within], end[within]
+    powers, inverse = (np.multiply.accumulate(np.full(n, x, np.uint64)) for x in (_BASE, _INVERSE))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(chunks * powers, dtype=np.uint64)])
+    return Windows(text[start], start, end, (sums[end] - sums[start]) * inverse[start], places, chunks)
+
+
+def _window_digests(docs: DataFrame, min_words: int) -> DataFrame:
+    """(key, text_hash, digest) of each distinct window of each row."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                own = windows([line_chunks(text) for text in part.column(2).to_pylist()], min_words)
+                order = np.lexsort((own.digest, own.text))
+                row, digest = own.text[order], own.digest[order]
+                new = np.ones(len(order), bool)
+                new[1:] = (row[1:] != row[:-1]) | (digest[1:] != digest[:-1])
+                row = pa.array(row[new])
+                columns = [part.column(0).take(row), part.column(1).take(row), pa.array(digest[new].view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "text_hash", "digest"])
 
-    names = ["key", "digest", "words"]
+    return docs.mapInArrow(found, f"key {docs.schema['key'].dataType.simpleString()}, text_hash long, digest long")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row: list[int] = []
-            digests: list[int] = []
-            counts: list[int] = []
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                own: dict[int, int] = {}
-                for content, words, _ in line_chunks(text):
-                    if words:
-                        digest = xxh64_intdigest(content)
-                        own[digest] = own.get(digest, 0) + words
-                row += [i] * len(own)
-                digests += own
-                counts += own.values()
-            keys = batch.column(0).take(pa.array(row, pa.int64()))
-            yield pa.RecordBatch.from_arrays([keys, _signed(digests), pa.array(counts, pa.int64())], names)
-
-    return docs.mapInArrow(cut, f"key {docs.schema['key'].dataType.simpleString()}, digest long, words long")
-
-
-def passages(chunks: list[Chunk], sources: list[object], min_words: int) -> Iterator[tuple[int, int]]:
-    """(start, end) of the runs of repeated chunks with ``min_words`` words or more.
-
-    ``sources`` has the first document of each repeated chunk, else None. A chunk at
-    either end that has no other of the run from its own first document (such as a
-    common heading before a passage) is not part of it.
+
+def _numbers(column: pa.Array) -> Iterator[np.ndarray]:
+    """The digests in each row of a column of lists; none for NULL."""
+    for found in column:
+        yield np.zeros(0, np.uint64) if found.values is None else found.values.to_numpy().view(np.uint64)
+
+
+def _contents(chunks: list[Chunk], repeated: np.ndarray, min_words: int) -> Iterator[tuple[int, bytes]]:
+    """(digest, what it stands for) of the repeated windows of a text and of their chunks.
+
+    A window stands for the digests of its chunks, a chunk for its bytes.
     """
-    start = 0
-    while start < len(chunks):
-        if sources[start] is None:
-            start += 1
-            continue
-        stop = start
-        while stop < len(chunks) and (sources[stop] is not None or not chunks[stop][1]):
-            stop += 1
-        a, b = start, stop
-        seen = Counter(sources[a:b])
-        while b - a > 1:
-            alone = [i for i in (a, b - 1) if seen[sources[i]] == 1 or not chunks[i][1]]
-            end = min(alone, key=lambda i: chunks[i][1], default=None)
-            if end is None or chunks[end][1] >= min_words:
-                break
-            a, b = (a + 1, b) if end == a else (a, b - 1)
-        if sum(words for _, words, _ in chunks[a:b]) >= min_words:
-            yield a, b
-        start = stop
-
-
-def sources_of(chunks: list[Chunk], first: dict[int, object]) -> list[object]:
-    """The first document of each chunk that several have, by digest; None for the others."""
-    return [first.get(xxh64_intdigest(content)) if words else None for content, words, _ in chunks]
-
-
-def without_passages(text: str, key: object, first: dict[int, object], min_words: int) -> tuple[str, int]:
-    """The text without passages that other documents have first, and the words removed.
-
-    Chunks that this document has first end a passage: a common short line within
-    the first copy of a passage is no reason to cut that copy.
+    own = windows([chunks], min_words)
+    inside = set()
+    for i in np.flatnonzero(np.isin(own.digest, repeated)).tolist():
+        a, b = int(own.start[i]), int(own.end[i])
+        inside.update(range(a, b))
+        if b - a > 1:
+            yield int(own.digest[i]), own.chunks[a:b].tobytes()
+    for i in inside:
+        yield int(own.chunks[i]), chunks[own.places[i]][0].encode()
+
+
+def without_passages(text: str, earlier: np.ndarray, wrong: Iterable[int], min_words: int) -> tuple[str, int]:
+    """The text without the windows that ``earlier`` documents have, and the words removed.
+
+    Digests in ``wrong`` stand for different contents, so they prove nothing.
     """
     chunks = line_chunks(text)
-    sources = [None if source == key else source for source in sources_of(chunks, first)]
-    gone = {i for a, b in passages(chunks, sources, min_words) for i in range(a, b)}
+    own = windows([chunks], min_words)
+    gone: set[int] = set()
+    wrong = set(wrong)
+    for i in np.flatnonzero(np.isin(own.digest, earlier)).tolist():
+        a, b = int(own.start[i]), int(own.end[i])
+        if not wrong or wrong.isdisjoint([int(own.digest[i]), *own.chunks[a:b].tolist()]):
+            gone.update(range(own.places[a], own.places[b - 1] + 1))
     if not gone:
         return text, 0
     kept: list[str] = []
@@ -154,52 +154,53 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """All rows and columns of ``docs``, with repeated passages cut out of ``text``.
 
-    A passage is one or more neighbouring chunks, of ``min_words`` words or more
-    together, that rows with smaller keys have. So each chunk stays in the row with the
-    smallest key that has it; a row left with nothing has an empty text. The column ``removed_words`` is added (or replaced) and tells how
-    much went. Rows with one key count as one document: a passage that only they
-    have stays. So does one that only rows without a key have. NULL texts stay
-    NULL. Column names that begin with two underscores are reserved.
+    A passage is one or more neighbouring lines or sentences, of ``min_words`` words or
+    more together, that a row with a smaller key has in the same order. So each stays in
+    the row with the smallest key that has it; a row left with nothing has an empty text.
+    The column ``removed_words`` is added (or replaced) and tells how much went. Rows with
+    one key count as one document: a passage that only they have stays. So does one that
+    only rows without a key have. NULL texts stay NULL. Column names that begin with two
+    underscores are reserved.
     """
     spark = docs.sparkSession
-    digests = _chunk_digests(docs.select(docs[key].alias("key"), docs[text].alias("text")))
-    digests = store_parquet(digests, fresh_dir(spark, "chunk-digests"))
+    digests = docs.select(docs[key].alias("key"), F.xxhash64(docs[text]).alias("text_hash"), docs[text].alias("text"))
+    digests = store_parquet(_window_digests(digests, min_words), fresh_dir(spark, "window-digests"))
     repeated = (
         digests.groupBy("digest")
         .agg(F.count("*").alias("rows"), F.min("key").alias("first_key"))
         .filter("rows > 1 and first_key is not null")
         .select("digest", "first_key")
     )
+    # Rows that share a key are told apart by their texts; with equal texts, they lose the same.
+    is_first = F.col("key").eqNullSafe(F.col("first_key"))
     by_row = (
         digests.join(repeated, "digest")
-        .groupBy(F.col("key").alias("__key"))
-        .agg(F.collect_list(F.struct("digest", "first_key")).alias("__repeated"), F.sum("words").alias("words"))
-        .filter(F.col("words") >= min_words)  # no passage is longer than all repeated chunks together
-        .drop("words")
+        .groupBy(F.col("key").alias("__key"), F.col("text_hash").alias("__text_hash"))
+        .agg(
+            F.collect_set(F.when(is_first, F.col("digest"))).alias("__first"),
+            F.collect_set(F.when(~is_first, F.col("digest"))).alias("__earlier"),
+        )
     )
-    by_row = store_parquet(by_row, fresh_dir(spark, "repeated-chunks"))
+    by_row = store_parquet(by_row, fresh_dir(spark, "repeated-windows"))
     docs = docs.drop("removed_words")
-    key_place, place = docs.columns.index(key), docs.columns.index(text)
-    joined = docs.join(by_row, docs[key].eqNullSafe(F.col("__key")), "left").drop("__key")
-
-    def first_keys(column: pa.Array) -> Iterator[dict[int, object]]:
-        for found in column:
-            yield {x["digest"] & _MASK: x["first_key"] for x in found.as_py() or ()}
+    place = docs.columns.index(text)
+    same_row = (F.xxhash64(docs[text]) == F.col("__text_hash")) & docs[key].eqNullSafe(F.col("__key"))
+    joined = docs.join(by_row, same_row, "left").drop("__key", "__text_hash")
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[str, None] = {}
-            for value, first in zip(batch.column(place).to_pylist(), first_keys(batch.column(-1)), strict=True):
-                if first:
-                    chunks = line_chunks(value)
-                    for a, b in passages(chunks, sources_of(chunks, first), min_words):
-                        found.update(dict.fromkeys(content for content, _, _ in chunks[a:b]))
-            digests = _signed([xxh64_intdigest(content) for content in found])
-            yield pa.RecordBatch.from_arrays([digests, pa.array(found, pa.string())], ["digest", "content"])
-
-    # One digest for chunks with different bytes: so rare that the list is empty or tiny.
+            found: set[tuple[int, bytes]] = set()
+            columns = batch.column(place).to_pylist(), _numbers(batch.column(-2)), _numbers(batch.column(-1))
+            for value, first, earlier in zip(*columns, strict=True):
+                if len(first) or len(earlier):
+                    found.update(_contents(line_chunks(value), np.concatenate([first, earlier]), min_words))
+            numbers = np.array([digest for digest, _ in found], np.uint64).view(np.int64)
+            values = pa.array([content for _, content in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(numbers), values], ["digest", "content"])
+
+    # One digest for different contents: so rare that the list is empty or tiny.
     different = (
-        joined.mapInArrow(contents, "digest long, content string")
+        joined.mapInArrow(contents, "digest long, content binary")
         .groupBy("digest")
         .agg(F.min("content").alias("one"), F.max("content").alias("other"))
         .filter("one != other")
@@ -209,18 +210,12 @@ def remove_repeated_passages(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = batch.columns[:-2]
-            found = []
-            for own, value, first, wrong in zip(
-                columns[key_place].to_pylist(),
-                columns[place].to_pylist(),
-                first_keys(batch.column(-2)),
-                batch.column(-1).to_pylist(),
-                strict=True,
-            ):
-                for digest in wrong:
-                    first.pop(digest & _MASK, None)
-                found.append(without_passages(value, own, first, min_words) if first and value else (value, 0))
+            columns = batch.columns[:-3]
+            values = columns[place].to_pylist(), _numbers(batch.column(-2)), _numbers(batch.column(-1))
+            found = [
+                without_passages(value, earlier, wrong.tolist(), min_words) if len(earlier) else (value, 0)
+                for value, earlier, wrong in zip(*values, strict=True)
+            ]
             columns[place] = pa.array([t for t, _ in found], columns[place].type)
             yield pa.RecordBatch.from_arrays([*columns, pa.array([n for _, n in found], pa.int64())], schema.names)
 

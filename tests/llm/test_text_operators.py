@@ -161,6 +161,21 @@ def test_first_copy_of_a_passage_keeps_its_common_lines(spark):
     assert got == {1: common, 2: passage, 3: ""}
 
 
+def _sentence(rng: random.Random, n: int) -> str:
+    return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n)) + "."
+
+
+@pytest.mark.parametrize(("sentences", "words"), [(5, 20), (2, 28)])
+def test_passage_goes_though_each_sentence_was_seen_alone_before(spark, sentences, words):
+    rng = random.Random(6)
+    notice = [_sentence(rng, words) for _ in range(sentences)]
+    own = [_sentence(rng, 30) for _ in range(2)]
+    rows = [*enumerate(notice), (10, " ".join([own[0], *notice])), (11, " ".join([own[1], *notice]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert got == dict(rows) | {11: own[1]}
+
+
 @pytest.mark.parametrize("text", ["", "\n", "a\nb\n\nc", "One. Two! " * 30, "long line of more than eight words in all\nx\n"])
 def test_chunks_give_the_text_back(text):
     assert "".join(content + end for content, _, end in line_dedup.line_chunks(text)) == text
