@@ -176,6 +176,19 @@ def test_passage_goes_though_each_sentence_was_seen_alone_before(spark, sentence
     assert got == dict(rows) | {11: own[1]}
 
 
+def test_passage_of_short_lines_goes_whole(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(0, 80, 2):
+        verse = [_sentence(rng, 5) for _ in range(7 + i % 5)]
+        around = [[_sentence(rng, 5) for _ in range(6)] for _ in range(4)]
+        rows += [(i, "\n".join([*around[0], *verse, *around[1]])), (i + 1, "\n".join([*around[2], *verse, *around[3]]))]
+        rows[-1] += ("\n".join(around[2] + around[3]),)
+    docs = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert got == {row[0]: row[-1] for row in rows}
+
+
 @pytest.mark.parametrize("text", ["", "\n", "a\nb\n\nc", "One. Two! " * 30, "long line of more than eight words in all\nx\n"])
 def test_chunks_give_the_text_back(text):
     assert "".join(content + end for content, _, end in line_dedup.line_chunks(text)) == text
