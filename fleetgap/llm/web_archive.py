@@ -4,7 +4,8 @@ Large records are stored in segments: the first part, then continuation records
 that name it as their origin and count up. Reading puts segments together by origin
 and number, checks the total length, and undoes the chunked transfer framing of
 the HTTP message inside. A page whose payload equals that of an earlier one is
-stored as a revisit, without the payload.
+stored as a revisit, without the payload. Each stored row has a record id of its own;
+the page's key is a header besides, so it may repeat or be missing.
 """
 
 from __future__ import annotations
@@ -12,16 +13,21 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgap.sources.storage import fresh_dir, remove_stage, store_parquet
+
 # Payloads of fewer bytes are stored again rather than referred to.
 LEAST_REVISITED = 100
 
 _ID = "urn:x-page:"
+_KEY = "X-Page-Key"
+_REFERS_TO_KEY = "X-Refers-To-Page-Key"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -39,16 +45,29 @@ def _chunked(payload: bytes, size: int) -> bytes:
 
 
 def page_records(
-    key: object, url: str | None, payload: bytes, digest: str, refers_to: object, date: str, segment: int, chunk: int
+    record: str,
+    key: object,
+    url: str | None,
+    payload: bytes,
+    digest: str,
+    refers_to: str | None,
+    refers_to_key: object,
+    date: str,
+    segment: int,
+    chunk: int,
 ) -> Iterator[bytes]:
-    """The records of one page: a revisit, or a response with its continuations."""
-    common = {"WARC-Date": date, "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha256:{digest}"}
+    """The records of one page: a revisit, or a response with its continuations.
+
+    ``record`` and ``refers_to`` name records, the keys are those of their pages.
+    """
+    common = {_KEY: key, "WARC-Date": date, "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha256:{digest}"}
     http = {"Content-Type": "application/http;msgtype=response"}
-    own = f"<{_ID}{key}>"
+    own = f"<{_ID}{record}>"
     if refers_to is not None:
         kind = {"WARC-Type": "revisit", "WARC-Record-ID": own, "WARC-Profile": _REVISIT}
         head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: %d\r\n\r\n" % len(payload)
-        yield _record(kind | {"WARC-Refers-To": f"<{_ID}{refers_to}>"} | common | http, head)
+        first = {"WARC-Refers-To": f"<{_ID}{refers_to}>", _REFERS_TO_KEY: refers_to_key}
+        yield _record(kind | first | common | http, head)
         return
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nTransfer-Encoding: chunked\r\n\r\n"
     block = head + _chunked(payload, chunk)
@@ -60,7 +79,7 @@ def page_records(
     for number, start in enumerate(range(segment, len(block), segment), 2):
         more = {
             "WARC-Type": "continuation",
-            "WARC-Record-ID": f"<{_ID}{key}:{number}>",
+            "WARC-Record-ID": f"<{_ID}{record}:{number}>",
             "WARC-Segment-Origin-ID": own,
             "WARC-Segment-Number": number,
             "WARC-Segment-Total-Length": len(block) if start + segment >= len(block) else None,
@@ -81,17 +100,31 @@ def write_archives(
 ) -> None:
     """Store each row as a record in gzip-compressed archives under a new ``folder``.
 
-    Of rows with equal payloads of ``LEAST_REVISITED`` bytes or more, the one with the
-    smallest key is a response and the others revisit it. NULL payloads are empty. The
-    key names the record, so it has to be unique and not NULL.
+    Of rows with equal payloads of ``LEAST_REVISITED`` bytes or more, one with the
+    smallest key is a response and the others revisit it. NULL payloads are empty.
+    Rows whose key is NULL or repeats are stored like all others.
     """
+    spark = pages.sparkSession
     rows = pages.select(
-        pages[key].alias("key"), pages[url].alias("url"), F.coalesce(pages[payload], F.lit("")).cast("binary").alias("payload")
+        F.concat(F.lit(f"{uuid.uuid4()}:"), F.monotonically_increasing_id()).alias("record"),
+        pages[key].alias("key"),
+        pages[url].alias("url"),
+        F.coalesce(pages[payload], F.lit("")).cast("binary").alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
+    numbered = fresh_dir(spark, "numbered-pages")
+    rows = store_parquet(rows, numbered)  # so that a row keeps its record id
     large = rows.filter(F.octet_length("payload") >= LEAST_REVISITED)
-    first = large.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    smallest = F.min(F.struct(F.col("key").isNull().alias("last"), "key", "record")).alias("first")
+    first = large.groupBy("digest").agg(smallest, F.count("*").alias("n")).filter("n > 1")
+    other = F.col("first.record") != F.col("record")
     rows = rows.join(first.drop("n"), "digest", "left").select(
-        "key", "url", "payload", "digest", F.when(F.col("first") != F.col("key"), F.col("first")).alias("refers_to")
+        "record",
+        "key",
+        "url",
+        "payload",
+        "digest",
+        F.when(other, F.col("first.record")).alias("refers_to"),
+        F.when(other, F.col("first.key")).alias("refers_to_key"),
     )
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,6 +138,7 @@ def write_archives(
 
     stored = rows.mapInArrow(records, "value binary").select(F.col("value").cast("string"))
     stored.write.option("compression", "gzip").option("maxRecordsPerFile", 50_000).text(folder)
+    remove_stage(spark, numbered)
 
 
 def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -138,6 +172,12 @@ def decode_http(block: bytes) -> tuple[dict[str, str], bytes]:
 _RESULT = "record_id string, url string, record_type string, refers_to string, payload binary, payload_bytes long, payload_digest string, valid boolean"
 
 
+def _page(headers: dict[str, str], record: str, key: str) -> str | None:
+    """The key of the page that a header names by its record; the record's id if it is not from here."""
+    name = headers.get(record.lower(), "").strip("<>")
+    return headers.get(key.lower()) if name.startswith(_ID) else name or None
+
+
 def _result(headers: dict[str, str], block: bytes, whole: bool, with_payload: bool) -> dict[str, object]:
     """A row of the result from a record's headers and its whole block."""
     http, payload = decode_http(block)
@@ -145,10 +185,10 @@ def _result(headers: dict[str, str], block: bytes, whole: bool, with_payload: bo
     revisit = headers.get("warc-type") == "revisit"
     digest = promised if revisit else hashlib.sha256(payload).hexdigest()
     return {
-        "record_id": headers.get("warc-record-id", "").strip("<>").removeprefix(_ID),
+        "record_id": _page(headers, "WARC-Record-ID", _KEY),
         "url": headers.get("warc-target-uri"),
         "record_type": headers.get("warc-type"),
-        "refers_to": headers["warc-refers-to"].strip("<>").removeprefix(_ID) if "warc-refers-to" in headers else None,
+        "refers_to": _page(headers, "WARC-Refers-To", _REFERS_TO_KEY),
         "payload": payload if with_payload and not revisit else None,
         "payload_bytes": int(http.get("content-length", 0)) if revisit else len(payload),
         "payload_digest": digest,
@@ -159,6 +199,8 @@ def _result(headers: dict[str, str], block: bytes, whole: bool, with_payload: bo
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
     """One row per response and revisit in the archives of a folder, segments put together.
 
+    ``record_id`` and ``refers_to`` are the keys of pages that ``write_archives`` stored,
+    NULL for pages without one; for other archives, they are the ids of the records.
     ``payload`` is NULL for revisits, whose length and digest are those of the payload
     they refer to. ``valid`` is false where segments are missing, their lengths do not
     add up, or the payload does not have the stored digest. An archive is read into

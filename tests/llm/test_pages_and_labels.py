@@ -23,6 +23,22 @@ def test_archives_give_payloads_back(spark, scratch):
     assert bytes(got[1].payload) == long.encode()
 
 
+def test_archives_keep_pages_with_repeated_or_missing_keys(spark, scratch):
+    rows = [(key, "u", letter * 5000) for key, letter in ((1, "a"), (1, "b"), (1, "b"), (None, "c"), (None, "d"), (None, "d"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    web_archive.write_archives(pages, f"{scratch}/archives", segment=1000, chunk=300)
+    got = web_archive.read_archives(spark, f"{scratch}/archives").collect()
+    assert all(r.valid for r in got)
+    stored = [(r.record_id, r.record_type, r.refers_to, r.payload_digest) for r in got]
+    expected = [
+        (key and str(key), kind, refers_to, hashlib.sha256(html.encode()).hexdigest())
+        for (key, _, html), kind, refers_to in zip(
+            rows, ["response", "response", "revisit"] * 2, [None, None, "1", None, None, None], strict=True
+        )
+    ]
+    assert sorted(stored, key=str) == sorted(expected, key=str)
+
+
 def test_longest_rule_wins_and_models_judge_the_rest(spark):
     rules = (url_filter.Rule("block", "net"), url_filter.Rule("allow", "good.net", "/en/"))
     rows = [(i, f"http://spam{i}.NET/win/{i}") for i in range(30)] + [(100 + i, f"http://good.net/en/{i}?q") for i in range(30)]
