@@ -44,7 +44,9 @@ class BenchmarkSuffixes:
         for item, text in items:
             ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
             if ids:
-                texts.setdefault(np.array(ids, ">u4").tobytes(), []).append(item)
+                own = texts.setdefault(np.array(ids, ">u4").tobytes(), [])
+                if item is not None:
+                    own.append(item)
         self.least = min((min(len(t) // 4, window) for t in texts), default=window)
         self.longest = max((len(t) // 4 for t in texts), default=0)
         # The first words of a suffix that have to match; those of a short item are all it has.
@@ -151,11 +153,12 @@ def benchmark_overlap(
     ``items`` (distinct ids of items with such passages), ``longest_match`` (words
     of the longest verbatim match) and ``spans`` (merged hit words, end exclusive).
     NULL and empty texts have no words, and neither documents nor items without
-    words match anything; items that repeat count once per id. Other columns of
+    words match anything; items that repeat count once per id. Passages of items without
+    an id are hits too, only ``items`` can't name them. Other columns of
     both tables are left out. The benchmark is read in blocks of ``BLOCK_BYTES``,
     each searched in a pass of its own, so its size is not limited by memory.
     """
-    items = benchmark.select(benchmark[item].alias("item"), benchmark[text].alias("text")).filter("item is not null")
+    items = benchmark.select(benchmark[item].alias("item"), benchmark[text].alias("text"))
     item_type = items.schema["item"].dataType.simpleString()
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = size // BLOCK_BYTES + 1

@@ -128,6 +128,14 @@ def test_benchmark_overlap_counts_words_in_passages(spark):
     assert decontamination.benchmark_overlap(docs, items.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_benchmark_items_without_id_are_hits(spark):
+    item = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, f"before {item}")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, item), (8, "other item")], "item_id long, text string")
+    (got,) = decontamination.benchmark_overlap(docs, items).collect()
+    assert (got.n_hit, got["items"], got.longest_match) == (20, [], 20)
+
+
 def test_shared_passages_stay_in_their_first_document(spark):
     rng = random.Random(3)
 
