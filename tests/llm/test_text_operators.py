@@ -12,6 +12,7 @@ import pytest
 
 from fleetgap.llm import decontamination, line_dedup, packing, personal_data, simhash, text_pieces, token_counts
 from fleetgap.operators.components import connected_components
+from fleetgap.sources.storage import store_parquet
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu don't Éclair 42 x<|endoftext|>y".split()
 
@@ -197,6 +198,24 @@ def test_passage_of_short_lines_goes_whole(spark):
     assert got == {row[0]: row[-1] for row in rows}
 
 
+def test_rows_that_share_a_key_get_their_own_repeated_passages_only(spark, monkeypatch):
+    rng = random.Random(8)
+    passages = [_sentence(rng, 40) for _ in range(50)]
+    rows = [*enumerate(passages), *((None, text) for text in passages * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    stored = []
+
+    def store(df, path):
+        stored.append(store_parquet(df, path))
+        return stored[-1]
+
+    monkeypatch.setattr(line_dedup, "store_parquet", store)
+    got = line_dedup.remove_repeated_passages(docs).collect()
+    assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted([*enumerate(passages), *[(None, "")] * 150], key=str)
+    lists = [value for row in stored[-1].collect() for value in row if isinstance(value, list)]
+    assert max(map(len, lists)) == 1
+
+
 @pytest.mark.parametrize("text", ["", "\n", "a\nb\n\nc", "One. Two! " * 30, "long line of more than eight words in all\nx\n"])
 def test_chunks_give_the_text_back(text):
     assert "".join(content + end for content, _, end in line_dedup.line_chunks(text)) == text
