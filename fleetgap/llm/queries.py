@@ -16,6 +16,7 @@ from fleetgap.llm import (
     toxicity,
     url_filter,
     web_archive,
+    whitening,
 )
 from fleetgap.sources.storage import fresh_dir
 
@@ -128,3 +129,37 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("refers_to").cast(kind).alias("refers_to"),
         "valid",
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's 32 leading components, whitened, with how well the whitening fits.
+
+    Entries are counted in 64ths first, so that sums are exact. ``deviation`` is the squared
+    distance from the mean times the squared number of embeddings; NULL if too large for a long.
+    """
+    usable = whitening.usable_vectors(_table(spark, folder, "embeddings"), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    usable = usable.select("vec_id", steps.alias("steps"))
+    model = whitening.fit(usable, "steps", components=32)
+    whitened = whitening.whiten(usable, "steps", model)
+    error = whitening.identity_error(whitened, model)
+
+    def add_square(total: Column, difference: Column) -> Column:
+        return F.try_add(total, F.try_multiply(difference, difference))
+
+    n = F.lit(model.n).cast("long")
+    differences = F.zip_with("steps", F.lit(model.sums), lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    explained = F.lit(model.variances / (model.total_variance or 1.0))
+    return whitened.select(
+        "vec_id",
+        F.aggregate(differences, F.lit(0).cast("long"), add_square).alias("deviation"),
+        F.posexplode("whitened").alias("place", "whitened"),
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
