@@ -124,8 +124,11 @@ def _tops(nodes: DataFrame) -> DataFrame:
 
 
 def _by_superblock(nodes: DataFrame, tops: DataFrame) -> PandasCogroupedOps:
-    """The nodes of each superblock together with what is known of its top."""
-    return nodes.groupBy("tree", _superblock()).cogroup(tops.groupBy("tree", F.col("place").alias("block")))
+    """The nodes of each superblock together with what is known of its top.
+
+    Both keys have one type, or else equal keys would go to different partitions.
+    """
+    return nodes.groupBy("tree", _superblock()).cogroup(tops.groupBy("tree", F.col("place").cast("long").alias("block")))
 
 
 def _ways(own: pd.DataFrame, tops: pd.DataFrame) -> list[Way]:
