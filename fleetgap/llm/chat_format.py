@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,9 +51,17 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+def _by_conversation(batches: Iterator[pa.RecordBatch]) -> tuple[pa.DataType, Iterator[tuple[object, Iterator[tuple]]]]:
+    """The type of the first column, and the rows grouped by it."""
+    first = next(batches, None)
+    if first is None:
+        return pa.null(), iter(())
+
+    def rows() -> Iterator[tuple]:
+        for batch in chain([first], batches):
+            yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+
+    return first.schema.field(0).type, groupby(rows(), key=lambda row: row[0])
 
 
 def format_conversations(turns: DataFrame, template: str = TURNS, part_chars: int = PART_CHARS) -> DataFrame:
@@ -71,9 +79,9 @@ def format_conversations(turns: DataFrame, template: str = TURNS, part_chars: in
     kind = turns.schema["conv_id"].dataType.simpleString()
     schema = f"conv_id {kind}, part int, text string, learnt array<struct<start:int,end:int>>"
 
-    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def parts(conversations: Iterator[tuple[object, Iterator[tuple]]]) -> Iterator[tuple]:
         render = compile_template(template, MARKS, {"escape": escaper([*MARKS.values()])})
-        for conversation, own in groupby(_rows(batches), key=lambda row: row[0]):
+        for conversation, own in conversations:
             part, texts, size, learnt = 0, [], 0, []
             for piece in render({"messages": ({"role": role, "text": text} for _, _, role, text in own)}):
                 if piece:
@@ -87,12 +95,16 @@ def format_conversations(turns: DataFrame, template: str = TURNS, part_chars: in
             if texts or not part:
                 yield conversation, part, "".join(texts), learnt
 
-    return ordered.mapInArrow(lambda batches: _batched(written(batches), part_chars), schema)
+    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind, conversations = _by_conversation(batches)
+        return _batched(parts(conversations), kind, part_chars)
 
+    return ordered.mapInArrow(written, schema)
 
-def _batched(rows: Iterator[tuple], chars: int) -> Iterator[pa.RecordBatch]:
+
+def _batched(rows: Iterator[tuple], kind: pa.DataType, chars: int) -> Iterator[pa.RecordBatch]:
     """Rows of formatted text in batches of about so many characters."""
-    kinds = [None, pa.int32(), pa.string(), pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))]
+    kinds = [kind, pa.int32(), pa.string(), pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))]
     names = ["conv_id", "part", "text", "learnt"]
     held, size = [], 0
 
@@ -123,9 +135,12 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         "learnt_chars bigint, learnt_sha256 string, formatted_chars bigint"
     )
 
+    names = ["conv_id", "n_turns", "turns_sha256", "learnt_chars", "learnt_sha256", "formatted_chars"]
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind, conversations = _by_conversation(batches)
         found: list[list] = [[] for _ in range(6)]
-        for conversation, parts in groupby(_rows(batches), key=lambda row: row[0]):
+        for conversation, parts in conversations:
             turns, learnt = hashlib.sha256(), hashlib.sha256()
             n_turns = learnt_chars = chars = 0
             for _, _, text, spans in parts:
@@ -141,6 +156,6 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             for column, value in zip(found, row, strict=True):
                 column.append(value)
         if found[0]:
-            yield pa.RecordBatch.from_arrays([*map(pa.array, found)], schema.replace(",", "").split()[::2])
+            yield pa.RecordBatch.from_arrays([pa.array(found[0], kind), *map(pa.array, found[1:])], names)
 
     return formatted.select("conv_id", "part", "text", "learnt").mapInArrow(read, schema)
