@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgap.functions.keys import is_good_report, tail_number
+from fleetgap.functions.keys import REGISTRY_ADDRESS_PATTERN, is_good_report, tail_number
 from fleetgap.operators.coverage import registry_keys, unseen_aircraft
 from fleetgap.operators.fleet import attach_carrier_name, attach_model, attach_operator, carrier_names, latest_operator
 from fleetgap.operators.sightings import good_sightings
+from fleetgap.operators.snapshots import flatten_snapshots
 from fleetgap.sources.storage import fresh_dir, store_parquet
 
 
@@ -173,3 +174,32 @@ def unseen_fleet_by_day(
         .groupBy("date", "model", "unique_carrier_name")
         .agg(F.count("*").alias("cnt"))
     )
+
+
+def merge_transponder_sources(
+    sightings: DataFrame, snapshots: DataFrame, receiver_log: DataFrame, registry: DataFrame
+) -> DataFrame:
+    """One record per address that any source heard or the registry holds.
+
+    Reliable reports, reliable entries of the raw responses and the receiver's messages are
+    counted and their times compared. Addresses are folded to upper case without surrounding
+    spaces; anything but six hexadecimal digits is left out.
+    """
+    sources = {
+        "feed_reports": good_sightings(sightings).select(F.col("icao").alias("address"), F.col("pos_time").alias("time")),
+        "snapshot_entries": good_sightings(flatten_snapshots(snapshots)).select("icao", "pos_time"),
+        "receiver_rows": receiver_log.select("hexid", "seen_at"),
+        "registrations": registry.select("mode_s_code_hex", F.lit(None).cast("timestamp_ntz")),
+    }
+    together = None
+    for name, rows in sources.items():
+        rows = rows.withColumn("source", F.lit(name))
+        together = rows if together is None else together.union(rows)
+    counts = {name: F.count(F.when(F.col("source") == name, 1)).alias(name) for name in sources}
+    registrations = counts.pop("registrations")
+    return (
+        together.withColumn("address", _folded("address"))
+        .filter(F.col("address").rlike(REGISTRY_ADDRESS_PATTERN))
+        .groupBy("address")
+        .agg(*counts.values(), F.min("time").alias("first_seen"), F.max("time").alias("last_seen"), registrations)
+    )

@@ -221,3 +221,42 @@ def coverage_by(covered: DataFrame, key: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("fleet"), F.count("icao").alias("seen"))
         .withColumn("seen_share", F.col("seen").cast("double") / F.col("fleet").cast("double"))
     )
+
+
+def coverage_subtotals(covered: DataFrame) -> DataFrame:
+    """Aircraft and unseen ones by family and airline, by either alone, and of all.
+
+    ``level`` tells a subtotal from a family or airline whose name is NULL. An aircraft counts
+    once in each row, however many carriers or names it has: its rows are first made one per
+    level, so no task gathers the aircraft of a level.
+    """
+    by = ["model", "unique_carrier_name"]
+    sets = [[*by, "n_number"], ["model", "n_number"], ["unique_carrier_name", "n_number"], ["n_number"]]
+    level = (
+        F.when(F.grouping("unique_carrier_name") == 0, F.when(F.grouping("model") == 0, "model_airline").otherwise("airline"))
+        .when(F.grouping("model") == 0, "model")
+        .otherwise("all")
+    )
+    aircraft = covered.groupingSets(sets, *by, "n_number").agg(
+        level.alias("level"), F.max(F.col("icao").isNull()).alias("unseen")
+    )
+    return (
+        aircraft.groupBy("level", *by)
+        .agg(F.count("n_number").alias("aircraft"), F.count(F.when(F.col("unseen"), F.col("n_number"))).alias("unseen"))
+        .withColumn("unseen_share", F.try_divide(F.col("unseen").cast("double"), F.col("aircraft")))
+    )
+
+
+def airline_model_matrix(fleet: DataFrame, families: list[str]) -> DataFrame:
+    """Fleet rows per airline, with a column for each chosen family and their ``total``.
+
+    Airlines without any of these families have no row.
+    """
+    chosen = fleet.filter(F.col("model").isin(families))
+    wide = chosen.groupBy("unique_carrier_name").pivot("model", families).agg(F.count(F.lit(1)))
+    counts = {family: F.coalesce(F.col(f"`{family}`"), F.lit(0)) for family in families}
+    return wide.select(
+        "unique_carrier_name",
+        *(count.alias(family) for family, count in counts.items()),
+        sum(counts.values(), F.lit(0).cast("long")).alias("total"),
+    )

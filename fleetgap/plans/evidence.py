@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgap.operators import evidence as E
 from fleetgap.operators import history as H
+from fleetgap.operators import owners as O
+from fleetgap.operators import traffic as TR
 from fleetgap.operators.catalog import catalog_by_prefix
 from fleetgap.sources.catalog_tables import snapshot_table
 from fleetgap.sources.tables import FleetTables, Source
@@ -47,6 +49,40 @@ def match_flights_to_registrations(spark: SparkSession, folder: str | Source) ->
     return H.match_flights_to_registrations(t.flights, t.registry, t.deregistered)
 
 
+def merge_transponder_sources(spark: SparkSession, folder: str | Source) -> DataFrame:
+    """What the feed, its raw responses and the private receiver heard of each address."""
+    t = FleetTables(spark, folder)
+    return E.merge_transponder_sources(t.sightings, t.feed_snapshots, t.receiver_log, t.registry)
+
+
+def match_owners_to_airlines(spark: SparkSession, folder: str | Source) -> DataFrame:
+    """Registrations whose owner's name resembles an airline's."""
+    t = FleetTables(spark, folder)
+    return O.match_owners_to_airlines(t.registry, t.carriers, t.flights)
+
+
+def flights_with_airline_name(spark: SparkSession, folder: str | Source) -> DataFrame:
+    """Every flight with the airline name in force on its date."""
+    t = FleetTables(spark, folder)
+    return TR.flights_with_airline_name(t.flights, t.carriers)
+
+
+def flights_from_reports(spark: SparkSession, folder: str | Source) -> DataFrame:
+    """Flights rebuilt from reliable reports: runs without half an hour of silence."""
+    return TR.flights_from_reports(FleetTables(spark, folder).sightings, gap_seconds=1800)
+
+
+def reporting_gaps_by_type(spark: SparkSession, folder: str | Source) -> DataFrame:
+    """How long aircraft of each type stay silent between reliable reports."""
+    return TR.reporting_gaps_by_type(FleetTables(spark, folder).sightings)
+
+
+def unseen_traffic_by_airport(spark: SparkSession, folder: str | Source) -> DataFrame:
+    """Flights per airport and year by aircraft seen, unseen and unregistered."""
+    t = FleetTables(spark, folder)
+    return TR.unseen_traffic_by_airport(t.flights, t.registry, t.sightings)
+
+
 def feed_day_fleet_report(
     spark: SparkSession, folder: str | Source, days: list[str], families: list[str], prefixes: list[str], variants: str
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from fleetgap.operators import quality as Q
 from fleetgap.operators import sightings as S
 from fleetgap.operators.identity import airframe_identity_groups as _identity_groups
 from fleetgap.operators.snapshots import snapshot_consistency as _snapshot_consistency
+from fleetgap.sources.storage import fresh_dir
 from fleetgap.sources.tables import FleetTables
 
 
@@ -146,6 +147,16 @@ def approx_distinct_addresses_per_day(spark: SparkSession, folder: str) -> DataF
     return AP.approx_distinct_per(good, "date", "icao", "approx_addresses")
 
 
+def addresses_over_day_ranges(spark: SparkSession, folder: str, summaries: str | None = None) -> DataFrame:
+    """Estimated distinct reliable addresses over every range of feed days, from stored day summaries.
+
+    Summaries are kept in the given folder, or in a new one.
+    """
+    summaries = summaries or fresh_dir(spark, "day-summaries")
+    AP.summarize_days(FleetTables(spark, folder).sightings, summaries)
+    return AP.addresses_over_day_ranges(spark, summaries)
+
+
 def approx_airframes_per_operator(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct addresses flown per operator code."""
     good = S.good_sightings(FleetTables(spark, folder).sightings)

@@ -69,8 +69,9 @@ def snapshot_source_tables(
 ) -> DataFrame:
     """Copy registry, catalog, carriers and the extract into managed tables.
 
-    The tables live in ``database``; a rerun replaces them. Returns each
-    table's name and row count, counted from the managed copy.
+    The tables live in ``database``; a rerun replaces them. The session also finds
+    them by their names alone, whatever its current database. Returns each table's
+    name and row count, counted from the managed copy.
     """
     t = FleetTables(spark, folder)
     snapshot_database(spark, database)
@@ -83,7 +84,8 @@ def snapshot_source_tables(
     counts = None
     for name, df in copies.items():
         stored = snapshot_table(df, name, mode="overwrite", database=database)
-        row = stored.agg(F.count(F.lit(1)).alias("row_count")).select(
+        stored.createOrReplaceTempView(name)
+        row = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         counts = row if counts is None else counts.unionByName(row)

@@ -1,9 +1,10 @@
 """The registry's history: every version of a registration, kept as releases arrive.
 
-A history is a folder with two parts. ``current/release=<date>`` holds all
+A history is a folder with three parts. ``current/release=<date>`` holds all
 registrations after that release, ``ended/release=<date>`` the versions that it
-replaced or dropped. Each release writes its own folders from the ones before it, so
-applying it again, after a stop or by mistake, gives the same history.
+replaced or dropped. ``applied/release=<date>`` records that a release is complete. Each
+release writes its own folders from the ones before it, so applying it again, after a stop or
+by mistake, gives the same history.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ _ENDED_SCHEMA = T.StructType([*VERSION_SCHEMA.fields, T.StructField("valid_to",
 
 def _releases(spark: SparkSession, history: str) -> list[str]:
     """Dates of the releases applied so far: a short list, one entry per release."""
-    schema = T.StructType([T.StructField("n_number", T.StringType()), T.StructField("release", T.StringType())])
-    rows = read_stored(spark, f"{history}/current", schema).select("release").distinct().collect()
+    schema = T.StructType([T.StructField("applied", T.IntegerType()), T.StructField("release", T.StringType())])
+    rows = read_stored(spark, f"{history}/applied", schema).select("release").distinct().collect()
     return sorted(r.release for r in rows)
 
 
@@ -30,7 +31,7 @@ def apply_registry_release(spark: SparkSession, release: DataFrame, date: str, h
     """Bring the history up to a release of the registry, given as its whole table.
 
     Releases come in order of their dates (YYYY-MM-DD); the latest may come again. A
-    number occurs once in a release.
+    number occurs once in a release. An empty release ends all versions.
     """
     applied = _releases(spark, history)
     if applied and date < applied[-1]:
@@ -50,6 +51,8 @@ def apply_registry_release(spark: SparkSession, release: DataFrame, date: str, h
     else:
         current = new.withColumn("valid_from", day)
     current.write.mode("overwrite").parquet(f"{history}/current/release={date}")
+    record = spark.range(1).select(F.lit(1).alias("applied"))
+    record.write.mode("overwrite").parquet(f"{history}/applied/release={date}")
 
 
 def registry_history(spark: SparkSession, history: str) -> DataFrame:

@@ -20,6 +20,7 @@ from fleetgap.operators import coverage as V
 from fleetgap.operators import fleet as FL
 from fleetgap.operators import reports as R
 from fleetgap.operators.sightings import good_sightings
+from fleetgap.sources.storage import fresh_dir, store_parquet
 from fleetgap.sources.tables import FleetTables
 
 
@@ -159,6 +160,21 @@ def coverage_by_airline(spark: SparkSession, folder: str) -> DataFrame:
     return R.coverage_by(named, "unique_carrier_name")
 
 
+def fleet_coverage_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Airline aircraft and unseen ones by model family and airline, with all subtotals."""
+    t = FleetTables(spark, folder)
+    covered = FL.attach_model(airline_fleet_coverage(spark, folder), t.aircraft_catalog)
+    return R.coverage_subtotals(FL.attach_carrier_name(covered, FL.carrier_names(t.carriers)))
+
+
+def airline_model_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Unseen aircraft per airline, with a column for each of the three largest families."""
+    fleet = unseen_airline_fleet(spark, folder).select("model", "unique_carrier_name")
+    fleet = store_parquet(fleet, fresh_dir(spark, "unseen-fleet"))
+    largest = R.top_models(R.count_by_model(fleet), 3).collect()
+    return R.airline_model_matrix(fleet, [row.model for row in largest])
+
+
 def coverage_by_model_family(spark: SparkSession, folder: str) -> DataFrame:
     """Per model family: fleet size, reliably seen aircraft and seen share."""
     t = FleetTables(spark, folder)

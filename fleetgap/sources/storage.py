@@ -73,10 +73,3 @@ def remove_stage(spark: SparkSession, path: str) -> None:
     """Delete a stage that the calling job wrote to a fresh folder and no longer reads."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
-def materialize_stage(df: DataFrame, path: str | None = None) -> DataFrame:
-    """Keep an intermediate for reuse: in cache, or as Parquet read back."""
-    if path is None:
-        return df.cache()
-    return store_parquet(df, path)

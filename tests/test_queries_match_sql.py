@@ -34,6 +34,7 @@ JOBS = {
     "airline_fleet_coverage": unseen.airline_fleet_coverage,
     "coverage_by_airline": unseen.coverage_by_airline,
     "coverage_by_model_family": unseen.coverage_by_model_family,
+    "fleet_coverage_subtotals": unseen.fleet_coverage_subtotals,
     "coverage_by_aircraft_type": unseen.coverage_by_aircraft_type,
     "unseen_since_last_flight": unseen.unseen_since_last_flight,
     "daily_unseen_airline_counts": unseen.daily_unseen_airline_counts,
@@ -73,6 +74,11 @@ JOBS = {
     "consolidate_airframes": evidence.consolidate_airframes,
     "check_operator_codes": evidence.check_operator_codes,
     "explain_unseen_aircraft": evidence.explain_unseen_aircraft,
+    "merge_transponder_sources": evidence.merge_transponder_sources,
+    "match_owners_to_airlines": evidence.match_owners_to_airlines,
+    "flights_with_airline_name": evidence.flights_with_airline_name,
+    "flights_from_reports": evidence.flights_from_reports,
+    "unseen_traffic_by_airport": evidence.unseen_traffic_by_airport,
     "operator_periods": evidence.operator_periods,
     "match_flights_to_registrations": evidence.match_flights_to_registrations,
     # single steps
