@@ -8,10 +8,10 @@ losing or repeating rows:
   batch id and are written with overwrite, so a batch replayed after a
   failure replaces its own output and nothing else: exactly-once output.
 
-Deduplicating streams keep their state in their own output: a batch
-writes only keys that no earlier batch wrote. Each batch is first reduced
-by a hash aggregate whose map-side combine collapses a hot address, so no
-task receives a hot key's rows. The per-day counter keeps one number per day.
+Deduplicating streams keep, as state, the batch in which each key came first, and
+write a key in that batch alone: no batch reads what earlier ones wrote. Keys are
+combined before they are shuffled, so no task receives a hot address's rows. The
+per-day counter keeps one number per day.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgap.functions.keys import icao_problem, is_valid_icao, right_trimmed_address
 from fleetgap.operators.coverage import unseen_aircraft
 from fleetgap.operators.sightings import good_sightings
-from fleetgap.sources.storage import read_status, read_stored
+from fleetgap.sources.storage import read_status
 
 
 @dataclass
@@ -77,53 +77,30 @@ def _batch_path(output: str, batch_id: int) -> str:
     return f"{output}/batch={batch_id}"
 
 
-def _earlier_rows(spark: SparkSession, output: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """Rows written by batches before ``batch_id``."""
-    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType(), True)])
-    return read_stored(spark, output, full).filter(F.col("batch") < F.lit(batch_id)).drop("batch")
-
-
 def read_batches(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
     """Everything the batch-keyed writers below have stored, without the batch column."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType(), True)])
     return spark.read.schema(full).parquet(output).drop("batch")
 
 
-def _new_keys(batch: DataFrame, earlier: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct keys of the batch that no earlier batch wrote (NULL equals NULL)."""
-    distinct = batch.select(*keys).distinct()
-    seen = earlier.select(*[F.col(k).alias(f"_seen_{k}") for k in keys]).distinct()
-    cond = None
-    for k in keys:
-        c = distinct[k].eqNullSafe(seen[f"_seen_{k}"])
-        cond = c if cond is None else cond & c
-    return distinct.join(seen, cond, "left_anti")
-
+def keep_new_keys(reports: DataFrame, run: StreamRun, keys: list[str], schema: T.StructType, then=None) -> StreamingQuery:
+    """Write each distinct key once, in the first batch that carries it (NULL equals NULL).
 
-def new_keys_writer(output: str, keys: list[str], schema: T.StructType, then=None):
-    """The per-batch writer of ``keep_new_keys``: (batch, batch_id) -> None."""
-    key_names = [schema[k].name for k in keys]
+    The state of a key is the time of its first batch, which is the same when a batch is
+    replayed; it lives in the state store, beside the checkpoint. New keys, optionally
+    transformed by ``then``, go to a folder named after the batch, so a replayed batch
+    rewrites its own rows. One row per key and task is shuffled at most.
+    """
+    this_batch = F.current_timestamp()
+    timed = reports.select(*keys, this_batch.alias("_batch"))
+    known = timed.groupBy(*keys).agg(F.min("_batch").alias("_first_batch"))
+    new = known.filter(F.col("_first_batch") == this_batch).select(*keys)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = _earlier_rows(batch.sparkSession, output, schema, batch_id)
-        new = _new_keys(batch, earlier.select(*key_names), keys)
-        rows = new if then is None else then(new)
-        rows.select(*schema.names).write.mode("overwrite").parquet(_batch_path(output, batch_id))
+        rows = batch if then is None else then(batch)
+        rows.select(*schema.names).write.mode("overwrite").parquet(_batch_path(run.output, batch_id))
 
-    return write_batch
-
-
-def keep_new_keys(reports: DataFrame, run: StreamRun, keys: list[str], schema: T.StructType, then=None) -> StreamingQuery:
-    """Write each distinct key once, in the first batch that carries it.
-
-    Per micro-batch: distinct keys by a hash aggregate (its map-side combine
-    collapses a hot key before the shuffle), minus the keys stored by
-    earlier batches, optionally transformed by ``then``, written to a folder
-    named after the batch. A replayed batch rewrites the same folder with
-    the same rows, so output is exactly once; the stored keys are the state.
-    """
-    writer = new_keys_writer(run.output, keys, schema, then)
-    return run.start(reports.writeStream.foreachBatch(writer))
+    return run.start(new.writeStream.outputMode("update").foreachBatch(write_batch))
 
 
 EXTRACT_STREAM_SCHEMA = T.StructType(

@@ -88,20 +88,36 @@ def test_stream_receiver_identify(spark, small_dir, scratch):
 
 
 def test_replayed_batch_rewrites_its_own_output(spark, scratch):
-    # Made-up keys: a hot key in every batch, NULL as a key value, and a replay of batch 1.
-    from pyspark.sql import types as T
+    # Made-up keys: a hot key in every batch, and NULL as a value.
+    schema = ST.EXTRACT_STREAM_SCHEMA
+    run = ST.StreamRun(os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
+    arrivals = os.path.join(scratch, "arrivals")
 
-    schema = T.StructType(
-        [T.StructField(c, T.StringType(), True) for c in ("icao", "type", "op_icao")]
-    )
-    output = os.path.join(scratch, "out")
-    write = ST.new_keys_writer(output, ["icao", "type", "op_icao"], schema)
-    batches = [
+    def keep_all():
+        ST.run_to_end(ST.keep_new_keys(ST.file_stream(spark, arrivals, schema), run, schema.names, schema))
+        return [_bag(spark.read.schema(schema).parquet(f"{run.output}/batch={i}")) for i in range(3)]
+
+    for rows in (
         [("HOT", "T", None)] * 50 + [("A1", "T", "OP")],
         [("HOT", "T", None)] * 50 + [("A2", None, None), ("A1", "T", "OP")],
-    ]
-    for i, rows in enumerate(batches):
-        write(spark.createDataFrame(rows, schema), i)
-    write(spark.createDataFrame(batches[1], schema), 1)
-    stored = _bag(ST.read_batches(spark, output, schema))
-    assert stored == sorted([("HOT", "T", None), ("A1", "T", "OP"), ("A2", None, None)], key=str)
+        [("HOT", "T", None), ("A3", "", None), ("A2", None, None)],
+    ):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(arrivals)
+        ST.run_to_end(ST.keep_new_keys(ST.file_stream(spark, arrivals, schema), run, schema.names, schema))
+    want = [[("A1", "T", "OP"), ("HOT", "T", None)], [("A2", None, None)], [("A3", "", None)]]
+    assert keep_all() == want
+    # As if the job had stopped after writing the last batch, before recording it.
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(run.checkpoint, "commits", name))
+    assert keep_all() == want
+
+
+def test_batches_do_not_read_earlier_output(spark, scratch):
+    run = ST.StreamRun(os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
+    schema = ST.SEEN_STREAM_SCHEMA
+    arrivals = os.path.join(scratch, "arrivals")
+    for icao, stored in (("A1", 1), ("A2", 1), ("A1", 0)):
+        spark.createDataFrame([(icao,)], schema).coalesce(1).write.mode("append").parquet(arrivals)
+        ST.run_to_end(ST.keep_new_keys(ST.file_stream(spark, arrivals, schema), run, ["icao"], schema))
+        assert ST.read_batches(spark, run.output, schema).count() == stored
+        os.rename(run.output, f"{run.output}-taken-{len(os.listdir(scratch))}")
