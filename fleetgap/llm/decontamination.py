@@ -1,16 +1,15 @@
 """Benchmark passages in training documents, found with suffix arrays.
 
-Each batch of documents is a shard with a suffix array of its own: the sorted
-list of its word suffixes. Every suffix of every benchmark item is searched in
-it by bisection; its neighbours there hold its longest verbatim matches, and all
-matches of at least ``window`` words lie next to each other, with the places they
-come from. A suffix whose first words are not all words of the benchmark cannot
-match, so it is left out of the array.
+Each batch of documents is a shard with suffix arrays of its own: the places of its words,
+sorted by the words that follow. Every suffix of every benchmark item is searched in them
+by bisection; all matches of at least ``window`` words lie next to each other there, with
+the places they come from. A suffix whose first words are not all words of the benchmark
+cannot match, so it is left out. Benchmark items have a suffix array as well, in which a
+match's neighbours tell how long it is. Only places are sorted, never copies of suffixes.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,20 +20,54 @@ from pyspark.sql import functions as F
 # Bytes of benchmark text that are searched for in one pass over the documents.
 BLOCK_BYTES = 32 << 20
 
+# Places in one suffix array, and bytes of text split into words at once: both bound memory.
+_PLACES = 1 << 20
+_TEXT_BYTES = 1 << 20
+
 _SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 _TO_BLANKS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
-_LAST = b"\xff\xff\xff\xff"
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Lower-cased runs of a-z, digits and characters beyond ASCII."""
-    return (text or "").encode().lower().translate(_TO_BLANKS).split()
+def words_of(text: str | None) -> Iterator[list[bytes]]:
+    """Lower-cased runs of a-z, digits and characters beyond ASCII, part by part."""
+    data = (text or "").encode().lower().translate(_TO_BLANKS)
+    at = 0
+    while at < len(data):
+        end = data.find(b" ", at + _TEXT_BYTES)
+        end = len(data) if end < 0 else end
+        yield data[at:end].split()
+        at = end
+
+
+def _heads(ids: np.ndarray, places: np.ndarray, window: int) -> np.ndarray:
+    """The ``window`` words from each place on, as strings that sort like the word numbers."""
+    ahead = np.lib.stride_tricks.sliding_window_view(ids.astype(">u4"), window)
+    return ahead[places].view(f"S{4 * window}").ravel()
+
+
+def suffix_order(ids: np.ndarray, longest: int) -> np.ndarray:
+    """The places sorted by the ``longest`` words that follow them, or more.
+
+    The order by some number of words gives that by twice as many.
+    """
+    rank = np.unique(ids, return_inverse=True)[1]
+    known = 1
+    while True:
+        after = np.concatenate([rank[known:] + 1, np.zeros(min(known, len(rank)), rank.dtype)])
+        both = rank.astype(np.int64) << 32 | after
+        order = np.argsort(both, kind="stable")
+        new = np.diff(both[order], prepend=-1) != 0
+        rank[order] = np.cumsum(new) - 1
+        known *= 2
+        if known >= longest or new.all():
+            return order
 
 
 class BenchmarkSuffixes:
-    """The distinct suffixes of benchmark items, as strings of word numbers.
+    """The suffixes of benchmark items that begin a window: ``order`` has their places, sorted.
 
-    Each word is four bytes, so that bytes compare as the word numbers do.
+    ``heads`` are the distinct first words of theirs, up to ``window``; those of head i begin
+    at ``bounds[i]`` in ``order``. Words are numbered from 1; zeros follow each text.
     """
 
     def __init__(self, items: list[tuple[object, str | None]], window: int):
@@ -42,81 +75,122 @@ class BenchmarkSuffixes:
         self.window = window
         texts: dict[bytes, list[object]] = {}
         for item, text in items:
-            ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
+            ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for part in words_of(text) for w in part]
             if ids:
-                own = texts.setdefault(np.array(ids, ">u4").tobytes(), [])
+                own = texts.setdefault(np.array(ids, np.uint32).tobytes(), [])
                 if item is not None:
                     own.append(item)
-        self.least = min((min(len(t) // 4, window) for t in texts), default=window)
-        self.longest = max((len(t) // 4 for t in texts), default=0)
-        # The first words of a suffix that have to match; those of a short item are all it has.
-        self.items: dict[bytes, set] = {}
-        suffixes = set()
-        for text, own in texts.items():
-            for start in range(0, max(len(text) - 4 * window, 0) + 1, 4):
-                suffixes.add(text[start:])
-                self.items.setdefault(text[start : start + 4 * window], set()).update(own)
-        self.suffixes = sorted(suffixes)
-
-
-def _common(a: bytes, b: bytes) -> int:
-    """Words that two suffixes begin with in common."""
-    n = min(len(a), len(b))
-    if a[:n] == b[:n]:
-        return n // 4
-    one, other = (np.frombuffer(x, ">u4", n // 4) for x in (a, b))
-    return int(np.argmax(one != other))
+        lengths = np.array([len(text) // 4 for text in texts], np.int64)
+        self.items = [*texts.values()]
+        self.least = int(min(lengths.min(initial=window), window))
+        self.ids = np.frombuffer(b"".join(text + bytes(4 * window) for text in texts), np.uint32)
+        self.first = np.cumsum([0, *(lengths[:-1] + window)]) if len(lengths) else lengths
+        begins = np.zeros(len(self.ids), bool)
+        for start, length in zip(self.first.tolist(), lengths.tolist(), strict=True):
+            begins[start : start + max(length - window, 0) + 1] = True
+        order = suffix_order(self.ids, int(lengths.max())) if len(lengths) else np.zeros(0, np.int64)
+        self.order = order[begins[order]]
+        self.heads = np.zeros(0, f"S{4 * window}")
+        self.bounds = np.zeros(1, np.int64)
+        if len(self.order):
+            self.heads, starts = np.unique(_heads(self.ids, self.order, window), return_index=True)
+            self.bounds = np.append(starts, len(self.order))
+
+    def owners(self, head: int) -> set:
+        """The items that have a window."""
+        places = self.order[self.bounds[head] : self.bounds[head + 1]]
+        texts = np.unique(np.searchsorted(self.first, places, "right") - 1)
+        return {item for text in texts.tolist() for item in self.items[text]}
+
+    def longest_match(self, ids: np.ndarray, place: int, head: int) -> int:
+        """Words that a text has from a place on in common with any item."""
+        low, high = int(self.bounds[head]), int(self.bounds[head + 1])
+        most = 0
+        while low < high:
+            middle = (low + high) // 2
+            own = int(self.order[middle])
+            same = _common(ids, place, self.ids, own)
+            most = max(most, same)
+            if self.ids[own + same] < ids[place + same]:
+                low = middle + 1
+            else:
+                high = middle
+        return most
+
+
+def _common(one: np.ndarray, a: int, other: np.ndarray, b: int) -> int:
+    """Known words that two texts have in common from two places on."""
+    same, size = 0, 64
+    while True:
+        x, y = one[a + same : a + same + size], other[b + same : b + same + size]
+        n = min(len(x), len(y))
+        ends = np.flatnonzero((x[:n] != y[:n]) | (x[:n] == 0))
+        if len(ends):
+            return same + int(ends[0])
+        same, size = same + n, 2 * size
+
+
+def _hits(ids: np.ndarray, starts: np.ndarray, benchmark: BenchmarkSuffixes) -> tuple[np.ndarray, np.ndarray]:
+    """(place, head) of every benchmark window in a shard."""
+    width = (len(benchmark.heads), benchmark.window)
+    last = np.frombuffer(benchmark.heads.tobytes(), ">u4").reshape(width).copy()
+    last[last == 0] = 0xFFFFFFFF  # a short item's words may be followed by any others
+    last = last.view(benchmark.heads.dtype).ravel()
+    places, heads = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for at in range(0, len(starts), _PLACES):
+        own = starts[at : at + _PLACES]
+        keys = _heads(ids, own, benchmark.window)
+        order = np.argsort(keys)
+        keys = keys[order]
+        low, high = np.searchsorted(keys, benchmark.heads), np.searchsorted(keys, last, "right")
+        found = np.flatnonzero(high > low)
+        places += [own[order[a:b]] for a, b in zip(low[found].tolist(), high[found].tolist(), strict=True)]
+        heads.append(np.repeat(found, (high - low)[found]))
+    return np.concatenate(places), np.concatenate(heads)
 
 
 def search_shard(texts: list[str | None], benchmark: BenchmarkSuffixes) -> list[tuple[int, list, list, int]]:
     """(words, hit spans as (start, end), items, longest match) of each text."""
     known = benchmark.numbers.get
-    lengths, numbers = [], []
+    first, numbers = [0], []
     for text in texts:
-        words = words_of(text)
-        lengths.append(len(words))
-        numbers.append(np.fromiter((known(w, 0) for w in words), np.uint32, len(words)))
-        numbers.append(np.zeros(1, np.uint32))  # no match goes past the end of a text
-    ids = np.concatenate(numbers) if numbers else np.zeros(0, np.uint32)
-    first = np.cumsum([0, *(n + 1 for n in lengths)])
-    stops = np.flatnonzero(ids == 0)
-    run = np.repeat(stops, np.diff(stops, prepend=-1)) - np.arange(len(ids))  # words up to the next unknown one
-    data = ids.astype(">u4").tobytes()
-    starts = np.flatnonzero(run >= benchmark.least)
-    ends = starts + np.minimum(run[starts], benchmark.longest)
-    suffixes = sorted((data[4 * a : 4 * b], a) for a, b in zip(starts.tolist(), ends.tolist(), strict=True))
-    keys = [key for key, _ in suffixes]
-    places = np.array([place for _, place in suffixes], np.int64)
-    hits: dict[int, dict[int, int]] = {}
-    items: dict[int, set] = {}
-    for suffix in benchmark.suffixes if keys else ():
-        head = suffix[: 4 * benchmark.window]
-        low = bisect_left(keys, head)
-        if low == len(keys) or not keys[low].startswith(head):
-            continue
-        high = bisect_left(keys, head + _LAST, low)
-        docs = np.searchsorted(first, places[low:high], "right") - 1
-        for i, place, doc in zip(range(low, high), places[low:high].tolist(), docs.tolist(), strict=True):
-            own = hits.setdefault(doc, {})
-            own[place] = max(own.get(place, 0), _common(keys[i], suffix))
-        for doc in set(docs.tolist()):
-            items.setdefault(doc, set()).update(benchmark.items[head])
+        parts = [np.fromiter((known(w, 0) for w in words), np.uint32, len(words)) for words in words_of(text)]
+        numbers += [*parts, np.zeros(1, np.uint32)]  # no match goes past the end of a text
+        first.append(first[-1] + sum(map(len, parts)) + 1)
+    ids = np.concatenate([*numbers, np.zeros(benchmark.window, np.uint32)])
+    known_run = np.ones(len(ids) - benchmark.window, bool)
+    for i in range(benchmark.least):
+        known_run &= ids[i : i + len(known_run)] > 0
+    places, heads = _hits(ids, np.flatnonzero(known_run), benchmark)
+    order = np.argsort(places, kind="stable")
+    places, heads = places[order], heads[order]
+    words = (benchmark.ids[benchmark.order[benchmark.bounds[heads]][:, None] + np.arange(benchmark.window)] > 0).sum(axis=1)
+    bounds = np.searchsorted(places, first)
     found = []
-    for doc, n in enumerate(lengths):
+    for doc, (low, high) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
         spans: list[list[int]] = []
-        for place, length in sorted(hits.get(doc, {}).items()):
-            start = place - int(first[doc])
-            if spans and start <= spans[-1][1]:
-                spans[-1][1] = max(spans[-1][1], start + length)
+        for place, n in zip(places[low:high].tolist(), words[low:high].tolist(), strict=True):
+            if spans and place <= spans[-1][1]:
+                spans[-1][1] = max(spans[-1][1], place + n)
             else:
-                spans.append([start, start + length])
-        found.append((n, spans, list(items.get(doc, ())), max(hits.get(doc, {0: 0}).values())))
+                spans.append([place, place + n])
+        items: set = set()
+        for head in np.unique(heads[low:high]).tolist():
+            items |= benchmark.owners(head)
+        most, at = 0, low
+        for _, end in spans:  # no match goes past the end of its span
+            while at < high and places[at] < end:
+                if end - places[at] > most:
+                    most = max(most, benchmark.longest_match(ids, int(places[at]), int(heads[at])))
+                at += 1
+        start = first[doc]
+        found.append((first[doc + 1] - start - 1, [(a - start, b - start) for a, b in spans], [*items], most))
     return found
 
 
 def _search(docs: DataFrame, items: list[tuple[object, str | None]], window: int, item_type: str) -> DataFrame:
     """(key, text, found): appends what one block of the benchmark finds in each text."""
-    shared = docs.sparkSession.sparkContext.broadcast((items, window))
+    shared = docs.sparkSession.sparkContext.broadcast(BenchmarkSuffixes(items, window))
     names = docs.columns
     match = f"struct<n_words:bigint,spans:array<struct<first:bigint,last:bigint>>,items:array<{item_type}>,longest:bigint>"
     schema = docs.select(
@@ -124,7 +198,7 @@ def _search(docs: DataFrame, items: list[tuple[object, str | None]], window: int
     ).schema
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        benchmark = BenchmarkSuffixes(*shared.value)
+        benchmark = shared.value
         for batch in batches:
             found = [
                 [*before, {"n_words": n, "spans": [{"first": a, "last": b} for a, b in spans], "items": own, "longest": most}]
