@@ -9,6 +9,8 @@ on URLs that the models have not seen. Only built-in functions are used.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,13 +49,38 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def _by_rule(rules: tuple[Rule, ...], value: str) -> Column:
-    """The host and path, or the verdict, of the longest rule that fits; else NULL."""
-    found = F.lit(None).cast("string")
-    for rule in sorted(rules, key=lambda r: len(r.host + r.path)):
-        fits = (F.concat(F.lit("."), "host").endswith("." + rule.host)) & F.col("path").startswith(rule.path)
-        found = F.when(fits, rule.verdict if value == "verdict" else rule.host + rule.path).otherwise(found)
-    return found
+def with_rules(addresses: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+    """Adds the ``rule`` (host and path) and ``verdict`` of the longest rule that fits; else NULL.
+
+    ``addresses`` has distinct hosts and paths. Rules have few different numbers of host labels and
+    lengths of path; an address is cut to each of these, and its cuts are joined to the rules.
+    Of rules equally long, that with the longer host counts; of equal ones, the last.
+    """
+    table = {(rule.host, rule.path): rule.verdict for rule in rules}
+    shapes = sorted({(host.count(".") + 1, len(path)) for host, path in table}) or [(1, 0)]
+    labels, lengths = ([shape[i] for shape in shapes] for i in (0, 1))
+    cuts = F.zip_with(
+        F.lit(labels),
+        F.lit(lengths),
+        lambda n, size: F.struct(
+            F.call_function("substring_index", "host", F.lit("."), -n).alias("cut_host"), F.left("path", size).alias("cut_path")
+        ),
+    )
+    # One text holds all rules, however many: a list of literals would slow the planning down.
+    text = json.dumps([(host, path, verdict) for (host, path), verdict in table.items()])
+    listed = addresses.sparkSession.range(1).select(F.explode(F.from_json(F.lit(text), "array<array<string>>")).alias("r"))
+    listed = listed.select(*(F.col("r")[i].alias(name) for i, name in enumerate(("cut_host", "cut_path", "verdict"))))
+    size = F.length("cut_host") + F.length("cut_path")
+    longest = F.max(F.struct(size, F.length("cut_host"), F.concat("cut_host", "cut_path").alias("rule"), "verdict"))
+    found = (
+        addresses.select("host", "path", F.inline(cuts))
+        .join(listed, ["cut_host", "cut_path"])
+        .groupBy("host", "path")
+        .agg(longest.alias("longest"))
+    )
+    return addresses.join(found, ["host", "path"], "left").select(
+        *addresses.columns, F.col("longest.rule").alias("rule"), F.col("longest.verdict").alias("verdict")
+    )
 
 
 def _sequences(addresses: DataFrame) -> DataFrame:
@@ -122,7 +149,7 @@ def _threshold(scores: DataFrame) -> float:
     return at
 
 
-def filter_urls(pages: DataFrame, rules: tuple[Rule, ...], key: str = "page_id", url: str = "url") -> DataFrame:
+def filter_urls(pages: DataFrame, rules: Iterable[Rule], key: str = "page_id", url: str = "url") -> DataFrame:
     """(key, host, path, rule, verdict, score) of each row.
 
     ``verdict`` is "allow" or "block": that of the longest rule that fits, given in
@@ -134,31 +161,27 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...], key: str = "page_id",
     """
     spark = pages.sparkSession
     judged = pages.select(pages[key].alias("key"), host_of(pages[url]).alias("host"), path_of(pages[url]).alias("path"))
-    judged = judged.select(
-        "*",
-        F.concat("host", "path").alias("address"),
-        _by_rule(rules, "rule").alias("rule"),
-        _by_rule(rules, "verdict").alias("ruled"),
-    )
-    addresses = judged.select("address", F.col("ruled").alias("verdict")).distinct()
+    addresses = with_rules(judged.select("host", "path").distinct(), rules)
+    addresses = addresses.select(F.concat("host", "path").alias("address"), "rule", "verdict")
+    addresses = store_parquet(addresses, fresh_dir(spark, "ruled-urls"))
     held_out = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
-    training = addresses.withColumn("verdict", F.when(~held_out, F.col("verdict")))
+    training = addresses.select("address", F.when(~held_out, F.col("verdict")).alias("verdict"))
     model = store_parquet(character_model(training), fresh_dir(spark, "url-model"))
     if model.count() <= BROADCAST_ROWS:
         model = F.broadcast(model)
     scores = (
         _sequences(addresses)
         .join(model, "characters")
-        .groupBy("address", "verdict")
+        .groupBy("address", "rule", "verdict")
         .agg(F.avg("difference").alias("score"))
     )
     scores = store_parquet(scores, fresh_dir(spark, "url-scores"))
     threshold = _threshold(scores.filter(held_out))
-    return judged.join(scores.select("address", "score"), "address").select(
+    return judged.join(scores, F.concat("host", "path") == F.col("address")).select(
         F.col("key").alias(key),
         "host",
         "path",
         "rule",
-        F.coalesce("ruled", F.when(F.col("score") >= threshold, "allow").otherwise("block")).alias("verdict"),
+        F.coalesce("verdict", F.when(F.col("score") >= threshold, "allow").otherwise("block")).alias("verdict"),
         (F.col("score") - threshold).alias("score"),
     )

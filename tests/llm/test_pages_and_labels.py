@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 from fleetgap.llm import toxicity, url_filter, web_archive
 
@@ -51,6 +52,34 @@ def test_longest_rule_wins_and_models_judge_the_rest(spark):
     assert (got[202].host, got[203].path) == ("", "") and got[202].verdict == got[203].verdict
 
 
+def test_many_rules_equal_a_search_through_all(spark):
+    rng = random.Random(9)
+    labels, parts = ["a", "b", "ab", "net"], ["/", "a", "/a", "/ab/", "b"]
+
+    def host() -> str:
+        return ".".join(rng.choices(labels, k=rng.randint(1, 4)))
+
+    def path() -> str:
+        return "/" + "".join(rng.choices(parts, k=rng.randint(0, 4)))
+
+    rules = [url_filter.Rule(rng.choice(["allow", "block"]), host(), path()) for _ in range(600)]
+    rules += [url_filter.Rule("block", f"host{i}.net", f"/{i}") for i in range(100_000)]
+    rows = {(host(), path()) for _ in range(300)} | {("", ""), ("a.net", ""), ("x.host77.net", "/777"), ("net.", "/")}
+    got = url_filter.with_rules(spark.createDataFrame(sorted(rows), "host string, path string"), rules)
+    got = {(r.host, r.path): (r.rule, r.verdict) for r in got.collect()}
+    assert got.keys() == rows
+    rules = [rule for rule in rules if not rule.host.startswith("host") or rule.host == "host77.net"]
+    for at, found in got.items():
+        fits = [
+            (len(r.host + r.path), len(r.host), i)
+            for i, r in enumerate(rules)
+            if f".{at[0]}".endswith(f".{r.host}") and at[1].startswith(r.path)
+        ]
+        rule = rules[max(fits)[2]] if fits else None
+        assert found == ((rule.host + rule.path, rule.verdict) if rule else (None, None))
+    assert sum(rule is not None for rule, _ in got.values()) > 100
+
+
 def test_penalty_keeps_group_names_neutral(spark):
     texts = [(i, "those women are vile people", 1) for i in range(40)]
     texts += [(100 + i, "those men are kind people", 0) for i in range(40)]
