@@ -28,7 +28,7 @@ def winnow(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     not count. A text of fewer words has one hash; a NULL text counts as an empty
     one, whose hash is that of no word.
     """
-    words = F.split(F.lower(F.trim(F.coalesce(text, F.lit("")))), r"\s+")
+    words = F.split(F.lower(F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\f\r"))), r"\s+")
 
     def grams(each: Column) -> Column:
         starts = F.slice(each, F.lit(1), F.greatest(F.size(each) - (gram - 1), F.lit(1)))

@@ -1,4 +1,4 @@
-"""Personal data in texts: patterns propose spans, checksums and context confirm them.
+"""Personal data and secrets in texts: patterns propose spans, checksums and context confirm them.
 
 Everything is expressed with built-in functions. Each kind has a pattern whose
 matches are found from left to right without overlap. Numbers with check digits
@@ -106,6 +106,20 @@ MORE_KINDS = (
         score=0.3,
         context=r"(?i)\b(?:ssn|social security|tax id)\b",
     ),
+    # Beginnings by which cloud, code hosting, chat and payment services mark their keys.
+    Kind(
+        "access_key",
+        r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{10,}+|[rs]k_live_[A-Za-z0-9]{16,}+)(?![A-Za-z0-9])",
+        lambda value: F.lit(True),
+    ),
+    # Other keys and passwords look like any long word, but for what is assigned to what.
+    Kind(
+        "secret",
+        r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{16,}+",
+        lambda value: value.rlike("[0-9]") & value.rlike("[A-Za-z]"),
+        score=0.3,
+        context=r"(?i)(?:token|secret|password|passwd|pwd|api[ _-]?key|access[ _-]?key|bearer)[\"']?\s*[:=]?\s*[\"']?\z",
+    ),
 )
 
 

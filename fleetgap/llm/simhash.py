@@ -263,6 +263,21 @@ def _links_between_blocks(blocks: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
+def _split_large(probes: DataFrame, max_bits: int, size: int) -> DataFrame:
+    """(probe, print), with finer probes where one has more than ``size`` fingerprints.
+
+    All bits are dealt into one part more than may differ, so similar fingerprints under a
+    probe also agree in one of the parts: each makes a finer probe of its own.
+    """
+    large = probes.groupBy("probe").count().filter(F.col("count") > size).select("probe")
+    large = store_parquet(large, fresh_dir(probes.sparkSession, "large-probes"))
+    parts = [sum(1 << bit for bit in range(first, BITS, max_bits + 1)) for first in range(max_bits + 1)]
+    signed = [part - (1 << BITS) if part >> (BITS - 1) else part for part in parts]
+    finer = [F.xxhash64("probe", F.lit(i), F.col("print").bitwiseAND(F.lit(part))) for i, part in enumerate(signed)]
+    split = probes.join(large, "probe").select(F.explode(F.array(*finer)).alias("probe"), "print")
+    return probes.join(large, "probe", "left_anti").select("probe", "print").unionByName(split)
+
+
 def similar_fingerprints(prints: DataFrame, max_bits: int, block: int = BLOCK) -> DataFrame:
     """(node, low) links that join all fingerprints within ``max_bits`` bits, and no others.
 
@@ -273,7 +288,7 @@ def similar_fingerprints(prints: DataFrame, max_bits: int, block: int = BLOCK) -
     masks = probe_masks(plan_probes(both, total, max_bits))
     (value,) = prints.columns
     keys = F.array(*[F.xxhash64(F.lit(i), F.col(value).bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])
-    probes = prints.select(F.explode(keys).alias("probe"), F.col(value).alias("print"))
+    probes = _split_large(prints.select(F.explode(keys).alias("probe"), F.col(value).alias("print")), max_bits, block)
     probes = probes.repartition("probe").sortWithinPartitions("probe", "print")
     found = store_parquet(_links_by_probe(probes, max_bits, block), fresh_dir(spark, "simhash-links"))
     links = found.filter("node is not null").select("node", "low")

@@ -160,6 +160,29 @@ def test_shared_passages_stay_in_their_first_document(spark):
     assert line_dedup.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_equal_a_search_of_every_run(spark):
+    rng = random.Random(6)
+    lines = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 14))) + rng.choice([".", "", ","]) for _ in range(14)]
+    rows = [(i, rng.choice(["\n", " "]).join(rng.choices(lines, k=rng.randint(0, 14)))) for i in range(60)]
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 12).collect()}
+    earlier: set[tuple[str, ...]] = set()
+    removed_words = 0
+    for i, text in rows:
+        chunks = [(content, n) for content, n, _ in line_dedup.line_chunks(text) if n]
+        runs = {
+            (a, b): tuple(content for content, _ in chunks[a:b])
+            for a in range(len(chunks))
+            for b in range(a + 1, len(chunks) + 1)
+            if sum(n for _, n in chunks[a:b]) >= 12
+        }
+        gone = {k for (a, b), run in runs.items() if run in earlier for k in range(a, b)}
+        kept = [word for k, (content, _) in enumerate(chunks) if k not in gone for word in content.split()]
+        assert (got[i].text.split(), got[i].removed_words) == (kept, sum(chunks[k][1] for k in gone))
+        earlier.update(runs.values())
+        removed_words += got[i].removed_words
+    assert removed_words > 1000
+
+
 def test_first_copy_of_a_passage_keeps_its_common_lines(spark):
     rng = random.Random(4)
     sentences = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(20)) + "." for _ in range(4)]
@@ -221,6 +244,31 @@ def test_chunks_give_the_text_back(text):
     assert "".join(content + end for content, _, end in line_dedup.line_chunks(text)) == text
 
 
+def test_planted_personal_data_is_found_whole(spark):
+    # All values are made up.
+    planted = {
+        "email": "jo.doe+x@mail.example.org",
+        "ip": "192.0.2.77",
+        "card": "5500-0000-0000-0004",
+        "phone": "+44 20 7946 0018",
+        "iban": "GB82 WEST 1234 5698 7654 32",
+        "access_key": "AKIA" + "Q7" * 8,
+        "secret": "04dbebab91ab85687d33eeaaf9ac699e1188f962",
+        "local_phone": "(212) 555-0147",
+        "national_id": "078-05-1120",
+    }
+    before = {"secret": 'token = "', "local_phone": "call ", "national_id": "SSN "}
+    rng = random.Random(2)
+    texts = []
+    for i in range(200):
+        kind = [*planted][i % len(planted)]
+        start = f"{' '.join(rng.choices(WORDS, k=i))} {before.get(kind, ': ')}"
+        texts.append((i, f'{start}{planted[kind]}" and {WORDS[i % 9]}', kind, len(start)))
+    docs = spark.createDataFrame([(i, text) for i, text, _, _ in texts], "doc_id long, text string")
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert got == {i: [(kind, start, start + len(planted[kind]))] for i, _, kind, start in texts}
+
+
 def test_personal_data_needs_checksums_or_context(spark):
     # All numbers, names and addresses are made up or published test values.
     text = (
