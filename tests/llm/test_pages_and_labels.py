@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 
-from fleetgap.llm import toxicity, url_filter, web_archive
+from fleetgap.llm import queries, toxicity, url_filter, web_archive
 
 
 def test_archives_give_payloads_back(spark, scratch):
@@ -92,3 +93,12 @@ def test_penalty_keeps_group_names_neutral(spark):
         assert score("vile") > 0.5 > score("kind")
     assert gap[10.0] < gap[0.0] / 4
     assert toxicity.fit(docs, labels.limit(0)).scorer()(None) < 0.5
+
+
+def test_toxicity_of_texts_never_learnt_from(spark, small_dir):
+    folder = os.path.join(os.path.dirname(small_dir), "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    judged = queries.toxicity_scores(spark, folder).filter("held_out").join(labels, "doc_id").collect()
+    toxic, clean = ([r.predicted for r in judged if r.toxic == kind] for kind in (1, 0))
+    assert sum(toxic) / len(toxic) > 0.8
+    assert sum(clean) / len(clean) < 0.01
