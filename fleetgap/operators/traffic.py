@@ -14,14 +14,16 @@ from fleetgap.operators.coverage import registry_coverage
 from fleetgap.operators.sightings import good_sightings
 
 
-def _micros(start: Column | str, end: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.col(start) if isinstance(start, str) else start, end)
+def _micros(time: Column | str) -> Column:
+    """Microseconds of a wall-clock time since 1970, whatever the session's time zone and its summer time."""
+    time = F.col(time) if isinstance(time, str) else time
+    minutes = (F.unix_date(time.cast("date")).cast("long") * 24 + F.hour(time)) * 60 + F.minute(time)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("long")
 
 
 def _stretch(time: str, seconds: int) -> Column:
     """The number of the stretch of so many seconds that a wall-clock time lies in."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.floor(_micros(epoch, F.col(time)) / F.lit(seconds * 1_000_000))
+    return F.floor(_micros(time) / F.lit(seconds * 1_000_000))
 
 
 def name_periods(carriers: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def flights_from_reports(sightings: DataFrame, gap_seconds: int = 1800) -> DataF
     )
     in_order = Window.partitionBy("icao").orderBy("started_at")
     before = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    pieces = pieces.withColumn("silence", _micros(before, F.col("started_at")))
+    pieces = pieces.withColumn("silence", _micros("started_at") - _micros(before))
     starts = F.col("silence").isNull() | (F.col("silence") > gap_seconds * 1_000_000)
     flight = F.count(F.when(starts, 1)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     by_call = (
@@ -105,10 +107,10 @@ def reporting_gaps_by_type(sightings: DataFrame, accuracy: int = 10_000) -> Data
         .distinct()
     )
     before = F.lag("pos_time").over(Window.partitionBy(*hours).orderBy("pos_time"))
-    within = times.select("type", _micros(before, F.col("pos_time")).alias("gap"))
+    within = times.select("type", (_micros("pos_time") - _micros(before)).alias("gap"))
     ends = times.groupBy(*hours).agg(F.min("pos_time").alias("first"), F.max("pos_time").alias("last"))
     before = F.lag("last").over(Window.partitionBy("icao", "type").orderBy("hour"))
-    between = ends.select("type", _micros(before, F.col("first")).alias("gap"))
+    between = ends.select("type", (_micros("first") - _micros(before)).alias("gap"))
     seconds = F.col("gap") / 1e6
     return (
         within.unionByName(between)

@@ -58,6 +58,20 @@ def test_flights_are_unbroken_runs(sightings, reports_made, minutes):
     assert _rows(traffic.flights_from_reports(sightings, minutes * 60)) == want
 
 
+def test_silences_do_not_depend_on_summer_time(spark):
+    # Clocks in New York go forward at 2 o'clock.
+    times = [dt.datetime(2017, 3, 12, 1, 50), dt.datetime(2017, 3, 12, 2, 10), dt.datetime(2017, 3, 12, 3, 5)]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        feed = spark.createDataFrame([{"icao": "A1", "bad": False, "pos_time": t} for t in times], SIGHTING_TABLE_SCHEMA)
+        flights = _rows(traffic.flights_from_reports(feed))
+        gaps = _rows(traffic.reporting_gaps_by_type(feed))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert flights == Counter([("A1", times[0], times[1], 2, None), ("A1", times[2], times[2], 1, None)])
+    assert gaps == Counter([(None, 2, 1200.0, 3300.0)])
+
+
 def test_gap_quantiles_are_within_their_error(sightings, reports_made):
     times = defaultdict(set)
     for r in _good(reports_made):
