@@ -1,13 +1,14 @@
-"""Removal of passages that documents share, by rolling digests of their lines.
+"""Removal of passages that documents share, in chunks whose content chooses their bounds.
 
-Lines are the chunks of a text; where a line holds a paragraph, its sentences are.
-A passage is a run of neighbouring chunks with some number of words or more. From
-every chunk on, and back from every chunk, the shortest such run is a window. The
-windows of a longer passage cover it, so documents share a passage exactly where
-they share windows, whatever surrounds it and wherever else its chunks occur.
+Lines and sentences are chunks; in long ones, a rolling hash chooses the words at which
+further chunks begin. So the bounds within a passage are the same in every document that
+has it, wherever it begins and whatever surrounds it. A passage is a run of neighbouring
+chunks with some number of words or more. From every chunk on, and back from every chunk,
+the shortest such run is a window; the windows of a longer passage cover it.
 
-Windows that several documents have are found by rolling digests, and compared by
-their bytes before anything is removed. Each stays in the document that has it first.
+Windows that several documents have are found by rolling digests over the digests of their
+chunks, and compared by their bytes before anything is removed. Each stays in the document
+that has it first.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from fleetgap.sources.storage import fresh_dir, store_parquet
 # Texts whose windows are computed together.
 TEXTS_AT_ONCE = 500
 
+# How many words on either side a word is compared with, to begin a chunk within a line.
+REACH = 3
+
 # The rolling digest of chunks a, b, c... is a + b * _BASE + c * _BASE**2..., in 64 bits.
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -35,17 +39,36 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 Chunk = tuple[str, int, str]
 
 
+def _bounds(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first character, end, words) of each chunk of some texts, each ended by a line feed.
+
+    Chunks begin with lines and sentences. In long ones, they also begin where the rolling
+    hash of two words is the least within REACH words on either side, ties included. Lines
+    and sentences begin with 0, the least of all, so the next text never changes a text's chunks.
+    """
+    chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    ends = np.flatnonzero((chars == ord(" ")) | (chars == ord("\n")))
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    words = np.zeros(len(starts), np.uint64)
+    for i in range(8):
+        words = (words + chars[np.minimum(starts + i, ends)]) * np.uint64(_BASE)
+    rolling = ((words + np.roll(words, 1) * np.uint64(_BASE)) >> np.uint64(32)) + np.uint64(1)
+    closing = chars[ends] == ord("\n")
+    closing |= np.isin(chars[ends - 1], [ord(mark) for mark in ".!?"]) & (ends > starts)
+    rolling[0] = 0
+    rolling[1:][closing[:-1]] = 0
+    around = np.pad(rolling, REACH)
+    least = np.lib.stride_tricks.sliding_window_view(around, 2 * REACH + 1).min(axis=1)
+    first = np.flatnonzero(rolling == least)
+    count = np.add.reduceat(ends > starts, first, dtype=np.int64)
+    return starts[first], ends[np.append(first[1:], len(ends)) - 1], count
+
+
 def line_chunks(text: str | None) -> list[Chunk]:
     """The chunks of a text; contents and ends, joined, give it back."""
-    text = lines = text or ""
-    for mark in ".!?":
-        lines = lines.replace(f"{mark} ", f"{mark}\n")
-    found: list[Chunk] = []
-    at = 0
-    for content in lines.split("\n"):
-        at += len(content) + 1
-        found.append((content, content.count(" ") + 1 if content else 0, text[at - 1 : at]))
-    return found
+    text = text or ""
+    bounds = (column.tolist() for column in _bounds(text + "\n"))
+    return [(text[start:end], words, text[end : end + 1]) for start, end, words in zip(*bounds, strict=True)]
 
 
 class Windows(NamedTuple):
@@ -63,12 +86,15 @@ class Windows(NamedTuple):
     chunks: np.ndarray
 
 
-def windows(texts: list[list[Chunk]], min_words: int) -> Windows:
+def windows(texts: list[str | None], min_words: int) -> Windows:
     """The shortest runs of ``min_words`` words or more from each chunk on and back from it."""
-    words = np.array([n for chunks in texts for _, n, _ in chunks], np.int64)
+    joined = "".join([f"{text or ''}\n" for text in texts])
+    first, last, words = _bounds(joined)
     places = np.flatnonzero(words)
-    text = np.repeat(np.arange(len(texts)), [len(chunks) for chunks in texts])[places]
-    chunks = np.array([xxh64_intdigest(content) for own in texts for content, n, _ in own if n], np.uint64)
+    first, last = first[places], last[places]
+    text = np.searchsorted(np.cumsum([len(text or "") + 1 for text in texts]), first, "right")
+    contents = zip(first.tolist(), last.tolist(), strict=True)
+    chunks = np.array([xxh64_intdigest(joined[a:b]) for a, b in contents], np.uint64)
     n = len(places)
     before = np.concatenate([[0], np.cumsum(words[places])])
     ends = np.searchsorted(before, before[:-1] + min_words)
@@ -91,7 +117,7 @@ def _window_digests(docs: DataFrame, min_words: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                own = windows([line_chunks(text) for text in part.column(2).to_pylist()], min_words)
+                own = windows(part.column(2).to_pylist(), min_words)
                 order = np.lexsort((own.digest, own.text))
                 row, digest = own.text[order], own.digest[order]
                 new = np.ones(len(order), bool)
@@ -109,12 +135,13 @@ def _numbers(column: pa.Array) -> Iterator[np.ndarray]:
         yield np.zeros(0, np.uint64) if found.values is None else found.values.to_numpy().view(np.uint64)
 
 
-def _contents(chunks: list[Chunk], repeated: np.ndarray, min_words: int) -> Iterator[tuple[int, bytes]]:
+def _contents(text: str, repeated: np.ndarray, min_words: int) -> Iterator[tuple[int, bytes]]:
     """(digest, what it stands for) of the repeated windows of a text and of their chunks.
 
     A window stands for the digests of its chunks, a chunk for its bytes.
     """
-    own = windows([chunks], min_words)
+    chunks = line_chunks(text)
+    own = windows([text], min_words)
     inside = set()
     for i in np.flatnonzero(np.isin(own.digest, repeated)).tolist():
         a, b = int(own.start[i]), int(own.end[i])
@@ -131,7 +158,7 @@ def without_passages(text: str, earlier: np.ndarray, wrong: Iterable[int], min_w
     Digests in ``wrong`` stand for different contents, so they prove nothing.
     """
     chunks = line_chunks(text)
-    own = windows([chunks], min_words)
+    own = windows([text], min_words)
     gone: set[int] = set()
     wrong = set(wrong)
     for i in np.flatnonzero(np.isin(own.digest, earlier)).tolist():
@@ -154,8 +181,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """All rows and columns of ``docs``, with repeated passages cut out of ``text``.
 
-    A passage is one or more neighbouring lines or sentences, of ``min_words`` words or
-    more together, that a row with a smaller key has in the same order. So each stays in
+    A passage is one or more neighbouring chunks (lines, sentences or parts of long ones),
+    of ``min_words`` words or more together, that a row with a smaller key has in the same order. So each stays in
     the row with the smallest key that has it; a row left with nothing has an empty text.
     The column ``removed_words`` is added (or replaced) and tells how much went. Rows with
     one key count as one document: a passage that only they have stays. So does one that
@@ -193,7 +220,7 @@ def remove_repeated_passages(
             columns = batch.column(place).to_pylist(), _numbers(batch.column(-2)), _numbers(batch.column(-1))
             for value, first, earlier in zip(*columns, strict=True):
                 if len(first) or len(earlier):
-                    found.update(_contents(line_chunks(value), np.concatenate([first, earlier]), min_words))
+                    found.update(_contents(value, np.concatenate([first, earlier]), min_words))
             numbers = np.array([digest for digest, _ in found], np.uint64).view(np.int64)
             values = pa.array([content for _, content in found], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(numbers), values], ["digest", "content"])

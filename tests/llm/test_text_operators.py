@@ -223,7 +223,7 @@ def test_passage_of_short_lines_goes_whole(spark):
 
 def test_rows_that_share_a_key_get_their_own_repeated_passages_only(spark, monkeypatch):
     rng = random.Random(8)
-    passages = [_sentence(rng, 40) for _ in range(50)]
+    passages = [_sentence(rng, 35) for _ in range(50)]  # no shorter run has enough words
     rows = [*enumerate(passages), *((None, text) for text in passages * 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     stored = []
@@ -239,6 +239,35 @@ def test_rows_that_share_a_key_get_their_own_repeated_passages_only(spark, monke
     assert max(map(len, lists)) == 1
 
 
+def test_passages_that_begin_and_end_within_sentences_go(spark):
+    rng = random.Random(9)
+    rows, shared = [], {}
+    for i in range(0, 200, 2):
+        words = [_sentence(rng, 60)[:-1].split() for _ in range(5)]
+        passage = " ".join(words[0])
+        rows += [(i + k, " ".join([*words[1 + 2 * k], passage, *words[2 + 2 * k]])) for k in (0, 1)]
+        shared[i + 1] = (words[0], words[3], words[4])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_passages(docs).collect()}
+    for i, text in rows:
+        if i not in shared:
+            assert (got[i].text, got[i].removed_words) == (text, 0)
+            continue
+        passage, before, after = shared[i]
+        left = got[i].text.split()
+        assert left[:60] == before and left[-60:] == after
+        assert 35 <= got[i].removed_words == 180 - len(left)
+
+
+def test_chunks_do_not_depend_on_the_texts_beside_them():
+    rng = random.Random(10)
+    texts = ["".join(rng.choices("ab.é  \n", k=rng.randint(0, 90))) for _ in range(400)] + [None, "", "x" * 5000, "a " * 3000]
+    together = line_dedup.windows(texts, 5)
+    for i, text in enumerate(texts):
+        alone = line_dedup.windows([text], 5)
+        assert sorted(alone.digest.tolist()) == sorted(together.digest[together.text == i].tolist())
+
+
 @pytest.mark.parametrize("text", ["", "\n", "a\nb\n\nc", "One. Two! " * 30, "long line of more than eight words in all\nx\n"])
 def test_chunks_give_the_text_back(text):
     assert "".join(content + end for content, _, end in line_dedup.line_chunks(text)) == text
