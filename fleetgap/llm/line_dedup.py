@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -74,29 +75,37 @@ def line_chunks(text: str | None) -> list[Chunk]:
 class Windows(NamedTuple):
     """The windows of some texts: each one's text, first chunk, end (exclusive) and digest.
 
-    Chunks are numbered through all texts, without empty ones; ``places`` has their
-    numbers with empty ones, ``chunks`` their digests.
+    Chunks are numbered through all texts, without empty ones. ``chunks`` has their digests,
+    ``first``, ``last`` and ``words`` their characters in ``joined`` and their sizes.
     """
 
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
     digest: np.ndarray
-    places: np.ndarray
     chunks: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    words: np.ndarray
+    joined: str
+
+    def inside(self, chosen: np.ndarray) -> np.ndarray:
+        """The chunks that the chosen windows hold."""
+        n = len(self.chunks) + 1
+        opened, closed = (np.bincount(side[chosen], minlength=n) for side in (self.start, self.end))
+        return np.flatnonzero(np.cumsum(opened - closed))
 
 
 def windows(texts: list[str | None], min_words: int) -> Windows:
     """The shortest runs of ``min_words`` words or more from each chunk on and back from it."""
     joined = "".join([f"{text or ''}\n" for text in texts])
     first, last, words = _bounds(joined)
-    places = np.flatnonzero(words)
-    first, last = first[places], last[places]
+    first, last, words = (column[words > 0] for column in (first, last, words))
     text = np.searchsorted(np.cumsum([len(text or "") + 1 for text in texts]), first, "right")
     contents = zip(first.tolist(), last.tolist(), strict=True)
     chunks = np.array([xxh64_intdigest(joined[a:b]) for a, b in contents], np.uint64)
-    n = len(places)
-    before = np.concatenate([[0], np.cumsum(words[places])])
+    n = len(words)
+    before = np.concatenate([[0], np.cumsum(words)])
     ends = np.searchsorted(before, before[:-1] + min_words)
     starts = np.searchsorted(before, before[1:] - min_words, "right") - 1
     back = np.flatnonzero(starts >= 0)
@@ -107,7 +116,8 @@ def windows(texts: list[str | None], min_words: int) -> Windows:
     start, end = start[within], end[within]
     powers, inverse = (np.multiply.accumulate(np.full(n, x, np.uint64)) for x in (_BASE, _INVERSE))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(chunks * powers, dtype=np.uint64)])
-    return Windows(text[start], start, end, (sums[end] - sums[start]) * inverse[start], places, chunks)
+    digest = (sums[end] - sums[start]) * inverse[start]
+    return Windows(text[start], start, end, digest, chunks, first, last, words, joined)
 
 
 def _window_digests(docs: DataFrame, min_words: int) -> DataFrame:
@@ -129,51 +139,86 @@ def _window_digests(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInArrow(found, f"key {docs.schema['key'].dataType.simpleString()}, text_hash long, digest long")
 
 
-def _numbers(column: pa.Array) -> Iterator[np.ndarray]:
-    """The digests in each row of a column of lists; none for NULL."""
-    for found in column:
-        yield np.zeros(0, np.uint64) if found.values is None else found.values.to_numpy().view(np.uint64)
+def _numbers(column: pa.Array) -> np.ndarray:
+    """All digests in a column of lists."""
+    return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
 
 
-def _contents(text: str, repeated: np.ndarray, min_words: int) -> Iterator[tuple[int, bytes]]:
-    """(digest, what it stands for) of the repeated windows of a text and of their chunks.
+def _contents(own: Windows, repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(digest, what it stands for) of the repeated windows and of their chunks, each once.
 
     A window stands for the digests of its chunks, a chunk for its bytes.
     """
-    chunks = line_chunks(text)
-    own = windows([text], min_words)
-    inside = set()
-    for i in np.flatnonzero(np.isin(own.digest, repeated)).tolist():
-        a, b = int(own.start[i]), int(own.end[i])
-        inside.update(range(a, b))
-        if b - a > 1:
-            yield int(own.digest[i]), own.chunks[a:b].tobytes()
-    for i in inside:
-        yield int(own.chunks[i]), chunks[own.places[i]][0].encode()
-
-
-def without_passages(text: str, earlier: np.ndarray, wrong: Iterable[int], min_words: int) -> tuple[str, int]:
-    """The text without the windows that ``earlier`` documents have, and the words removed.
+    chosen = np.flatnonzero(np.isin(own.digest, repeated))
+    inside = own.inside(chosen)
+    places = zip(own.first[inside].tolist(), own.last[inside].tolist(), strict=True)
+    found = set(zip(own.chunks[inside].tolist(), [own.joined[a:b] for a, b in places], strict=True))
+    digests = pa.array(np.array([digest for digest, _ in found], np.uint64).view(np.int64))
+    contents = pa.array([content for _, content in found], pa.string()).cast(pa.binary())
+    yield pa.RecordBatch.from_arrays([digests, contents], ["digest", "content"])
+
+    size = own.end - own.start
+    chosen = chosen[size[chosen] > 1]  # the others are chunks
+    chosen = chosen[np.lexsort((size[chosen], own.digest[chosen]))]
+    if not len(chosen):
+        return
+    digest, size = own.digest[chosen], size[chosen]
+    begin = np.cumsum(size) - size
+    place = np.arange(size.sum())
+    held = own.chunks[place + np.repeat(own.start[chosen] - begin, size)]
+    differs = np.add.reduceat(held != held[place - np.repeat(size, size)], begin, dtype=np.int64) > 0
+    new = np.ones(len(chosen), bool)
+    new[1:] = (digest[1:] != digest[:-1]) | (size[1:] != size[:-1]) | differs[1:]
+    ends = np.concatenate([[0], np.cumsum(size[new])]).astype(np.int32) * np.int32(8)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(held[np.repeat(new, size)])]
+    contents = pa.Array.from_buffers(pa.binary(), int(new.sum()), buffers)
+    yield pa.RecordBatch.from_arrays([pa.array(digest[new].view(np.int64)), contents], ["digest", "content"])
+
+
+def _cut(text: str, passages: Iterable[tuple[int, int]]) -> str:
+    """The text without some passages, given by their characters; a line's last one leaves its line feed."""
+    kept, at = "", 0
+    for start, end in passages:
+        kept += text[at:start]
+        after = text[end : end + 1]
+        if after == " " and "\n" in text[start:end]:
+            after = "\n"
+        if kept and after != " ":
+            kept = kept[:-1] + after
+        at = end + 1
+    return kept + text[at:]
+
+
+def without_passages(
+    texts: list[str], earlier: list[np.ndarray], wrong: np.ndarray, min_words: int
+) -> list[tuple[str, int]]:
+    """Each text without the windows that ``earlier`` documents have, and the words removed.
 
     Digests in ``wrong`` stand for different contents, so they prove nothing.
     """
-    chunks = line_chunks(text)
-    own = windows([text], min_words)
-    gone: set[int] = set()
-    wrong = set(wrong)
-    for i in np.flatnonzero(np.isin(own.digest, earlier)).tolist():
-        a, b = int(own.start[i]), int(own.end[i])
-        if not wrong or wrong.isdisjoint([int(own.digest[i]), *own.chunks[a:b].tolist()]):
-            gone.update(range(own.places[a], own.places[b - 1] + 1))
-    if not gone:
-        return text, 0
-    kept: list[str] = []
-    for i, (content, _, end) in enumerate(chunks):
-        if i not in gone:
-            kept += [content, end]
-        elif kept and end != " ":
-            kept[-1] = end
-    return "".join(kept), sum(chunks[i][1] for i in gone)
+    own = windows(texts, min_words)
+    unproven = np.concatenate([[0], np.cumsum(np.isin(own.chunks, wrong))])
+    proven = (unproven[own.end] == unproven[own.start]) & ~np.isin(own.digest, wrong)
+    order = np.argsort(own.text, kind="stable")
+    bounds = np.searchsorted(own.text[order], np.arange(len(texts) + 1))
+    found, begin = [], 0
+    for i, text in enumerate(texts):
+        chosen = order[bounds[i] : bounds[i + 1]]
+        chosen = chosen[np.isin(own.digest[chosen], earlier[i]) & proven[chosen]]
+        if len(chosen):
+            low, high = own.start[chosen].min(), own.end[chosen].max()
+            gone = np.zeros(high - low + 1, np.int64)
+            np.add.at(gone, own.start[chosen] - low, 1)
+            np.add.at(gone, own.end[chosen] - low, -1)
+            gone = low + np.flatnonzero(np.cumsum(gone))
+            breaks = np.flatnonzero(np.diff(gone) > 1)
+            starts = own.first[gone[np.concatenate([[0], breaks + 1])]] - begin
+            ends = own.last[gone[np.append(breaks, len(gone) - 1)]] - begin
+            found.append((_cut(text, zip(starts.tolist(), ends.tolist(), strict=True)), int(own.words[gone].sum())))
+        else:
+            found.append((text, 0))
+        begin += len(text) + 1
+    return found
 
 
 def remove_repeated_passages(
@@ -216,14 +261,11 @@ def remove_repeated_passages(
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: set[tuple[int, bytes]] = set()
-            columns = batch.column(place).to_pylist(), _numbers(batch.column(-2)), _numbers(batch.column(-1))
-            for value, first, earlier in zip(*columns, strict=True):
-                if len(first) or len(earlier):
-                    found.update(_contents(value, np.concatenate([first, earlier]), min_words))
-            numbers = np.array([digest for digest, _ in found], np.uint64).view(np.int64)
-            values = pa.array([content for _, content in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(numbers), values], ["digest", "content"])
+            batch = batch.filter(pc.is_valid(batch.column(-1)))
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                repeated = np.concatenate([_numbers(part.column(-2)), _numbers(part.column(-1))])
+                yield from _contents(windows(part.column(place).to_pylist(), min_words), repeated)
 
     # One digest for different contents: so rare that the list is empty or tiny.
     different = (
@@ -238,12 +280,17 @@ def remove_repeated_passages(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = batch.columns[:-3]
-            values = columns[place].to_pylist(), _numbers(batch.column(-2)), _numbers(batch.column(-1))
-            found = [
-                without_passages(value, earlier, wrong.tolist(), min_words) if len(earlier) else (value, 0)
-                for value, earlier, wrong in zip(*values, strict=True)
-            ]
-            columns[place] = pa.array([t for t, _ in found], columns[place].type)
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([n for _, n in found], pa.int64())], schema.names)
+            texts, removed = columns[place].to_pylist(), np.zeros(batch.num_rows, np.int64)
+            sizes = pc.fill_null(pc.list_value_length(batch.column(-2)), 0)
+            rows = np.flatnonzero(sizes.to_numpy(zero_copy_only=False))
+            for at in range(0, len(rows), TEXTS_AT_ONCE):
+                some = rows[at : at + TEXTS_AT_ONCE]
+                earlier = [_numbers(batch.column(-2).slice(row, 1)) for row in some]
+                wrong = _numbers(batch.column(-1).slice(0, 1))
+                cleaned = without_passages([texts[row] for row in some], earlier, wrong, min_words)
+                for row, (value, words) in zip(some, cleaned, strict=True):
+                    texts[row], removed[row] = value, words
+            columns[place] = pa.array(texts, columns[place].type)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], schema.names)
 
     return joined.withColumn("__different", different.scalar()).mapInArrow(cut, schema)

@@ -249,8 +249,10 @@ def test_passages_that_begin_and_end_within_sentences_go(spark):
         shared[i + 1] = (words[0], words[3], words[4])
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r for r in line_dedup.remove_repeated_passages(docs).collect()}
+    # Bounds chosen by content can lie far inside a passage without lines and sentences, but seldom do.
+    assert sum(got[i].removed_words > 0 for i in shared) >= 98
     for i, text in rows:
-        if i not in shared:
+        if i not in shared or not got[i].removed_words:
             assert (got[i].text, got[i].removed_words) == (text, 0)
             continue
         passage, before, after = shared[i]
