@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fleetgap.sources.storage import fresh_dir, store_parquet
+from fleetgap.sources.storage import fresh_dir, remove_stage, store_parquet
 
 # Texts whose windows are computed together.
 TEXTS_AT_ONCE = 500
@@ -236,7 +236,8 @@ def remove_repeated_passages(
     """
     spark = docs.sparkSession
     digests = docs.select(docs[key].alias("key"), F.xxhash64(docs[text]).alias("text_hash"), docs[text].alias("text"))
-    digests = store_parquet(_window_digests(digests, min_words), fresh_dir(spark, "window-digests"))
+    digests_path = fresh_dir(spark, "window-digests")
+    digests = store_parquet(_window_digests(digests, min_words), digests_path)
     repeated = (
         digests.groupBy("digest")
         .agg(F.count("*").alias("rows"), F.min("key").alias("first_key"))
@@ -254,6 +255,7 @@ def remove_repeated_passages(
         )
     )
     by_row = store_parquet(by_row, fresh_dir(spark, "repeated-windows"))
+    remove_stage(spark, digests_path)
     docs = docs.drop("removed_words")
     place = docs.columns.index(text)
     same_row = (F.xxhash64(docs[text]) == F.col("__text_hash")) & docs[key].eqNullSafe(F.col("__key"))
