@@ -97,24 +97,30 @@ def reporting_gaps_by_type(sightings: DataFrame, accuracy: int = 10_000) -> Data
     A gap lies between neighbouring distinct position times of one address and type. The
     quantiles are sketches, off by one rank in ``accuracy`` at most. Times are put in order
     hour by hour; the gaps between an aircraft's hours come from their first and last times.
+    Equal times are neighbours in that order, without a gap, so no task has to hold the distinct ones.
+    Sorting takes less memory than grouping here, since many aircraft have few reports an hour.
     """
     hours = ["icao", "type", "hour"]
     times = (
         good_sightings(sightings)
         .filter("icao is not null")
-        .select("icao", "type", _stretch("pos_time", 3600).alias("hour"), "pos_time")
-        .repartition(*hours)  # serves the distinct times, their order and the hours' ends
-        .distinct()
+        .select("icao", "type", _stretch("pos_time", 3600).alias("hour"), _micros("pos_time").alias("time"))
+        .repartition(*hours)  # serves the order of the times and the hours' ends
     )
-    before = F.lag("pos_time").over(Window.partitionBy(*hours).orderBy("pos_time"))
-    within = times.select("type", (_micros("pos_time") - _micros(before)).alias("gap"))
-    ends = times.groupBy(*hours).agg(F.min("pos_time").alias("first"), F.max("pos_time").alias("last"))
+    in_order = Window.partitionBy(*hours).orderBy("time")
+    within = times.select("type", (F.col("time") - F.lag("time").over(in_order)).alias("gap"))
+    ends = times.select(
+        *hours,
+        F.first("time").over(in_order).alias("first"),
+        F.col("time").alias("last"),
+        F.lead("time").over(in_order).alias("next"),
+    ).filter("next is null")
     before = F.lag("last").over(Window.partitionBy("icao", "type").orderBy("hour"))
-    between = ends.select("type", (_micros("first") - _micros(before)).alias("gap"))
+    between = ends.select("type", (F.col("first") - before).alias("gap"))
     seconds = F.col("gap") / 1e6
     return (
         within.unionByName(between)
-        .filter("gap is not null")
+        .filter("gap > 0")
         .groupBy("type")
         .agg(F.count("*").alias("gaps"), F.percentile_approx(seconds, [0.5, 0.95], accuracy).alias("q"))
         .select("type", "gaps", F.col("q")[0].alias("median_seconds"), F.col("q")[1].alias("p95_seconds"))

@@ -88,6 +88,12 @@ def test_gap_quantiles_are_within_their_error(sightings, reports_made):
             assert low <= found <= high
 
 
+def test_silences_need_no_table_of_times_or_hours(sightings):
+    plan = traffic.reporting_gaps_by_type(sightings)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(keys=[type" in plan
+    assert "HashAggregate(keys=[icao" not in plan
+
+
 def test_every_flight_has_one_name(spark):
     flights = [(D(2015, 1, 1), "AA"), (D(2016, 1, 1), "AA"), (D(2016, 1, 1), "AA"), (D(2013, 1, 1), "AA"), (D(2016, 1, 1), "ZZ"), (D(2016, 1, 1), None)]
     names = [("AA", "2014-01-01", "Old "), ("AA", "2015-06-01", "New"), ("AA", "2015-06-01", "Other"), ("AA", "2015-06-01", "New")]
