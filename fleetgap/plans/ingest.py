@@ -26,7 +26,7 @@ from fleetgap.operators.snapshots import sorted_entries
 from fleetgap.schemas import SIGHTING_COLUMNS, SIGHTING_TABLE_SCHEMA
 from fleetgap.sources import csv as CSV
 from fleetgap.sources.catalog_tables import external_table, snapshot_database, snapshot_table
-from fleetgap.sources.storage import fresh_dir, read_status, read_stored, store_parquet
+from fleetgap.sources.storage import fresh_dir, read_status, read_stored, store_in_folders, store_parquet
 from fleetgap.sources.tables import FleetTables
 
 
@@ -109,12 +109,7 @@ def ingest_sighting_day(sightings: DataFrame, day: str, dst: str) -> None:
     marked = rows.withColumn("reason", problem).withColumn(
         "status", F.when(is_valid_icao("icao"), F.lit("valid")).otherwise(F.lit("quarantine"))
     )
-    (
-        marked.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("status")
-        .parquet(f"{dst}/date={day}")
-    )
+    store_in_folders(marked, f"{dst}/date={day}", ["status"], mode="overwrite", partitionOverwriteMode="static")
 
 
 def stored_valid_sightings(spark: SparkSession, dst: str) -> DataFrame:
@@ -135,7 +130,7 @@ def _by_day(sightings: DataFrame, *columns: str) -> DataFrame:
     """The feed stored once in day folders, so that work on one day reads that day only."""
     spark, path = sightings.sparkSession, fresh_dir(sightings.sparkSession, "feed-by-day")
     chosen = sightings.select(*columns, "date")
-    chosen.write.partitionBy("date").parquet(path)
+    store_in_folders(chosen, path, ["date"])
     return read_stored(spark, path, chosen.schema)
 
 
@@ -247,7 +242,7 @@ def flatten_feed_snapshots(spark: SparkSession, folder: str, dst: str | None = N
     """
     snapshots = FleetTables(spark, folder).feed_snapshots
     dst = dst or fresh_dir(spark, "flat-feed")
-    sorted_entries(snapshots).write.partitionBy("status", "date").parquet(dst)
+    store_in_folders(sorted_entries(snapshots), dst, ["status", "date"])
     return flattened_reports(spark, dst)
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,35 @@ def store_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> Data
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A setting for the jobs run inside, unless the session has chosen one itself."""
+    chosen = key in spark.conf.getAll
+    if not chosen:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(key)
+
+
+# Folders that a task writes at once. Rows for further ones are sorted by folder first.
+OPEN_FOLDERS = 32
+
+
+def store_in_folders(
+    df: DataFrame, path: str, by: list[str], fmt: str = "parquet", mode: str = "errorifexists", **options: str
+) -> None:
+    """Write rows into one folder per value of the ``by`` columns.
+
+    By default, Spark sorts all rows of a task by folder, to write one file after the other,
+    and holds them in memory for it. Here a task keeps a file open for each folder instead.
+    """
+    with session_setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FOLDERS)):
+        df.write.mode(mode).options(**options).partitionBy(*by).format(fmt).save(path)
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parquet files of a folder, or no rows if nothing has been stored there yet."""
     try:

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgap.functions.keys import icao_problem, is_valid_icao, right_trimmed_address
 from fleetgap.operators.coverage import unseen_aircraft
 from fleetgap.operators.sightings import good_sightings
-from fleetgap.sources.storage import read_status
+from fleetgap.sources.storage import read_status, store_in_folders
 
 
 @dataclass
@@ -182,12 +182,8 @@ def stream_feed_validation(reports: DataFrame, run: StreamRun) -> StreamingQuery
             )
             .withColumn("batch", F.lit(batch_id).cast("bigint"))
         )
-        (
-            marked.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("status", "date", "batch")
-            .parquet(run.output)
-        )
+        folders = ["status", "date", "batch"]
+        store_in_folders(marked, run.output, folders, mode="overwrite", partitionOverwriteMode="dynamic")
 
     return run.start(reports.writeStream.foreachBatch(write_batch))
 

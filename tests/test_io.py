@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import time
+from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from fleetgap.operators.snapshots import flatten_snapshots, quarantined_entries, snapshot_consistency, sorted_entries
@@ -12,6 +15,7 @@ from fleetgap.schemas import CATALOG_COLUMNS, SIGHTING_TABLE_SCHEMA
 from fleetgap.sources import csv as CSV
 from fleetgap.sources import json as J
 from fleetgap.sources.catalog_tables import external_table, query_views, snapshot_database, snapshot_table
+from fleetgap.sources.storage import store_in_folders
 
 
 def _write(path: str, name: str, text: str, encoding: str = "utf-8") -> str:
@@ -189,3 +193,25 @@ def test_declared_schemas_match_the_stored_tables(spark, small_dir, odd_dir):
         for name, schema in TABLE_SCHEMAS.items():
             stored = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema
             assert [(f.name, f.dataType) for f in stored.fields] == [(f.name, f.dataType) for f in schema.fields], name
+
+
+def test_folders_fill_while_rows_arrive(spark, scratch):
+    """A task that first sorted its rows by folder would open no file before the last row came."""
+    path = f"{scratch}/by-day"
+
+    def rows(batches):
+        for _ in batches:
+            yield pd.DataFrame({"n": range(100_000), "day": ["b", "a"] * 50_000})
+            until = time.time() + 20
+            while not (opened := any(Path(path).rglob("*.parquet"))) and time.time() < until:
+                time.sleep(0.1)
+            yield pd.DataFrame({"n": [-1 if opened else -2], "day": ["c"]})
+
+    store_in_folders(spark.range(1, numPartitions=1).mapInPandas(rows, "n long, day string"), path, ["day"])
+    stored = spark.read.parquet(path)
+    assert {(r.day, r.rows, r.n) for r in stored.groupBy("day").agg(F.count("*").alias("rows"), F.min("n").alias("n")).collect()} == {
+        ("a", 50_000, 1),
+        ("b", 50_000, 0),
+        ("c", 1, -1),
+    }
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
