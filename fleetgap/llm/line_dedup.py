@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fleetgap.sources.storage import fresh_dir, remove_stage, store_parquet
+from fleetgap.sources.storage import fresh_dir, remove_stage, session_setting, store_parquet
 
 # Texts whose windows are computed together.
 TEXTS_AT_ONCE = 500
@@ -254,7 +254,9 @@ def remove_repeated_passages(
             F.collect_set(F.when(~is_first, F.col("digest"))).alias("__earlier"),
         )
     )
-    by_row = store_parquet(by_row, fresh_dir(spark, "repeated-windows"))
+    # What was shuffled to find them goes now, not when Spark's driver happens to collect its garbage.
+    with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        by_row = store_parquet(by_row, fresh_dir(spark, "repeated-windows"))
     remove_stage(spark, digests_path)
     docs = docs.drop("removed_words")
     place = docs.columns.index(text)

@@ -160,6 +160,19 @@ def test_shared_passages_stay_in_their_first_document(spark):
     assert line_dedup.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_what_finds_shared_passages_leaves_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+    rng = random.Random(5)
+    passage = _sentence(rng, 40)
+    before = shuffled()
+    found = line_dedup.remove_repeated_passages(spark.createDataFrame([(1, passage), (2, passage)], "doc_id long, text string"))
+    assert shuffled() <= before
+    assert {r.doc_id: r.text for r in found.collect()} == {1: passage, 2: ""}
+
+
 def test_passages_equal_a_search_of_every_run(spark):
     rng = random.Random(6)
     lines = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 14))) + rng.choice([".", "", ","]) for _ in range(14)]
